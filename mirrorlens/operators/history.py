@@ -122,7 +122,7 @@ def published_versions(
             F.collect_list(F.struct("created", "tag", "committish", "tz_offset"))
         ).alias("version_info")
     )
-    last = F.element_at("version_info", -1)
+    last = F.try_element_at("version_info", F.lit(-1))
     return g.select(
         "dataset_id",
         F.transform("version_info", lambda v: v["tag"]).alias("versions"),

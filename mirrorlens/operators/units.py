@@ -52,7 +52,7 @@ def triage_units(
     j = u.join(present, ["target", "path"], "left")
     lines = F.coalesce(F.col("status_lines"), F.array().cast("array<string>"))
     dirty = F.exists(lines, lambda l: ~l.startswith("#"))
-    gone = F.coalesce(F.element_at(lines, 1).rlike(r"\bgone\b"), F.lit(False))
+    gone = F.coalesce(F.try_element_at(lines, F.lit(1)).rlike(r"\bgone\b"), F.lit(False))
     state = (
         F.when(F.col("owner").isNull() | (F.col("owner") != F.col("target")), F.lit("skip_other"))
         .when(F.coalesce(F.col("present"), F.lit(False)), F.lit("skip_present"))
