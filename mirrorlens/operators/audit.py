@@ -11,6 +11,7 @@ from mirrorlens.functions.columns import (
     is_release_tag,
     top_component,
 )
+from mirrorlens.functions.sql import CURRENT, NORMALIZED, with_ctes
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import current_files, restrict_versions
 
@@ -205,3 +206,115 @@ def transfer_wanted_files(raw: DataFrame, commits: DataFrame, annex_metadata: Da
         F.col("field") == "distribution-restrictions"
     ).select("dataset_id", "key")
     return files.join(restricted, ["dataset_id", "key"], "left_anti")
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+_RELEASE = "regexp_matches(tag, '^[0-9]\\.[0-9]{6}\\.[0-9]{4}')"
+
+OFFSITE_MISSING_STATS_SQL = with_ctes(CURRENT) + """
+, f AS (
+  SELECT DISTINCT m.dataset_id, m.path, m.key
+  FROM manifest_raw m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  WHERE m.type = 'file' AND coalesce(m.backend, '') <> '' AND NOT starts_with(m.path, '|')
+), loc AS (
+  SELECT dataset_id, key,
+    bool_or(remote_name = 'web') AS web, bool_or(remote_name = 'here') AS here,
+    bool_or(remote_name = 'offsite-backup') AS off
+  FROM whereis GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT f.dataset_id,
+    count(*) FILTER (WHERE coalesce(web, false) AND NOT coalesce(off, false)) AS n_missing,
+    count(*) FILTER (WHERE coalesce(here, false) AND NOT coalesce(off, false)) AS n_missing_here
+  FROM f LEFT JOIN loc ON loc.dataset_id = f.dataset_id AND loc.key = f.key
+  GROUP BY f.dataset_id
+) WHERE n_missing > 0"""
+
+SUBJECT_COUNT_AUDIT_SQL = with_ctes(CURRENT) + """
+, d AS (
+  SELECT DISTINCT md.dataset_id, md.number_of_subjects AS declared
+  FROM dataset_md md JOIN cur c ON md.dataset_id = c.dataset_id AND md.version_id = c.version_id
+), a AS (
+  SELECT m.dataset_id, count(DISTINCT split_part(m.path, '/', 1)) AS actual
+  FROM manifest_raw m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  WHERE starts_with(split_part(m.path, '/', 1), 'sub-')
+  GROUP BY m.dataset_id
+)
+SELECT d.dataset_id, d.declared, CAST(coalesce(a.actual, 0) AS BIGINT) AS actual,
+  ds.most_recent_published
+FROM d LEFT JOIN a ON a.dataset_id = d.dataset_id
+LEFT JOIN datasets ds ON ds.dataset_id = d.dataset_id
+WHERE d.declared IS NOT NULL AND d.declared <> ''
+  AND d.declared <> CAST(coalesce(a.actual, 0) AS VARCHAR)"""
+
+TAG_RELEASE_PLAN_SQL = """
+SELECT DISTINCT t.dataset_id, t.tag FROM tags t
+LEFT JOIN datasets d ON d.dataset_id = t.dataset_id
+WHERE NOT coalesce(list_contains(d.release_names, t.tag), false)"""
+
+_RELEASE_KEYS = f"""
+rk AS (
+  SELECT DISTINCT m.dataset_id, m.key, t.tag
+  FROM (SELECT DISTINCT dataset_id, tag, committish FROM tags WHERE {_RELEASE}) t
+  JOIN manifest_raw m ON m.dataset_id = t.dataset_id AND m.version_id = t.committish
+  WHERE coalesce(m.backend, '') <> '' AND m.key IS NOT NULL
+)"""
+
+RELEASE_KEY_MARKING_SQL = with_ctes(_RELEASE_KEYS) + """
+SELECT * FROM rk
+WHERE NOT EXISTS (
+  SELECT 1 FROM annex_metadata a
+  WHERE a.dataset_id = rk.dataset_id AND a.key = rk.key AND a.field = 'in-release'
+    AND a.value = rk.tag
+)"""
+
+RELEASED_FETCH_PLAN_SQL = with_ctes(_RELEASE_KEYS) + """
+SELECT DISTINCT dataset_id, key FROM rk
+WHERE EXISTS (SELECT 1 FROM whereis w WHERE w.dataset_id = rk.dataset_id AND w.key = rk.key
+              AND w.remote_name = 'web')
+  AND NOT EXISTS (SELECT 1 FROM whereis w WHERE w.dataset_id = rk.dataset_id
+                  AND w.key = rk.key AND w.remote_name = 'here')"""
+
+KEY_RELEASE_TAGS_SQL = """
+SELECT dataset_id, key, list_sort(list(DISTINCT value)) AS tags,
+  CAST(count(DISTINCT value) AS BIGINT) AS n_tags
+FROM annex_metadata WHERE field = 'in-release' GROUP BY ALL"""
+
+ORPHAN_REGISTRY_KEYS_SQL = """
+SELECT w.dataset_id, w.key, count(DISTINCT w.remote_uuid) AS n_locations
+FROM whereis w
+WHERE NOT EXISTS (SELECT 1 FROM manifest_raw m WHERE m.dataset_id = w.dataset_id
+                  AND m.key = w.key)
+GROUP BY ALL"""
+
+REMOTE_COVERAGE_SQL = with_ctes(NORMALIZED, CURRENT) + """
+, k AS (
+  SELECT DISTINCT m.dataset_id, m.key
+  FROM nm m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  WHERE m.annexed AND m.key IS NOT NULL
+), t AS (SELECT dataset_id, count(*) AS n_total FROM k GROUP BY dataset_id),
+h AS (
+  SELECT w.dataset_id, w.remote_name, count(DISTINCT w.key) AS n_keys
+  FROM whereis w JOIN k ON k.dataset_id = w.dataset_id AND k.key = w.key
+  GROUP BY ALL
+)
+SELECT h.dataset_id, h.remote_name, h.n_keys, t.n_total,
+  h.n_keys::DOUBLE / t.n_total AS fraction
+FROM h JOIN t ON t.dataset_id = h.dataset_id"""
+
+UNREGISTERED_WEB_KEYS_SQL = with_ctes(NORMALIZED, CURRENT) + """
+SELECT m.dataset_id, m.path, m.key
+FROM nm m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+WHERE m.annexed AND NOT EXISTS (
+  SELECT 1 FROM whereis w WHERE w.dataset_id = m.dataset_id AND w.key = m.key
+    AND w.remote_uuid = '00000000-0000-0000-0000-000000000001' AND w.url IS NOT NULL)"""
+
+TRANSFER_WANTED_FILES_SQL = with_ctes(CURRENT) + """
+SELECT DISTINCT m.dataset_id, m.path, m.key
+FROM manifest_raw m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+WHERE coalesce(m.backend, '') <> '' AND NOT EXISTS (
+  SELECT 1 FROM annex_metadata a WHERE a.dataset_id = m.dataset_id AND a.key = m.key
+    AND a.field = 'distribution-restrictions')"""

@@ -105,3 +105,38 @@ def update_shard_assignment(
         .otherwise(F.lit("regular"))
         .alias("shard"),
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+ACCESS_STATUS_LISTING_SQL = """
+SELECT DISTINCT dataset_id FROM datasets
+WHERE access_status IS NOT NULL AND regexp_matches(access_status, 'open')"""
+
+UPDATE_SHARD_ASSIGNMENT_SQL = """
+SELECT DISTINCT dataset_id,
+  CASE WHEN dataset_id IN ('000001') THEN 'heavy' ELSE 'regular' END AS shard
+FROM datasets"""
+
+GITMODULES_DEDUP_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM config_lines),
+n AS (
+  SELECT *, regexp_full_match(line, '\[submodule "(.+)"\]\s*') AS is_header,
+    sum(CASE WHEN regexp_full_match(line, '\[submodule "(.+)"\]\s*') THEN 1 ELSE 0 END)
+      OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS block_no
+  FROM l
+), good AS (
+  SELECT * FROM n WHERE file NOT IN (SELECT file FROM n WHERE block_no = 0)
+), b AS (
+  SELECT file, block_no,
+    max(CASE WHEN is_header THEN regexp_extract(line, '\[submodule "(.+)"\]', 1) END) AS name,
+    string_agg(line, chr(10) ORDER BY line_no) AS block
+  FROM good GROUP BY file, block_no
+), f AS (
+  SELECT file, name, arg_min(block, block_no) AS block FROM b GROUP BY file, name
+)
+SELECT file, name, block,
+  CAST(row_number() OVER (PARTITION BY file ORDER BY name) AS INTEGER) AS ordinal
+FROM f"""

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mirrorlens.functions.sql import BACKUP, with_ctes
 from mirrorlens.functions.columns import (
     commit_order,
     count_occurrences,
@@ -269,3 +270,93 @@ def commit_log(commits: DataFrame) -> DataFrame:
         is_backup("message").alias("is_backup"),
         (F.coalesce(F.size("parents"), F.lit(0)) > 1).alias("is_merge"),
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+COMMIT_RANGE_SQL = with_ctes(BACKUP) + """
+, r AS (
+  SELECT dataset_id, committish,
+    row_number() OVER (PARTITION BY dataset_id ORDER BY created, log_pos) AS r_first,
+    row_number() OVER (PARTITION BY dataset_id ORDER BY created DESC, log_pos DESC) AS r_last,
+    count(*) OVER (PARTITION BY dataset_id) AS n
+  FROM bc
+)
+SELECT dataset_id,
+  max(CASE WHEN r_first = 1 AND n >= 2 THEN committish END) AS first_commit,
+  max(CASE WHEN r_last = 1 AND n >= 2 THEN committish END) AS last_commit,
+  CAST(max(n) AS BIGINT) AS n_commits
+FROM r GROUP BY dataset_id"""
+
+PUBLISHED_VERSIONS_SQL = """
+WITH t AS (SELECT DISTINCT dataset_id, tag, created FROM tags)
+SELECT dataset_id, list(tag ORDER BY created, tag) AS versions,
+  list(tag ORDER BY created, tag)[-1] AS latest
+FROM t GROUP BY dataset_id"""
+
+NONLINEAR_HISTORY_SQL = with_ctes(BACKUP) + """
+SELECT dataset_id, bool_or(len(parents) > 1) AS nonlinear FROM bc GROUP BY dataset_id"""
+
+STALE_DATASETS_SQL = """
+SELECT dataset_id, last_backup FROM (
+  SELECT dataset_id,
+    max(CASE WHEN contains(message, '[snapbackup]') OR contains(message, 'Ran snapbackup.py')
+        THEN created END) AS last_backup
+  FROM commits GROUP BY dataset_id
+) WHERE last_backup IS NULL OR last_backup < TIMESTAMPTZ '2026-01-01 00:00:00+00'"""
+
+CONFIG_OCCURRENCE_CHANGES_SQL = """
+WITH c AS (
+  SELECT dataset_id, committish, created, log_pos,
+    CAST((length(coalesce(config_text, '')) - length(replace(coalesce(config_text, ''),
+      'EMBARGOED', ''))) / 9 AS BIGINT) AS n_after
+  FROM (SELECT DISTINCT dataset_id, committish, created, log_pos, config_text FROM commits)
+), l AS (
+  SELECT *, coalesce(lag(n_after) OVER (PARTITION BY dataset_id ORDER BY created, log_pos), 0)
+    AS n_before FROM c
+)
+SELECT dataset_id, committish, n_before, n_after FROM l WHERE n_before <> n_after"""
+
+EMBARGO_HISTORY_SQL = """
+SELECT c.dataset_id, min(c.created) AS first_embargoed, max(c.created) AS last_embargoed,
+  coalesce(any_value(d.embargo_status), 'OPEN') AS current_status
+FROM commits c LEFT JOIN datasets d ON d.dataset_id = c.dataset_id
+WHERE contains(c.config_text, 'embargo-status = EMBARGOED')
+GROUP BY c.dataset_id"""
+
+TAG_COMMIT_CONSISTENCY_SQL = """
+WITH t AS (SELECT DISTINCT dataset_id, tag, committish, created FROM tags),
+c AS (SELECT DISTINCT dataset_id, committish, created FROM commits)
+SELECT t.dataset_id, t.tag,
+  CASE WHEN c.committish IS NULL THEN 'unknown_commit' ELSE 'before_commit' END AS problem
+FROM t LEFT JOIN c ON c.dataset_id = t.dataset_id AND c.committish = t.committish
+WHERE c.committish IS NULL OR t.created < c.created"""
+
+VERSION_RELEASE_CADENCE_SQL = """
+SELECT dataset_id, CAST(date_trunc('month', CAST(timezone('UTC', created) AS DATE)) AS DATE)
+  AS month, count(*) AS n_versions
+FROM (SELECT DISTINCT dataset_id, tag, created FROM tags)
+WHERE regexp_matches(tag, '^[0-9]\\.[0-9]{6}\\.[0-9]{4}')
+GROUP BY ALL"""
+
+COMMIT_LOG_INGEST_SQL = """
+SELECT DISTINCT dataset_id, committish, created, tz_offset, log_pos,
+  contains(message, '[snapbackup]') OR contains(message, 'Ran snapbackup.py') AS is_backup,
+  len(parents) > 1 AS is_merge
+FROM commits WHERE created IS NOT NULL"""
+
+REPORT_WINDOW_SQL = with_ctes(BACKUP) + """
+, e AS (
+  SELECT dataset_id, count(*) AS n, min(created) AS first_created, max(created) AS last_created
+  FROM bc GROUP BY dataset_id
+), t AS (
+  SELECT dataset_id, max(created) AS tag_created FROM tags GROUP BY dataset_id
+)
+SELECT ids.dataset_id,
+  CASE WHEN coalesce(e.n, 0) >= 2 THEN least(e.first_created, coalesce(t.tag_created, e.first_created)) END AS start_ts,
+  CASE WHEN coalesce(e.n, 0) >= 2 THEN greatest(e.last_created, coalesce(t.tag_created, e.last_created)) END AS end_ts
+FROM (SELECT DISTINCT dataset_id FROM commits) ids
+LEFT JOIN e ON e.dataset_id = ids.dataset_id
+LEFT JOIN t ON t.dataset_id = ids.dataset_id"""

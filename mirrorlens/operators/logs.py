@@ -62,3 +62,24 @@ def filtered_update_output(log_lines: DataFrame) -> DataFrame:
         .filter((F.col("stream") == "out") & ~F.col("noise"))
         .select("run", "line_no", "line")
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+BACKUP_RUN_ALERTS_SQL = """
+WITH r AS (
+  SELECT run, stream, line_no, any_value(line) AS line FROM log_lines GROUP BY ALL
+)
+SELECT run,
+  count(*) FILTER (WHERE stream = 'err') AS n_lines,
+  string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE stream = 'err') AS text,
+  count(*) FILTER (WHERE stream = 'out' AND trim(line) <> ''
+                   AND trim(line) <> 'nothing to save, working tree clean') AS n_out
+FROM r GROUP BY run HAVING count(*) FILTER (WHERE stream = 'err') > 0"""
+
+BACKUP_LOG_INGEST_SQL = """
+SELECT run, stream, line_no, any_value(logged_at) AS logged_at, any_value(line) AS line,
+  stream = 'out' AND trim(any_value(line)) = 'nothing to save, working tree clean' AS noise
+FROM log_lines GROUP BY run, stream, line_no"""

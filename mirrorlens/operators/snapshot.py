@@ -25,6 +25,15 @@ from mirrorlens.functions.columns import (
     top_component,
     utc_date,
 )
+from mirrorlens.functions.sql import (
+    BACKUP,
+    CURRENT,
+    NORMALIZED,
+    PAIR_DELTAS,
+    RANGE_PAIRS,
+    with_ctes,
+)
+from mirrorlens.functions.sql import PAIR_KEYS as PAIR_KEY_COUNTS
 from mirrorlens.operators.history import (
     commit_endpoints,
     distinct_commits,
@@ -438,3 +447,179 @@ def annexed_size_report(raw: DataFrame, commits: DataFrame) -> DataFrame:
         iec_size(F.coalesce("bytes", F.lit(0))).alias("human"),
         is_total.alias("is_total"),
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+NORMALIZE_MANIFEST_SQL = with_ctes(NORMALIZED) + "SELECT * FROM nm"
+
+SNAPSHOT_DELTA_SQL = with_ctes(NORMALIZED, BACKUP, RANGE_PAIRS, PAIR_KEY_COUNTS, PAIR_DELTAS) + """
+SELECT dataset_id, from_version, to_version, added_qty, added_bytes, removed_qty, removed_bytes
+FROM pd"""
+
+DUPLICATE_DELTA_SQL = with_ctes(NORMALIZED, BACKUP, RANGE_PAIRS, PAIR_KEY_COUNTS, PAIR_DELTAS) + """
+SELECT dataset_id, dup_delta, dup_delta_size, dup_remaining FROM pd"""
+
+SUBJECT_DELTA_SQL = with_ctes(NORMALIZED, BACKUP, RANGE_PAIRS) + """
+, s AS (
+  SELECT p.dataset_id, m.subject,
+    bool_or(m.version_id = p.from_version) AS in1,
+    bool_or(m.version_id = p.to_version) AS in2
+  FROM pairs p JOIN nm m
+    ON m.dataset_id = p.dataset_id AND m.version_id IN (p.from_version, p.to_version)
+  WHERE m.subject IS NOT NULL
+  GROUP BY ALL
+)
+SELECT p.dataset_id,
+  CAST(count(*) FILTER (WHERE in2 AND NOT in1) AS BIGINT) AS subjects_added,
+  CAST(count(*) FILTER (WHERE in1 AND NOT in2) AS BIGINT) AS subjects_removed
+FROM pairs p LEFT JOIN s ON s.dataset_id = p.dataset_id
+GROUP BY p.dataset_id"""
+
+SINCE_LATEST_DELTA_SQL = with_ctes(
+    NORMALIZED,
+    BACKUP,
+    RANGE_PAIRS.replace("pairs AS", "rpairs AS"),
+    """
+latest AS (
+  SELECT dataset_id, tag, committish FROM (
+    SELECT dataset_id, tag, committish,
+      row_number() OVER (PARTITION BY dataset_id ORDER BY created DESC, tag DESC) AS r
+    FROM (SELECT DISTINCT dataset_id, tag, committish, created FROM tags)
+  ) WHERE r = 1
+)""",
+    """
+pairs AS (
+  SELECT r.dataset_id, l.tag, l.committish AS from_version, r.to_version
+  FROM rpairs r JOIN latest l ON l.dataset_id = r.dataset_id
+)""",
+    PAIR_KEY_COUNTS,
+    PAIR_DELTAS,
+) + """
+SELECT p.dataset_id, p.tag, p.from_version, p.to_version, d.added_qty, d.added_bytes,
+  d.removed_qty, d.removed_bytes, d.dup_delta, d.dup_delta_size
+FROM pairs p JOIN pd d ON d.dataset_id = p.dataset_id"""
+
+CONSECUTIVE_SNAPSHOT_DELTAS_SQL = with_ctes(
+    NORMALIZED,
+    """
+pairs AS (
+  SELECT dataset_id, from_version, to_version FROM (
+    SELECT dataset_id, committish AS to_version,
+      lag(committish) OVER (PARTITION BY dataset_id ORDER BY created, log_pos) AS from_version
+    FROM (SELECT DISTINCT dataset_id, committish, created, log_pos FROM commits)
+  ) WHERE from_version IS NOT NULL
+)""",
+    PAIR_KEY_COUNTS,
+    PAIR_DELTAS,
+) + """
+SELECT dataset_id, from_version, to_version, added_qty, added_bytes, removed_qty, removed_bytes
+FROM pd"""
+
+DATASET_GROWTH_TIMELINE_SQL = with_ctes(NORMALIZED) + """
+, v AS (
+  SELECT dataset_id, version_id, count(*) AS n_files, count(DISTINCT key) AS n_keys,
+    sum(coalesce(size, 0)) AS total_bytes
+  FROM nm GROUP BY ALL
+)
+SELECT c.dataset_id, c.committish, c.created,
+  CAST(coalesce(v.n_files, 0) AS BIGINT) AS n_files,
+  CAST(coalesce(v.n_keys, 0) AS BIGINT) AS n_keys,
+  CAST(coalesce(v.total_bytes, 0) AS BIGINT) AS total_bytes
+FROM (SELECT DISTINCT dataset_id, committish, created FROM commits) c
+LEFT JOIN v ON v.dataset_id = c.dataset_id AND v.version_id = c.committish"""
+
+LARGEST_DATASETS_TOPK_SQL = with_ctes(NORMALIZED, CURRENT) + """
+, t AS (
+  SELECT c.dataset_id, CAST(coalesce(sum(coalesce(m.size, 0)), 0) AS BIGINT) AS total_bytes
+  FROM cur c LEFT JOIN nm m ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  GROUP BY c.dataset_id
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, dataset_id) AS INTEGER) AS rank,
+    dataset_id, total_bytes FROM t
+) WHERE rank <= 20"""
+
+LARGEST_FILES_TOPK_SQL = with_ctes(NORMALIZED, CURRENT) + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY m.size DESC, m.dataset_id, m.path) AS INTEGER) AS rank,
+    m.dataset_id, m.path, m.size
+  FROM nm m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  WHERE m.size IS NOT NULL
+) WHERE rank <= 100"""
+
+SUBJECT_COUNTS_PER_VERSION_SQL = with_ctes(NORMALIZED) + """
+SELECT dataset_id, version_id, subject, count(*) AS n_files,
+  CAST(sum(coalesce(size, 0)) AS BIGINT) AS total_bytes
+FROM nm WHERE subject IS NOT NULL GROUP BY ALL"""
+
+FILE_EXTENSION_BREAKDOWN_SQL = with_ctes(NORMALIZED, CURRENT) + """
+SELECT m.dataset_id,
+  lower(coalesce(regexp_extract(regexp_extract(m.path, '[^/]*$', 0), '^[^.]*\\.(.*)$', 1), '')) AS ext,
+  count(*) AS n_files, CAST(sum(coalesce(m.size, 0)) AS BIGINT) AS total_bytes
+FROM nm m JOIN cur c ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+GROUP BY ALL"""
+
+KEY_SIZE_CONFLICTS_SQL = with_ctes(NORMALIZED) + """
+SELECT dataset_id, key, count(DISTINCT size) AS n_sizes, min(size) AS min_size,
+  max(size) AS max_size
+FROM nm WHERE key IS NOT NULL AND size IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT size) >= 2"""
+
+CROSS_DATASET_SHARED_KEYS_SQL = """
+SELECT key, count(DISTINCT dataset_id) AS n_datasets, max(bytesize) AS size
+FROM manifest_raw
+WHERE type = 'file' AND coalesce(backend, '') <> '' AND key IS NOT NULL
+GROUP BY key HAVING count(DISTINCT dataset_id) >= 2"""
+
+DAILY_ARCHIVE_CHANGES_SQL = with_ctes(
+    NORMALIZED,
+    """
+pairs AS (
+  SELECT dataset_id, from_version, to_version, created FROM (
+    SELECT dataset_id, committish AS to_version, created,
+      lag(committish) OVER (PARTITION BY dataset_id ORDER BY created, log_pos) AS from_version
+    FROM (SELECT DISTINCT dataset_id, committish, created, log_pos FROM commits)
+  ) WHERE from_version IS NOT NULL
+)""",
+    PAIR_KEY_COUNTS,
+    PAIR_DELTAS,
+) + """
+SELECT CAST(timezone('UTC', p.created) AS DATE) AS day, count(*) AS n_deltas,
+  CAST(sum(d.added_qty) AS BIGINT) AS added_qty, CAST(sum(d.added_bytes) AS BIGINT) AS added_bytes,
+  CAST(sum(d.removed_qty) AS BIGINT) AS removed_qty,
+  CAST(sum(d.removed_bytes) AS BIGINT) AS removed_bytes
+FROM pairs p JOIN pd d ON d.dataset_id = p.dataset_id AND d.to_version = p.to_version
+GROUP BY ALL"""
+
+
+def _iec_sql(n: str) -> str:
+    """IEC human size of integer expression ``n`` in DuckDB SQL (rounding up)."""
+    parts = []
+    for power, suffix in enumerate("KMGTP", start=1):
+        v = f"({n} / {float(1024 ** power)})"
+        rounded = f"(CASE WHEN ceil({v} * 10) / 10 < 10 THEN ceil({v} * 10) / 10 ELSE ceil({v}) END)"
+        text = (
+            f"CASE WHEN {rounded} < 10 THEN printf('%.1f', {rounded}) || '{suffix}' "
+            f"ELSE CAST(CAST({rounded} AS BIGINT) AS VARCHAR) || '{suffix}' END"
+        )
+        cond = f"{rounded} < 1024" if suffix != "P" else "true"
+        parts.append(f"WHEN {cond} THEN {text}")
+    return f"CASE WHEN {n} < 1024 THEN CAST({n} AS VARCHAR) " + " ".join(parts) + " END"
+
+
+ANNEXED_SIZE_REPORT_SQL = with_ctes(CURRENT) + """
+, per AS (
+  SELECT c.dataset_id, CAST(coalesce(sum(coalesce(m.bytesize, 0)), 0) AS BIGINT) AS bytes
+  FROM cur c LEFT JOIN (
+    SELECT DISTINCT dataset_id, version_id, path, bytesize FROM manifest_raw
+    WHERE coalesce(backend, '') <> ''
+  ) m ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  GROUP BY c.dataset_id
+), allrows AS (
+  SELECT dataset_id, bytes, false AS is_total FROM per
+  UNION ALL SELECT 'TOTAL', CAST(sum(bytes) AS BIGINT), true FROM per
+)
+SELECT dataset_id, bytes, """ + _iec_sql("bytes") + """ AS human, is_total FROM allrows"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorlens.functions.sql import CURRENT, with_ctes
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import restrict_versions
 
@@ -143,3 +144,45 @@ def unit_sync_selection(api_assets: DataFrame, requests: DataFrame) -> DataFrame
     return req.join(first, ["dataset_id", "zarr"], "left").select(
         "zarr", "matched_path", F.col("matched_path").isNotNull().alias("found")
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+LOOSE_UNIT_ATTACH_PLAN_SQL = """
+SELECT unit_id, nullif(regexp_extract(url, '([^/]+)/*$', 1), '') AS unit, path,
+  commit_date AS author_date,
+  '[snapbackup] Backed up unit ' || nullif(regexp_extract(url, '([^/]+)/*$', 1), '')
+    || ' to ' || path AS message
+FROM units"""
+
+
+def _triage_sql(target: str | None) -> str:
+    tgt = f"'{target}'" if target is not None else "u.owner"
+    return with_ctes(CURRENT) + f"""
+, present AS (
+  SELECT DISTINCT u.unit_id
+  FROM units u JOIN cur c ON c.dataset_id = {tgt}
+  JOIN manifest_raw m ON m.dataset_id = c.dataset_id AND m.version_id = c.version_id
+  WHERE m.path = u.path OR starts_with(m.path, u.path || '/')
+), t AS (
+  SELECT u.unit_id, u.owner,
+    CASE WHEN u.owner IS NULL OR u.owner <> {tgt} THEN 'skip_other'
+         WHEN p.unit_id IS NOT NULL THEN 'skip_present'
+         WHEN NOT coalesce(u.has_checksum, false) THEN 'partial_incomplete'
+         WHEN len(list_filter(u.status_lines, lambda x: NOT starts_with(x, '#'))) > 0
+           THEN 'partial_unsaved'
+         ELSE 'attach' END AS state,
+    coalesce(regexp_matches(u.status_lines[1], '\\bgone\\b'), false) AS gone
+  FROM units u LEFT JOIN present p ON p.unit_id = u.unit_id
+)"""
+
+
+PARTIAL_UNIT_TRIAGE_SQL = _triage_sql("000001") + """
+SELECT unit_id, state, state IN ('partial_unsaved', 'attach') AND gone AS needs_push FROM t"""
+
+UNIT_STATE_SUMMARY_SQL = _triage_sql(None) + """
+SELECT owner, state, count(*) AS n_units,
+  count(*) FILTER (WHERE state IN ('partial_unsaved', 'attach') AND gone) AS n_push
+FROM t GROUP BY ALL"""

@@ -214,3 +214,38 @@ def embargo_reregister_plan(
         F.lit(legacy_remote).alias("from_source"),
         F.lit("web").alias("to_source"),
     )
+
+
+# --------------------------------------------------------------------------
+# Test SQL (DuckDB dialect over the input tables) stating the same results
+# --------------------------------------------------------------------------
+
+_DRAFT_RE = "^https://([^/]+)/api/datasets/[0-9]+/versions/draft/assets/([^/?]+)/download/$"
+_WEB = "remote_uuid = '00000000-0000-0000-0000-000000000001'"
+
+DRAFT_URL_MIGRATION_PLAN_SQL = f"""
+SELECT DISTINCT dataset_id, key, url AS old_url,
+  regexp_replace(url, '{_DRAFT_RE}', 'https://\\1/api/assets/\\2/download/') AS new_url
+FROM whereis WHERE {_WEB} AND regexp_full_match(url, '{_DRAFT_RE}')"""
+
+URL_PLAN_APPLY_SQL = f"""
+SELECT DISTINCT dataset_id, key,
+  CASE WHEN regexp_full_match(url, '{_DRAFT_RE}')
+       THEN regexp_replace(url, '{_DRAFT_RE}', 'https://\\1/api/assets/\\2/download/')
+       ELSE url END AS url
+FROM whereis WHERE {_WEB}"""
+
+EXPECTED_ASSET_URLS_SQL = """
+SELECT DISTINCT dataset_id, path, asset_id,
+  CASE WHEN redirect_url IS NOT NULL AND object_version IS NOT NULL
+    THEN regexp_extract(redirect_url, '^[^?#]*') || '?versionId=' || object_version
+         || coalesce(regexp_extract(redirect_url, '#.*$'), '') END AS bucket_url,
+  'https://api.archive.example/api/datasets/' || dataset_id || '/versions/draft/assets/'
+    || asset_id || '/download/' AS download_url
+FROM api_assets"""
+
+OBSOLETE_URL_INVENTORY_SQL = f"""
+SELECT dataset_id, count(DISTINCT (key, url)) AS n_urls, count(DISTINCT key) AS n_keys
+FROM whereis
+WHERE {_WEB} AND contains(url, 'legacy-bucket.objects.example/old-assetstore/')
+GROUP BY dataset_id"""
