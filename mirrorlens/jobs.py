@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlens.operators import approx, audit, config, history, logs, metadata, snapshot, units, urls
-from mirrorlens.plans import report, tables
+from mirrorlens.plans import outputs, report, tables
 from mirrorlens.session import scratch_path
 from mirrorlens.sources import ingest
 from mirrorlens.sources.schemas import COMMITS, LOG_LINES, WHEREIS
@@ -173,13 +173,11 @@ def human_size_decimal(spark: SparkSession, root: str) -> DataFrame:
 
 def metadata_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    summary, _ = metadata.metadata_summary(t.dataset_md, t.asset_md)
-    return summary
+    return outputs.run_metadata_summary(t.dataset_md, t.asset_md, scratch_path(spark, "metadata_summary"))
 
 
 def specimen_tree(spark: SparkSession, root: str) -> DataFrame:
-    specimens, _ = metadata.specimen_tree(_t(spark, root).asset_md)
-    return specimens
+    return outputs.run_specimen_tree(_t(spark, root).asset_md, scratch_path(spark, "specimen_tree"))
 
 
 def metadata_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +192,9 @@ def facet_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_timestamp_repair(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    changed, _ = metadata.asset_timestamp_repair(t.asset_md, t.commits)
-    return changed
+    return outputs.run_asset_timestamp_repair(
+        t.asset_md, t.commits, scratch_path(spark, "asset_timestamp_repair")
+    )
 
 
 def metadata_document_tree_repair(spark: SparkSession, root: str) -> DataFrame:
@@ -228,18 +227,24 @@ def report_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_change_report(spark: SparkSession, root: str) -> DataFrame:
-    return report.upload_change_report(_report(spark, root))
+    t = _t(spark, root)
+    return report.run_upload_change_report(
+        t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md,
+        scratch_path(spark, "upload_change_report"),
+    )
 
 
 # --------------------------------------------------------------------- URLs
 
 
 def draft_url_migration_plan(spark: SparkSession, root: str) -> DataFrame:
-    return urls.draft_url_migration_plan(_t(spark, root).whereis)
+    return outputs.run_draft_url_migration(
+        _t(spark, root).whereis, scratch_path(spark, "draft_url_migration_plan")
+    )
 
 
 def url_plan_apply(spark: SparkSession, root: str) -> DataFrame:
-    return urls.url_plan_apply(_t(spark, root).whereis)
+    return outputs.run_url_plan_apply(_t(spark, root).whereis, scratch_path(spark, "web_registry"))
 
 
 def expected_asset_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -248,12 +253,17 @@ def expected_asset_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_url_reconcile_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return urls.asset_url_reconcile_plan(t.api_assets, t.manifest_raw, t.whereis, t.commits)
+    return outputs.run_asset_url_reconcile(
+        t.api_assets, t.manifest_raw, t.whereis, t.commits,
+        scratch_path(spark, "asset_url_reconcile_plan"),
+    )
 
 
 def embargo_reregister_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return urls.embargo_reregister_plan(t.datasets, t.commits, t.manifest_raw)
+    return outputs.run_embargo_reregister(
+        t.datasets, t.commits, t.manifest_raw, scratch_path(spark, "embargo_reregister_plan")
+    )
 
 
 def obsolete_url_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -275,17 +285,21 @@ def subject_count_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_release_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return audit.tag_release_plan(t.tags, t.datasets)
+    return outputs.run_tag_release(t.tags, t.datasets, scratch_path(spark, "tag_release_plan"))
 
 
 def release_key_marking(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return audit.release_key_marking(t.tags, t.manifest_raw, t.annex_metadata)
+    return outputs.run_release_key_marking(
+        t.tags, t.manifest_raw, t.annex_metadata, scratch_path(spark, "key_metadata")
+    )
 
 
 def released_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return audit.released_fetch_plan(t.tags, t.manifest_raw, t.whereis)
+    return outputs.run_released_fetch(
+        t.tags, t.manifest_raw, t.whereis, scratch_path(spark, "released_fetch_plan")
+    )
 
 
 def key_release_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +331,9 @@ def transfer_wanted_files(spark: SparkSession, root: str) -> DataFrame:
 
 def partial_unit_triage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return units.partial_unit_triage(t.units, t.manifest_raw, t.commits, DEFAULT_TARGET)
+    return outputs.run_partial_unit_triage(
+        t.units, t.manifest_raw, t.commits, DEFAULT_TARGET, scratch_path(spark, "partial_unit_triage")
+    )
 
 
 def unit_state_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -326,15 +342,14 @@ def unit_state_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loose_unit_attach_plan(spark: SparkSession, root: str) -> DataFrame:
-    return units.loose_unit_attach_plan(_t(spark, root).units)
+    return outputs.run_loose_unit_attach(_t(spark, root).units, scratch_path(spark, "loose_unit_attach_plan"))
 
 
 # ------------------------------------------------------------ config / logs
 
 
 def gitmodules_dedup(spark: SparkSession, root: str) -> DataFrame:
-    blocks, _ = config.gitmodules_dedup(_t(spark, root).config_lines)
-    return blocks
+    return outputs.run_gitmodules_dedup(_t(spark, root).config_lines, scratch_path(spark, "gitmodules_dedup"))
 
 
 def access_status_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +361,7 @@ def update_shard_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_run_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return logs.backup_run_alerts(_t(spark, root).log_lines)
+    return outputs.run_backup_run_alerts(_t(spark, root).log_lines, scratch_path(spark, "backup_run_alerts"))
 
 
 # ------------------------------------------------------------------- approx
@@ -374,34 +389,34 @@ def approx_archive_bytes_by_remote(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
-    files, _ = ingest.manifest_rows(_t(spark, root).manifest_raw)
-    return files.select(
-        "dataset_id", "version_id", "path", "key", "size", "subject", "annexed"
-    )
+    out = scratch_path(spark, "manifest")
+    files = ingest.write_manifest(_t(spark, root).manifest_raw, f"{out}/files", f"{out}/quarantine")
+    return files.select("dataset_id", "version_id", "path", "key", "size", "subject", "annexed")
 
 
 def commit_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    typed, _, _ = ingest.commit_history(t.commits, t.tags)
+    typed, _ = ingest.write_commit_history(t.commits, t.tags, scratch_path(spark, "history"))
     return typed
 
 
 def asset_metadata_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.asset_metadata_status(_t(spark, root).asset_md)
+    return ingest.write_asset_metadata(_t(spark, root).asset_md, scratch_path(spark, "asset_metadata"))
 
 
 def url_registry_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.registry_rows(_t(spark, root).whereis)
+    return ingest.write_registry(_t(spark, root).whereis, scratch_path(spark, "registry"))
 
 
 def api_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.api_listing(_t(spark, root).api_assets).select(
-        "dataset_id", "path", "asset_id", "zarr", "conflict"
-    )
+    table, _ = ingest.write_api_listing(_t(spark, root).api_assets, scratch_path(spark, "api_listing"))
+    return table.select("dataset_id", "path", "asset_id", "zarr", "conflict")
 
 
 def backup_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.backup_log(_t(spark, root).log_lines)
+    out = scratch_path(spark, "backup_log")
+    ingest.append_backup_log(spark, _t(spark, root).log_lines, out)
+    return ingest.read_backup_log(spark, out).drop("day")
 
 
 def current_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:

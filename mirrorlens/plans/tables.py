@@ -11,19 +11,34 @@ that is ignored and redone, so reruns never duplicate or lose rows.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import normalize_manifest
 
 
+# Partition column naming the run that wrote a version of a published table.
+VERSION_COLUMN = "publish_run"
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's file system API so it
+    works the same on local disk and on shared cluster storage."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
 def read_if_exists(
-    spark: SparkSession, path: str, schema: str | None = None
+    spark: SparkSession, path: str, schema: str | StructType | None = None
 ) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet.
 
@@ -31,6 +46,8 @@ def read_if_exists(
     with their ``schema``: partition discovery would otherwise turn
     ``000001`` into the number 1.
     """
+    if not _fs_exists(spark, path):
+        return None
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         return reader.parquet(path)
@@ -39,8 +56,9 @@ def read_if_exists(
 
 
 def new_run_id() -> str:
-    """Identifier of one maintenance run (never numeric-looking)."""
-    return "r" + uuid.uuid4().hex
+    """Identifier of one run: starts with ``r`` (never numeric-looking) and
+    sorts by start time, then a random part keeps concurrent runs apart."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:12]}"
 
 
 CURRENT_DATA = (
@@ -52,12 +70,73 @@ INGESTED_DATA = (
 )
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table; with partitions, only the partitions present in ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def publish_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), run: str | None = None
+) -> str:
+    """Write ``df`` as a new committed version of the table at ``path``.
+
+    Data goes to ``<path>/data/publish_run=<run>`` (partitioned by ``partition_by``),
+    then one row naming the run is appended to ``<path>/_log``.  Nothing
+    already in the table is rewritten or deleted; :func:`read_published`
+    takes, per partition value, the newest logged run, so a new version of a
+    partition replaces the old one for readers, and a run stopped before its
+    log row is invisible and simply redone.  Returns the run id.
+    """
+    spark = df.sparkSession
+    run = run or new_run_id()
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(f"{path}/data/{VERSION_COLUMN}={run}")
+    spark.createDataFrame(
+        [(run, ",".join(partition_by))], f"{VERSION_COLUMN} string, partition_by string"
+    ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{path}/_log"
+    )
+    return run
+
+
+def read_published(
+    spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of a table written by :func:`publish_table`.
+
+    ``schema`` names every stored column including the partition columns
+    (read with it, so text keys such as ``000001`` stay text).  Without
+    partitions the newest logged run is the table; with partitions each
+    partition value comes from the newest logged run that wrote it.
+    """
+    empty = spark.createDataFrame([], schema)
+    cols = empty.columns
+    stored = StructType(empty.schema.fields + [StructField(VERSION_COLUMN, StringType())])
+    log = read_if_exists(
+        spark, f"{path}/_log", f"{VERSION_COLUMN} string, partition_by string, committed_at timestamp"
+    )
+    data = read_if_exists(spark, f"{path}/data", stored)
+    if log is None or data is None:
+        return empty
+    if not partition_by:
+        newest = log.agg(F.max_by(VERSION_COLUMN, "committed_at").alias(VERSION_COLUMN))
+        return data.join(F.broadcast(newest), VERSION_COLUMN, "left_semi").select(*cols)
+    parts = list(partition_by)
+    written = data.select(*parts, VERSION_COLUMN).distinct().join(F.broadcast(log), VERSION_COLUMN)
+    newest = written.groupBy(*parts).agg(
+        F.max_by(VERSION_COLUMN, "committed_at").alias(VERSION_COLUMN)
+    )
+    return data.join(newest, [*parts, VERSION_COLUMN], "left_semi").select(*cols)
+
+
+def publish_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``df`` as a new version of the table at ``path`` and return
+    the table as readers now see it (later steps then scan the written rows
+    instead of recomputing ``df``)."""
+    publish_table(df, path, partition_by)
+    return read_published(df.sparkSession, path, df.schema, partition_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Publish a new version of a table (see :func:`publish_table`)."""
+    return publish_table(df, path, partition_by)
 
 
 def append_new_rows(
@@ -82,11 +161,20 @@ def append_new_rows(
     w.parquet(path)
 
 
-def write_text_per_key(df: DataFrame, key: str, text: str, path: str) -> None:
-    """One text file set per key value (e.g. one report per dataset)."""
-    df.select(key, text).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(key).text(path)
+def publish_text(
+    df: DataFrame, path: str, text: str, partition_by: Sequence[str], run: str | None = None
+) -> str:
+    """Write one text column as files, one folder per ``partition_by`` value
+    (for example one report per dataset) under ``<path>/publish_run=<run>``.
+
+    Like :func:`publish_table` it never rewrites earlier runs; callers keep
+    their own record of which run holds the current text.
+    """
+    run = run or new_run_id()
+    df.select(*partition_by, text).write.mode("errorifexists").partitionBy(
+        *partition_by
+    ).text(f"{path}/{VERSION_COLUMN}={run}")
+    return run
 
 
 # --------------------------------------------------------------------------

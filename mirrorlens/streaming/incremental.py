@@ -3,9 +3,10 @@
 Each job reads an input table as a file stream, keeps its state in Spark's
 state store under a checkpoint location (so a restart resumes without loss
 or repeats) and writes results through ``foreachBatch`` into an upsert log:
-every micro-batch's updated rows go to ``<out>/batch_id=<n>``, overwritten if
-that batch is replayed, and readers keep the newest row per key.  The
-upsert log needs no table format beyond Parquet and makes replays idempotent.
+every micro-batch's updated rows go to ``<out>/batch_id=<n>/attempt=<id>``;
+a replayed batch whose rows are already committed is skipped, and readers
+keep the newest row per key.  The upsert log needs no table format beyond
+Parquet, never rewrites a file and makes replays idempotent.
 
 Repeated input rows are absorbed by the aggregations themselves (sets keyed by
 line number, de-duplication state) rather than by dropping late data, so the
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from mirrorlens.functions.columns import WEB_REMOTE_UUID, is_backup, utc_hour
 from mirrorlens.operators.logs import is_noise
 from mirrorlens.operators.urls import ASSET_URL, DRAFT_URL, is_draft_url
+from mirrorlens.plans.tables import new_run_id
 
 
 def file_stream(
@@ -43,11 +45,29 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def _batch_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether some attempt below ``folder`` finished its commit."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def upsert_log_writer(out_path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink appending each batch's updated rows by batch id."""
+    """``foreachBatch`` sink appending each batch's updated rows by batch id.
+
+    A batch replayed after a restart is skipped when one of its attempts
+    already committed; otherwise it is written as a new attempt.  Two
+    committed attempts of one batch hold the same rows, so readers may take
+    either.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        folder = f"{out_path}/batch_id={batch_id}"
+        if _batch_committed(batch.sparkSession, folder):
+            return
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={new_run_id()}")
 
     return write
 
@@ -55,7 +75,7 @@ def upsert_log_writer(out_path: str) -> Callable[[DataFrame, int], None]:
 def read_upserts(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
     """Newest row per key of an upsert log (the current result table)."""
     log = spark.read.parquet(out_path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    values = [c for c in log.columns if c not in (*keys, "batch_id", "attempt")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("v")
     )
