@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import os
 import sys
+import time
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+# Collected timestamps come back as naive local times: pin the local zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from mirrorlens.session import build_session
 
 
