@@ -266,6 +266,10 @@ def embargo_reregister_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def url_form_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return urls.url_form_inventory(_t(spark, root).whereis)
+
+
 def obsolete_url_inventory(spark: SparkSession, root: str) -> DataFrame:
     return urls.obsolete_url_inventory(_t(spark, root).whereis)
 

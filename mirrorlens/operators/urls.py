@@ -177,6 +177,51 @@ def obsolete_url_inventory(whereis: DataFrame, marker: str = OBSOLETE_STORE_MARK
     )
 
 
+# Forms of registry URLs, first match wins: any versioned download URL of an
+# asset (other than the full draft form), the version-free asset download URL
+# and a bucket object URL pinned to an object version.
+VERSIONED_URL = r"^https://[^/]+/api/datasets/[0-9]+/versions/[^/]+/assets/[^/?]+/download/"
+ASSET_DOWNLOAD_URL = r"^https://[^/]+/api/assets/[^/?]+/download/\z"
+PINNED_OBJECT_URL = r"[?&]versionId="
+
+
+def url_form(url: str | Column = "url", marker: str = OBSOLETE_STORE_MARKER) -> Column:
+    """Form of a registry URL: ``draft_download``, ``version_download``,
+    ``asset_download``, ``obsolete_store``, ``bucket_versioned`` or ``other``."""
+    u = col(url)
+    return (
+        F.when(u.rlike(DRAFT_URL), F.lit("draft_download"))
+        .when(u.rlike(VERSIONED_URL), F.lit("version_download"))
+        .when(u.rlike(ASSET_DOWNLOAD_URL), F.lit("asset_download"))
+        .when(u.contains(marker), F.lit("obsolete_store"))
+        .when(u.rlike(PINNED_OBJECT_URL), F.lit("bucket_versioned"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def url_form_inventory(whereis: DataFrame, marker: str = OBSOLETE_STORE_MARKER) -> DataFrame:
+    """Web-remote URLs per dataset and URL form: how much of the registry
+    still needs migrating (draft and versioned URLs, obsolete store) and how
+    much is already in its final form.
+
+    ``dataset_id, form, n_urls, n_keys`` over distinct (key, url) rows.  Keys
+    are counted per form in two steps (per key, then per form) so a key with
+    many URLs is combined map-side.
+    """
+    w = (
+        web_rows(whereis)
+        .filter(F.col("url").isNotNull())
+        .select("dataset_id", "key", "url")
+        .distinct()
+    )
+    per_key = w.groupBy("dataset_id", url_form("url", marker).alias("form"), "key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_key.groupBy("dataset_id", "form").agg(
+        F.sum("n").cast("bigint").alias("n_urls"), F.count(F.lit(1)).alias("n_keys")
+    )
+
+
 def embargo_reregister_plan(
     datasets: DataFrame,
     commits: DataFrame,
@@ -244,6 +289,21 @@ SELECT DISTINCT dataset_id, path, asset_id,
     || asset_id || '/download/' AS download_url
 FROM api_assets"""
 
+URL_FORM_INVENTORY_SQL = f"""
+WITH w AS (SELECT DISTINCT dataset_id, key, url FROM whereis WHERE {_WEB} AND url IS NOT NULL),
+c AS (
+  SELECT dataset_id, key, url,
+    CASE WHEN regexp_full_match(url, '{_DRAFT_RE}') THEN 'draft_download'
+         WHEN regexp_matches(url, '^https://[^/]+/api/datasets/[0-9]+/versions/[^/]+/assets/[^/?]+/download/')
+           THEN 'version_download'
+         WHEN regexp_full_match(url, '^https://[^/]+/api/assets/[^/?]+/download/') THEN 'asset_download'
+         WHEN contains(url, 'legacy-bucket.objects.example/old-assetstore/') THEN 'obsolete_store'
+         WHEN regexp_matches(url, '[?&]versionId=') THEN 'bucket_versioned'
+         ELSE 'other' END AS form
+  FROM w
+)
+SELECT dataset_id, form, count(*) AS n_urls, count(DISTINCT key) AS n_keys FROM c GROUP BY dataset_id, form"""
+
 OBSOLETE_URL_INVENTORY_SQL = f"""
 SELECT dataset_id, count(DISTINCT (key, url)) AS n_urls, count(DISTINCT key) AS n_keys
 FROM whereis
