@@ -191,7 +191,7 @@ def unregistered_web_keys(raw: DataFrame, commits: DataFrame, whereis: DataFrame
     web = whereis.filter(
         (F.col("remote_uuid") == WEB_REMOTE_UUID) & F.col("url").isNotNull()
     ).select("dataset_id", "key")
-    return files.join(web, ["dataset_id", "key"], "left_anti")
+    return files.join(web, ["dataset_id", "key"], "left_anti").select("dataset_id", "path", "key")
 
 
 def transfer_wanted_files(raw: DataFrame, commits: DataFrame, annex_metadata: DataFrame) -> DataFrame:
@@ -205,7 +205,9 @@ def transfer_wanted_files(raw: DataFrame, commits: DataFrame, annex_metadata: Da
     restricted = annex_metadata.filter(
         F.col("field") == "distribution-restrictions"
     ).select("dataset_id", "key")
-    return files.join(restricted, ["dataset_id", "key"], "left_anti")
+    return files.join(restricted, ["dataset_id", "key"], "left_anti").select(
+        "dataset_id", "path", "key"
+    )
 
 
 # --------------------------------------------------------------------------
