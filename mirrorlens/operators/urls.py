@@ -15,6 +15,7 @@ from mirrorlens.functions.columns import (
     col,
     is_annexed,
 )
+from mirrorlens.functions.sql import CURRENT, with_ctes
 from mirrorlens.operators.history import config_occurrence_changes, latest_commits
 from mirrorlens.operators.snapshot import restrict_versions
 
@@ -309,3 +310,57 @@ SELECT dataset_id, count(DISTINCT (key, url)) AS n_urls, count(DISTINCT key) AS
 FROM whereis
 WHERE {_WEB} AND contains(url, 'legacy-bucket.objects.example/old-assetstore/')
 GROUP BY dataset_id"""
+
+ASSET_URL_RECONCILE_PLAN_SQL = with_ctes(CURRENT) + f""",
+files AS (
+  SELECT DISTINCT m.dataset_id, m.path, m.key FROM manifest_raw m
+  JOIN cur ON m.dataset_id = cur.dataset_id AND m.version_id = cur.version_id
+  WHERE coalesce(m.backend, '') <> ''
+),
+a AS (
+  SELECT DISTINCT dataset_id, path, asset_id, redirect_url, object_version FROM api_assets
+  WHERE redirect_url IS NOT NULL AND object_version IS NOT NULL
+),
+t AS (SELECT a.*, f.key FROM a JOIN files f USING (dataset_id, path)),
+expected AS (
+  SELECT dataset_id, path, key,
+    regexp_extract(redirect_url, '^[^?#]*') || '?versionId=' || object_version
+      || coalesce(regexp_extract(redirect_url, '#.*$'), '') AS url FROM t
+  UNION
+  SELECT dataset_id, path, key, 'https://api.archive.example/api/datasets/' || dataset_id
+    || '/versions/draft/assets/' || asset_id || '/download/' FROM t
+),
+cu AS (SELECT DISTINCT dataset_id, key, url FROM whereis WHERE {_WEB} AND url IS NOT NULL)
+SELECT DISTINCT e.dataset_id, e.path, 'add' AS action, e.url FROM expected e
+WHERE NOT EXISTS (
+  SELECT 1 FROM cu WHERE cu.dataset_id = e.dataset_id AND cu.key = e.key AND cu.url = e.url
+)
+UNION
+SELECT DISTINCT k.dataset_id, k.path, 'remove' AS action, cu.url
+FROM (SELECT DISTINCT dataset_id, path, key FROM t) k
+JOIN cu ON cu.dataset_id = k.dataset_id AND cu.key = k.key
+WHERE contains(cu.url, 'legacy-bucket.objects.example/old-assetstore/')"""
+
+EMBARGO_REREGISTER_PLAN_SQL = with_ctes(CURRENT) + """,
+c AS (
+  SELECT dataset_id, created, log_pos,
+    (length(coalesce(config_text, '')) - length(replace(coalesce(config_text, ''), 'EMBARGOED', '')))
+      // 9 AS n
+  FROM (SELECT DISTINCT dataset_id, committish, created, log_pos, config_text FROM commits)
+),
+touched AS (
+  SELECT DISTINCT dataset_id FROM (
+    SELECT dataset_id, n,
+      coalesce(lag(n) OVER (PARTITION BY dataset_id ORDER BY created, log_pos), 0) AS prev
+    FROM c
+  ) WHERE n <> prev
+),
+eligible AS (
+  SELECT dataset_id FROM datasets
+  WHERE coalesce(embargo_status, 'OPEN') = 'OPEN' AND list_contains(remotes, 'legacy-store')
+    AND dataset_id IN (SELECT dataset_id FROM touched)
+)
+SELECT DISTINCT m.dataset_id, m.key, 'legacy-store' AS from_source, 'web' AS to_source
+FROM manifest_raw m JOIN cur ON m.dataset_id = cur.dataset_id AND m.version_id = cur.version_id
+WHERE m.dataset_id IN (SELECT dataset_id FROM eligible)
+  AND coalesce(m.backend, '') <> '' AND m.key IS NOT NULL"""
