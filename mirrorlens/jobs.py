@@ -306,6 +306,11 @@ def released_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def release_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audit.release_key_coverage(t.manifest_raw, t.commits, t.annex_metadata)
+
+
 def key_release_tags(spark: SparkSession, root: str) -> DataFrame:
     return audit.key_release_tags(_t(spark, root).annex_metadata)
 

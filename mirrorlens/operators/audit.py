@@ -147,6 +147,37 @@ def key_release_tags(annex_metadata: DataFrame) -> DataFrame:
     )
 
 
+def release_key_coverage(
+    raw: DataFrame, commits: DataFrame, annex_metadata: DataFrame
+) -> DataFrame:
+    """Share of each dataset's current annexed keys marked as released.
+
+    ``dataset_id, n_keys, n_marked, share``: distinct non-null keys of
+    annexed files in the current snapshot, how many of them carry an
+    ``in-release`` mark, and their ratio.  Datasets with no annexed key in
+    their current snapshot are absent.  Marks are reduced to one row per
+    (dataset, key) before the join, so a key marked for many releases is
+    combined map-side.
+    """
+    keys = (
+        _current_raw(raw, commits)
+        .filter(is_annexed("backend") & F.col("key").isNotNull())
+        .select("dataset_id", "key")
+        .distinct()
+    )
+    marked = (
+        annex_metadata.filter(F.col("field") == "in-release")
+        .select("dataset_id", "key")
+        .distinct()
+        .withColumn("marked", F.lit(True))
+    )
+    g = keys.join(marked, ["dataset_id", "key"], "left").groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count_if(F.coalesce("marked", F.lit(False))).alias("n_marked"),
+    )
+    return g.select("dataset_id", "n_keys", "n_marked", (F.col("n_marked") / F.col("n_keys")).alias("share"))
+
+
 def orphan_registry_keys(whereis: DataFrame, raw: DataFrame) -> DataFrame:
     """Registry keys that no snapshot of their dataset references."""
     used = raw.filter(F.col("key").isNotNull()).select("dataset_id", "key").distinct()
@@ -280,6 +311,17 @@ WHERE EXISTS (SELECT 1 FROM whereis w WHERE w.dataset_id = rk.dataset_id AND w.k
   AND NOT EXISTS (SELECT 1 FROM whereis w WHERE w.dataset_id = rk.dataset_id
                   AND w.key = rk.key AND w.remote_name = 'here')"""
 
+RELEASE_KEY_COVERAGE_SQL = with_ctes(CURRENT) + """,
+k AS (
+  SELECT DISTINCT m.dataset_id, m.key FROM manifest_raw m
+  JOIN cur ON m.dataset_id = cur.dataset_id AND m.version_id = cur.version_id
+  WHERE coalesce(m.backend, '') <> '' AND m.key IS NOT NULL
+),
+r AS (SELECT DISTINCT dataset_id, key FROM annex_metadata WHERE field = 'in-release')
+SELECT k.dataset_id, count(*) AS n_keys, count(r.key) AS n_marked, count(r.key) / count(*) AS share
+FROM k LEFT JOIN r ON r.dataset_id = k.dataset_id AND r.key = k.key
+GROUP BY k.dataset_id"""
+
 KEY_RELEASE_TAGS_SQL = """
 SELECT dataset_id, key, list_sort(list(DISTINCT value)) AS tags,
   CAST(count(DISTINCT value) AS BIGINT) AS n_tags
