@@ -35,7 +35,12 @@ def key_locations(whereis: DataFrame, remotes: tuple[str, ...]) -> DataFrame:
 def offsite_missing_stats(
     raw: DataFrame, commits: DataFrame, whereis: DataFrame, remote: str = "offsite-backup"
 ) -> DataFrame:
-    """Current files on the web but not on ``remote``, and those held here."""
+    """Current files on the web but not on ``remote``, and those held here.
+
+    Files are first counted per (dataset, key) with map-side partial
+    aggregation, so the join with the per-key location flags has one row per
+    key on each side however many files share a key.
+    """
     files = (
         _current_raw(raw, commits)
         .filter(
@@ -46,12 +51,17 @@ def offsite_missing_stats(
         .select("dataset_id", "path", "key")
         .distinct()
     )
+    per_key = files.groupBy("dataset_id", "key").agg(F.count(F.lit(1)).alias("n_files"))
     loc = key_locations(whereis, ("web", "here", remote))
     off = remote.replace("-", "_")
-    j = files.join(loc, ["dataset_id", "key"], "left").fillna(False, ["web", "here", off])
+    j = per_key.join(loc, ["dataset_id", "key"], "left").fillna(False, ["web", "here", off])
     g = j.groupBy("dataset_id").agg(
-        F.count_if(F.col("web") & ~F.col(off)).alias("n_missing"),
-        F.count_if(F.col("here") & ~F.col(off)).alias("n_missing_here"),
+        F.sum(F.when(F.col("web") & ~F.col(off), F.col("n_files")).otherwise(0))
+        .cast("bigint")
+        .alias("n_missing"),
+        F.sum(F.when(F.col("here") & ~F.col(off), F.col("n_files")).otherwise(0))
+        .cast("bigint")
+        .alias("n_missing_here"),
     )
     return g.filter(F.col("n_missing") > 0)
 
