@@ -171,6 +171,12 @@ def key_size_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.key_size_conflicts(_t(spark, root).manifest_raw)
 
 
+def key_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """First and last commit referencing each content key, and whether it is still current."""
+    t = _t(spark, root)
+    return snapshot.key_lifetime(t.manifest_raw, t.commits)
+
+
 def cross_dataset_shared_keys(spark: SparkSession, root: str) -> DataFrame:
     """Content keys used by more than one dataset."""
     return snapshot.cross_dataset_shared_keys(_t(spark, root).manifest_raw)

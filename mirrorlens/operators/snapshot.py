@@ -327,6 +327,66 @@ def dataset_growth_timeline(raw: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_sequence(commits: DataFrame) -> DataFrame:
+    """``dataset_id, version_id, seq, n_commits``: each commit's 1-based
+    position in its dataset's history by (created, log_pos).
+
+    A window per dataset over the commits table only (one row per commit),
+    so later aggregations over manifest rows can order versions by an
+    integer and stay hash aggregations.
+    """
+    order = Window.partitionBy("dataset_id").orderBy("created", "log_pos", "committish")
+    c = distinct_commits(commits).select(
+        "dataset_id",
+        F.col("committish").alias("version_id"),
+        F.row_number().over(order).alias("seq"),
+        F.count(F.lit(1)).over(Window.partitionBy("dataset_id")).alias("n_commits"),
+    )
+    return c
+
+
+def key_lifetime(raw: DataFrame, commits: DataFrame) -> DataFrame:
+    """First and last commit whose snapshot references each content key.
+
+    ``dataset_id, key, first_version, last_version, n_versions,
+    in_current``: over every snapshot of every dataset, in commit order by
+    (created, log_pos).  Keys that left the current snapshot long ago (and
+    may still be held by remotes) have ``in_current`` false.  Files are
+    reduced to one row per (dataset, version, key) and then per (dataset,
+    key), both with map-side partial aggregation of integer positions, so a
+    key shared by very many files or versions is combined before any shuffle.
+    """
+    seq = commit_sequence(commits)
+    files = normalize_manifest(raw).filter(F.col("key").isNotNull()).select(
+        "dataset_id", "version_id", "key"
+    )
+    per_version = (
+        files.join(seq, ["dataset_id", "version_id"])
+        .groupBy("dataset_id", "key", "seq")
+        .agg(F.max("n_commits").alias("n_commits"))
+    )
+    per_key = per_version.groupBy("dataset_id", "key").agg(
+        F.min("seq").alias("lo"),
+        F.max("seq").alias("hi"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.max("n_commits").alias("n_commits"),
+    )
+    first = seq.select("dataset_id", F.col("seq").alias("lo"), F.col("version_id").alias("first_version"))
+    last = seq.select("dataset_id", F.col("seq").alias("hi"), F.col("version_id").alias("last_version"))
+    return (
+        per_key.join(first, ["dataset_id", "lo"])
+        .join(last, ["dataset_id", "hi"])
+        .select(
+            "dataset_id",
+            "key",
+            "first_version",
+            "last_version",
+            F.col("n_versions").cast("bigint").alias("n_versions"),
+            (F.col("hi") == F.col("n_commits")).alias("in_current"),
+        )
+    )
+
+
 def current_dataset_bytes(raw: DataFrame, commits: DataFrame) -> DataFrame:
     """``dataset_id, total_bytes`` of every dataset's current snapshot."""
     sums = current_files(raw, commits).groupBy("dataset_id").agg(
@@ -453,6 +513,27 @@ def annexed_size_report(raw: DataFrame, commits: DataFrame) -> DataFrame:
 # Test SQL (DuckDB dialect over the input tables) stating the same results
 # --------------------------------------------------------------------------
 
+KEY_LIFETIME_SQL = with_ctes(NORMALIZED) + """,
+c AS (
+  SELECT dataset_id, committish,
+    row_number() OVER (PARTITION BY dataset_id ORDER BY created, log_pos, committish) AS seq,
+    count(*) OVER (PARTITION BY dataset_id) AS n
+  FROM (SELECT DISTINCT dataset_id, committish, created, log_pos FROM commits)
+),
+k AS (
+  SELECT DISTINCT nm.dataset_id, nm.key, c.seq, c.n FROM nm
+  JOIN c ON nm.dataset_id = c.dataset_id AND nm.version_id = c.committish
+  WHERE nm.key IS NOT NULL
+),
+g AS (
+  SELECT dataset_id, key, min(seq) AS lo, max(seq) AS hi, count(*) AS nv, max(n) AS n
+  FROM k GROUP BY dataset_id, key
+)
+SELECT g.dataset_id, g.key, a.committish AS first_version, b.committish AS last_version,
+  g.nv AS n_versions, g.hi = g.n AS in_current
+FROM g JOIN c a ON a.dataset_id = g.dataset_id AND a.seq = g.lo
+JOIN c b ON b.dataset_id = g.dataset_id AND b.seq = g.hi"""
+
 NORMALIZE_MANIFEST_SQL = with_ctes(NORMALIZED) + "SELECT * FROM nm"
 
 SNAPSHOT_DELTA_SQL = with_ctes(NORMALIZED, BACKUP, RANGE_PAIRS, PAIR_KEY_COUNTS, PAIR_DELTAS) + """
