@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mirrorlens.functions.columns import utc_hour
 from mirrorlens.operators import logs, snapshot, urls
 from mirrorlens.plans import outputs, report, tables
 from mirrorlens.sources.schemas import LOG_LINES
@@ -141,3 +142,61 @@ def test_alert_stream_restart_resumes_without_repeats(spark, data_dir, tmp_path)
     batch = logs.backup_run_alerts(Tables(spark, root).log_lines).select("run", "n_lines", "text")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
     assert len(os.listdir(f"{work}/out")) >= 1
+
+
+def _run_stream(df, work):
+    incremental.start(df, f"{work}/checkpoint", f"{work}/out").awaitTermination()
+
+
+def test_hourly_error_stream_equals_batch_counts(spark, data_dir, tmp_path):
+    root = str(data_dir / "odd")
+    work = str(tmp_path / "hourly")
+    for _ in range(2):
+        src = incremental.file_stream(spark, root, LOG_LINES, "log_lines.parquet")
+        _run_stream(incremental.error_rate_hourly(src), work)
+    got = incremental.read_upserts(spark, f"{work}/out", ["hour"])
+    rows = logs.log_rows(Tables(spark, root).log_lines)
+    want = rows.groupBy(utc_hour("logged_at").alias("hour")).agg(
+        F.count_if(F.col("stream") == "err").alias("n_err"),
+        F.count_if(logs.is_noise()).alias("n_noise"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    assert sorted(tuple(r) for r in got.select("hour", "n_err", "n_noise", "n_lines").collect()) == sorted(
+        tuple(r) for r in want.collect()
+    )
+
+
+def test_latest_commit_stream_equals_batch(spark, data_dir, tmp_path):
+    from mirrorlens.operators import history
+    from mirrorlens.sources.schemas import COMMITS
+
+    root = str(data_dir / "odd")
+    work = str(tmp_path / "latest")
+    src = incremental.file_stream(spark, root, COMMITS, "commits.parquet")
+    _run_stream(incremental.latest_commit(src), work)
+    got = incremental.read_upserts(spark, f"{work}/out", ["dataset_id"])
+    e = history.commit_endpoints(Tables(spark, root).commits)
+    c = history.backup_commits(Tables(spark, root).commits)
+    last = c.groupBy("dataset_id").agg(
+        F.max_by("committish", F.struct("created", "log_pos")).alias("last_commit"),
+        F.countDistinct("committish").alias("n_commits"),
+    )
+    want = {tuple(r) for r in last.collect()}
+    assert {tuple(r) for r in got.select("dataset_id", "last_commit", "n_commits").collect()} == want
+    assert e.count() == len(want)
+
+
+def test_registry_change_stream_equals_batch_plan(spark, data_dir, tmp_path):
+    from mirrorlens.sources.schemas import WHEREIS
+
+    root = str(data_dir / "odd")
+    work = str(tmp_path / "registry")
+    for _ in range(2):  # a restart emits nothing twice
+        src = incremental.file_stream(spark, root, WHEREIS, "whereis.parquet")
+        incremental.start_registry_changes(src, f"{work}/checkpoint", f"{work}/out").awaitTermination()
+    got = spark.read.schema("dataset_id string, key string, old_url string, new_url string").parquet(
+        f"{work}/out"
+    )
+    want = urls.draft_url_migration_plan(Tables(spark, root).whereis)
+    assert got.count() == want.count()
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
