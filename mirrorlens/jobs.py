@@ -264,8 +264,8 @@ def render_report_markdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
-    """Each dataset's change report as one JSON (and YAML) document."""
-    return report.render_json(_report(spark, root))
+    """Each dataset's change report as one JSON and one YAML document; writes both per dataset."""
+    return outputs.run_report_export(_report(spark, root), scratch_path(spark, "report_export"))
 
 
 def upload_change_report(spark: SparkSession, root: str) -> DataFrame:

@@ -270,3 +270,28 @@ def run_specimen_tree(asset_md: DataFrame, out: str) -> DataFrame:
     specimens, errors = metadata.specimen_tree(asset_md)
     publish_table(errors, f"{out}/errors")
     return publish_and_read(specimens, f"{out}/specimens")
+
+
+# ------------------------------------------------------------------ reports
+
+
+def run_report_export(report_rows: DataFrame, out: str) -> DataFrame:
+    """Write each dataset's nested report as a JSON file and a YAML file.
+
+    The rendered documents are published as a table first (``documents``),
+    then written as text, one folder per format and dataset
+    (``files/publish_run=<run>/kind=<json|yaml>/dataset_id=<id>/``).  JSON
+    is a subset of YAML 1.2, so the YAML file holds the same document.
+    Returns ``dataset_id, json, yaml`` as written.
+    """
+    from mirrorlens.plans.report import render_json
+
+    docs = publish_and_read(render_json(report_rows), f"{out}/documents", ["dataset_id"])
+    files = docs.select(
+        "dataset_id", F.explode(F.array(
+            F.struct(F.lit("json").alias("kind"), F.col("json").alias("text")),
+            F.struct(F.lit("yaml").alias("kind"), F.col("yaml").alias("text")),
+        )).alias("f"),
+    ).select("dataset_id", "f.kind", "f.text")
+    publish_text(files, f"{out}/files", "text", ["kind", "dataset_id"])
+    return docs
