@@ -413,6 +413,12 @@ def unit_state_summary(spark: SparkSession, root: str) -> DataFrame:
     return units.unit_state_summary(t.units, t.manifest_raw, t.commits)
 
 
+def unit_backup_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Backed-up units per owner dataset still waiting to be attached, by state, with the oldest."""
+    t = _t(spark, root)
+    return units.unit_backup_backlog(t.units, t.manifest_raw, t.commits)
+
+
 def loose_unit_attach_plan(spark: SparkSession, root: str) -> DataFrame:
     """Save rows attaching each unit at its path; writes the plan."""
     return outputs.run_loose_unit_attach(_t(spark, root).units, scratch_path(spark, "loose_unit_attach_plan"))

@@ -88,6 +88,29 @@ def unit_state_summary(units: DataFrame, raw: DataFrame, commits: DataFrame) ->
     )
 
 
+# States of units that are backed up but not yet attached to their dataset.
+BACKLOG_STATES = ("partial_incomplete", "partial_unsaved", "attach")
+
+
+def unit_backup_backlog(units: DataFrame, raw: DataFrame, commits: DataFrame) -> DataFrame:
+    """Backed-up units of each owner dataset still waiting to be attached.
+
+    ``owner, n_backlog, n_incomplete, n_unsaved, n_ready, oldest_commit``:
+    units judged against their own owner whose state is incomplete,
+    unsaved or ready to attach, and the earliest last-commit time among
+    them (``commit_date`` text with its offset, as an instant).
+    """
+    t = triage_units(units, raw, commits, None).filter(F.col("state").isin(*BACKLOG_STATES))
+    when = F.try_to_timestamp(F.col("commit_date"), F.lit("yyyy-MM-dd HH:mm:ss xx"))
+    return t.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("n_backlog"),
+        F.count_if(F.col("state") == "partial_incomplete").alias("n_incomplete"),
+        F.count_if(F.col("state") == "partial_unsaved").alias("n_unsaved"),
+        F.count_if(F.col("state") == "attach").alias("n_ready"),
+        F.min(when).alias("oldest_commit"),
+    )
+
+
 def loose_unit_attach_plan(units: DataFrame) -> DataFrame:
     """The save row that attaches each unit at its path.
 
@@ -186,3 +209,13 @@ UNIT_STATE_SUMMARY_SQL = _triage_sql(None) + """
 SELECT owner, state, count(*) AS n_units,
   count(*) FILTER (WHERE state IN ('partial_unsaved', 'attach') AND gone) AS n_push
 FROM t GROUP BY ALL"""
+
+UNIT_BACKUP_BACKLOG_SQL = _triage_sql(None) + """
+SELECT t.owner, count(*) AS n_backlog,
+  count(*) FILTER (WHERE t.state = 'partial_incomplete') AS n_incomplete,
+  count(*) FILTER (WHERE t.state = 'partial_unsaved') AS n_unsaved,
+  count(*) FILTER (WHERE t.state = 'attach') AS n_ready,
+  min(try_strptime(u.commit_date, '%Y-%m-%d %H:%M:%S %z')) AS oldest_commit
+FROM t JOIN units u ON u.unit_id = t.unit_id
+WHERE t.state IN ('partial_incomplete', 'partial_unsaved', 'attach')
+GROUP BY t.owner"""
