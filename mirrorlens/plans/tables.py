@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import normalize_manifest
+from mirrorlens.session import checkpoint_root
 
 
 # Partition column naming the run that wrote a version of a published table.
@@ -62,7 +63,8 @@ def new_run_id() -> str:
 
 
 CURRENT_DATA = (
-    "dataset_id string, path string, key string, size bigint, version_id string, run string"
+    "dataset_id string, path string, key string, size bigint, version_id string, seq bigint, "
+    "action string, run string"
 )
 INGESTED_DATA = (
     "dataset_id string, version_id string, path string, size bigint, key string, "
@@ -182,78 +184,145 @@ def publish_text(
 # --------------------------------------------------------------------------
 
 CURRENT_COLUMNS = ("dataset_id", "path", "key", "size", "version_id")
+MERGE_LOG = (
+    "dataset_id string, version_id string, run string, seq bigint, base boolean, "
+    "merged_at timestamp, n_insert bigint, n_update bigint, n_delete bigint"
+)
 
 
 def _merge_log(spark: SparkSession, table: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{table}/_merged")
+    return read_if_exists(spark, f"{table}/_merged", MERGE_LOG)
+
+
+def _live_rows(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Change rows that readers consider: those of logged runs from each
+    dataset's newest base on (older runs are superseded by that base)."""
+    data = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data")
+    base = log.filter("base").groupBy("dataset_id").agg(F.max("seq").alias("base_seq"))
+    runs = log.join(base, "dataset_id").filter(F.col("seq") >= F.col("base_seq")).select(
+        "dataset_id", "run"
+    )
+    return data.join(runs, ["dataset_id", "run"], "left_semi")
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the current-files table: each dataset's newest logged run."""
+    """Rows of the current-files table.
+
+    Each merge run writes only the paths it changed (``action`` insert,
+    update or delete) and a full snapshot now and then (a base, whose
+    unchanged paths have a null action).  The current row of
+    a path is its row with the greatest merge sequence since the dataset's
+    newest base; the greatest sequence per path is found with an integer
+    hash aggregation and joined back, then deletions are dropped.
+    """
     log = _merge_log(spark, table)
     if log is None:
         return spark.createDataFrame(
             [], "dataset_id string, path string, key string, size bigint, version_id string"
         )
-    newest = log.groupBy("dataset_id").agg(F.max_by("run", "merged_at").alias("run"))
-    data = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data")
-    return data.join(newest, ["dataset_id", "run"], "left_semi").select(*CURRENT_COLUMNS)
+    rows = _live_rows(spark, table, log)
+    newest = rows.groupBy("dataset_id", "path").agg(F.max("seq").alias("seq"))
+    return (
+        rows.join(newest, ["dataset_id", "path", "seq"], "left_semi")
+        .filter(F.coalesce(F.col("action"), F.lit("keep")) != "delete")
+        .select(*CURRENT_COLUMNS)
+    )
 
 
 def merge_current_snapshot(
-    spark: SparkSession, raw: DataFrame, commits: DataFrame, table: str
+    spark: SparkSession,
+    raw: DataFrame,
+    commits: DataFrame,
+    table: str,
+    runs_per_base: int = 24,
 ) -> DataFrame:
     """Bring the current-files table up to each dataset's newest commit.
 
-    Datasets whose newest commit differs from the last merged one get their
-    new snapshot written under a fresh run; the merge actions (insert,
-    update, delete by (dataset_id, path)) are counted against the previous
-    state and logged with the run.  Returns the log rows of this run.
+    For datasets whose newest commit differs from the last merged one, the
+    new snapshot is compared with the table by (dataset_id, path): inserted
+    and updated paths are written as rows, vanished paths as deletion
+    markers, under a fresh run; unchanged paths are not written.  A
+    dataset's first merge, and every ``runs_per_base``-th after its last
+    base, writes the whole snapshot instead (a base), which bounds how many
+    runs a reader combines.  Data is written first, then one log row per
+    merged dataset with its sequence number and insert/update/delete
+    counts; a stop in between leaves an unlogged run that readers ignore
+    and the next merge redoes.  Returns the log rows of this run.
     """
+    checkpoint_root(spark)
     run = new_run_id()
     log = _merge_log(spark, table)
     head = latest_commits(commits).select("dataset_id", "version_id")
     if log is not None:
-        merged = log.groupBy("dataset_id").agg(
-            F.max_by("version_id", "merged_at").alias("merged_version")
+        last = log.groupBy("dataset_id").agg(
+            F.max_by("version_id", "seq").alias("merged_version"),
+            F.max("seq").alias("last_seq"),
+            F.max(F.when(F.col("base"), F.col("seq"))).alias("last_base"),
         )
-        todo = head.join(merged, "dataset_id", "left").filter(
+        todo = head.join(last, "dataset_id", "left").filter(
             F.col("merged_version").isNull() | (F.col("merged_version") != F.col("version_id"))
-        ).select("dataset_id", "version_id")
+        )
     else:
-        todo = head
-    new = normalize_manifest(raw, todo).select(*CURRENT_COLUMNS)
-    new = new.withColumn("run", F.lit(run))
-    new.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
+        todo = head.select(
+            "dataset_id", "version_id",
+            F.lit(None).cast("string").alias("merged_version"),
+            F.lit(None).cast("bigint").alias("last_seq"),
+            F.lit(None).cast("bigint").alias("last_base"),
+        )
+    seq = F.coalesce(F.col("last_seq"), F.lit(0)) + 1
+    plan = todo.select(
+        "dataset_id",
+        "version_id",
+        seq.alias("seq"),
+        (F.col("last_base").isNull() | (seq - F.col("last_base") >= runs_per_base)).alias("base"),
+    )
+    plan = plan.checkpoint(eager=True)
 
-    written = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data").filter(
-        F.col("run") == run
+    new = normalize_manifest(raw, plan.select("dataset_id", "version_id")).select(
+        "dataset_id", "path", F.struct("key", "size").alias("n")
     )
-    old = read_current_table(spark, table).join(todo.select("dataset_id"), "dataset_id", "left_semi")
-    a = old.select("dataset_id", "path", F.struct("key", "size").alias("o"))
-    b = written.select("dataset_id", "path", F.struct("key", "size").alias("n"))
-    diff = a.join(b, ["dataset_id", "path"], "full_outer")
+    old = read_current_table(spark, table).join(plan.select("dataset_id"), "dataset_id", "left_semi")
+    diff = old.select("dataset_id", "path", F.struct("key", "size").alias("o")).join(
+        new, ["dataset_id", "path"], "full_outer"
+    ).join(plan, "dataset_id")
     action = (
         F.when(F.col("o").isNull(), F.lit("insert"))
         .when(F.col("n").isNull(), F.lit("delete"))
         .when(~F.col("o").eqNullSafe(F.col("n")), F.lit("update"))
     )
-    counts = diff.groupBy("dataset_id").agg(
-        F.count_if(action == "insert").alias("n_insert"),
-        F.count_if(action == "update").alias("n_update"),
-        F.count_if(action == "delete").alias("n_delete"),
+    diff = diff.withColumn("action", action)
+    keep = F.col("action").isNotNull() | (F.col("base") & F.col("n").isNotNull())
+    rows = diff.filter(keep).select(
+        "dataset_id",
+        "path",
+        F.col("n.key").alias("key"),
+        F.col("n.size").alias("size"),
+        "version_id",
+        "seq",
+        "action",
+        F.lit(run).alias("run"),
+    )
+    rows.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
+
+    written = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data").filter(F.col("run") == run)
+    counts = written.groupBy("dataset_id").agg(
+        F.count_if(F.col("action") == "insert").alias("n_insert"),
+        F.count_if(F.col("action") == "update").alias("n_update"),
+        F.count_if(F.col("action") == "delete").alias("n_delete"),
     )
-    entries = todo.join(counts, "dataset_id", "left").select(
+    entries = plan.join(counts, "dataset_id", "left").select(
         "dataset_id",
         "version_id",
         F.lit(run).alias("run"),
+        F.col("seq").cast("bigint").alias("seq"),
+        "base",
         F.current_timestamp().alias("merged_at"),
-        F.coalesce("n_insert", F.lit(0)).alias("n_insert"),
-        F.coalesce("n_update", F.lit(0)).alias("n_update"),
-        F.coalesce("n_delete", F.lit(0)).alias("n_delete"),
+        F.coalesce("n_insert", F.lit(0)).cast("bigint").alias("n_insert"),
+        F.coalesce("n_update", F.lit(0)).cast("bigint").alias("n_update"),
+        F.coalesce("n_delete", F.lit(0)).cast("bigint").alias("n_delete"),
     )
     entries.write.mode("append").parquet(f"{table}/_merged")
-    return spark.read.parquet(f"{table}/_merged").filter(F.col("run") == run)
+    return _merge_log(spark, table).filter(F.col("run") == run)
 
 
 # --------------------------------------------------------------------------

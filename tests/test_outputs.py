@@ -200,3 +200,47 @@ def test_registry_change_stream_equals_batch_plan(spark, data_dir, tmp_path):
     want = urls.draft_url_migration_plan(Tables(spark, root).whereis)
     assert got.count() == want.count()
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_current_merge_writes_only_changed_paths(spark, tmp_path):
+    from tests.fixtures import commits as commit_rows
+    from tests.fixtures import manifest as manifest_rows
+
+    table = str(tmp_path / "current")
+    log_rows = [
+        ("d", "c1", "2024-01-01", 2, "[snapbackup]"),
+        ("d", "c2", "2024-01-02", 1, "[snapbackup]"),
+        ("d", "c3", "2024-01-03", 0, "[snapbackup]"),
+    ]
+    raw = manifest_rows(
+        spark,
+        [("d", "c1", "a", "file", "SHA256E", "K1", 1), ("d", "c1", "b", "file", "SHA256E", "K2", 2),
+         ("d", "c1", "c", "file", "SHA256E", "K3", 3),
+         ("d", "c2", "a", "file", "SHA256E", "K1", 1), ("d", "c2", "b", "file", "SHA256E", "K9", 9),
+         ("d", "c2", "e", "file", "SHA256E", "K5", 5),
+         ("d", "c3", "a", "file", "SHA256E", "K1", 1)],
+    )
+
+    def merge(upto):
+        c = commit_rows(spark, log_rows[:upto])
+        entry = tables.merge_current_snapshot(spark, raw, c, table, runs_per_base=2).collect()
+        current = {(r["path"], r["key"]) for r in tables.read_current_table(spark, table).collect()}
+        return entry, current
+
+    (e1,), cur = merge(1)
+    assert (e1["seq"], e1["base"], e1["n_insert"]) == (1, True, 3)
+    assert cur == {("a", "K1"), ("b", "K2"), ("c", "K3")}
+
+    (e2,), cur = merge(2)
+    assert (e2["seq"], e2["base"]) == (2, False)
+    assert (e2["n_insert"], e2["n_update"], e2["n_delete"]) == (1, 1, 1)
+    assert cur == {("a", "K1"), ("b", "K9"), ("e", "K5")}
+    written = spark.read.parquet(f"{table}/data").filter(F.col("run") == e2["run"])
+    assert sorted(r["path"] for r in written.collect()) == ["b", "c", "e"]  # 'a' is unchanged
+
+    (e3,), cur = merge(3)
+    assert (e3["seq"], e3["base"]) == (3, True)  # every second run after a base is a base
+    assert (e3["n_insert"], e3["n_update"], e3["n_delete"]) == (0, 0, 2)
+    assert cur == {("a", "K1")}
+
+    assert merge(3)[0] == []  # nothing newer: no run
