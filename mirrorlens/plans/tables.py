@@ -136,11 +136,6 @@ def publish_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_published(df.sparkSession, path, df.schema, partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Publish a new version of a table (see :func:`publish_table`)."""
-    return publish_table(df, path, partition_by)
-
-
 def append_new_rows(
     spark: SparkSession,
     df: DataFrame,
