@@ -2,16 +2,23 @@
 
 These run where an exact answer would need a large shuffle of distinct values:
 HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles (both
-merge partial sketches map-side), and a hash-based key sample that selects the
-same keys in every table without exchanging them.
+merge partial sketches map-side), and a hash-based key sample, weighted by
+the size written into each annex key, that selects the same keys in every
+table without exchanging them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlens.functions.columns import IGNORED_TOP_LEVEL, extension_of, is_annexed, top_component
+from mirrorlens.functions.columns import (
+    IGNORED_TOP_LEVEL,
+    col,
+    extension_of,
+    is_annexed,
+    top_component,
+)
 from mirrorlens.operators.snapshot import current_files, normalize_manifest
 
 # Resolution of the hash sample: keys whose hash bucket is below f * this.
@@ -71,35 +78,63 @@ def approx_top_extensions(raw: DataFrame, n: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("n_rows_approx"), F.asc("ext")).limit(n)
 
 
-def key_sample(dataset_id: str = "dataset_id", key: str = "key", fraction: float = 0.01):
-    """Predicate selecting a uniform ``fraction`` of (dataset_id, key) pairs.
+def _key_uniform() -> Column:
+    """A uniform number in [0, 1) fixed by the (dataset_id, key) pair."""
+    bucket = F.pmod(F.xxhash64(F.col("dataset_id"), F.col("key")), F.lit(SAMPLE_BUCKETS))
+    return bucket.cast("double") / float(SAMPLE_BUCKETS)
+
+
+def key_declared_size(key: str | Column = "key") -> Column:
+    """Content size written into an annex key (``...-s<bytes>--...``), or null."""
+    digits = F.nullif(F.regexp_extract(col(key), r"-s([0-9]+)--", 1), F.lit(""))
+    return digits.cast("double")
 
-    A hash of the pair decides membership, so every table keeps exactly the
-    same keys and no exchange of the key set is needed.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(dataset_id), F.col(key)), F.lit(SAMPLE_BUCKETS))
-    return bucket < F.lit(int(fraction * SAMPLE_BUCKETS))
+
+def inclusion_probability(fraction: float, tau: float | None) -> Column:
+    """Probability of sampling a key: at least ``fraction``, growing with the
+    size declared in the key (``size / tau``) up to 1, so every key of
+    ``tau`` bytes or more is always included."""
+    base = F.lit(float(min(1.0, fraction)))
+    if not tau:
+        return base
+    by_size = F.least(F.lit(1.0), F.coalesce(key_declared_size("key"), F.lit(0.0)) / F.lit(tau))
+    return F.greatest(base, by_size)
 
 
 def approx_archive_bytes_by_remote(
     whereis: DataFrame, raw: DataFrame, fraction: float = 0.01
 ) -> DataFrame:
-    """Bytes per remote estimated from a uniform sample of registry keys."""
-    sampled = key_sample(fraction=fraction)
-    held = (
-        whereis.filter(sampled)
-        .select("dataset_id", "key", "remote_name")
-        .distinct()
-    )
+    """Bytes per remote estimated from a size-aware sample of registry keys.
+
+    Key sizes span bytes to tens of gigabytes, so a uniform sample of keys
+    mostly misses the few keys that hold most bytes.  Each (dataset_id, key)
+    is therefore kept when a hash of the pair falls below its inclusion
+    probability: at least ``fraction``, and ``size / tau`` for large keys,
+    where the size is the one written into the annex key and ``tau`` is the
+    mean annexed row size divided by ``fraction`` (keys of ``tau`` bytes or
+    more are always kept).  The probability depends on the key alone, so the
+    registry and the manifest are filtered independently, before any
+    shuffle, and keep the same keys.  Each kept key counts its manifest size
+    divided by its probability (an unbiased estimate); ``fraction = 1``
+    gives the exact sum.
+    """
+    annexed = raw.filter(is_annexed("backend") & F.col("key").isNotNull())
+    total, rows = annexed.agg(
+        F.sum("bytesize").cast("double"), F.count("bytesize")
+    ).first()
+    tau = (total / rows) / fraction if rows and total else None
+    p = inclusion_probability(fraction, tau)
+    kept = _key_uniform() < p
+    held = whereis.filter(kept).select("dataset_id", "key", "remote_name").distinct()
     sizes = (
-        raw.filter(is_annexed("backend") & F.col("key").isNotNull() & sampled)
+        annexed.filter(kept)
         .groupBy("dataset_id", "key")
         .agg(F.max("bytesize").alias("size"))
     )
     return (
         held.join(sizes, ["dataset_id", "key"], "left")
         .groupBy("remote_name")
-        .agg((F.sum(F.coalesce("size", F.lit(0))) / F.lit(fraction)).alias("est_bytes"))
+        .agg(F.sum(F.coalesce(F.col("size") / p, F.lit(0.0))).alias("est_bytes"))
     )
 
 

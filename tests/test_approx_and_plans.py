@@ -94,3 +94,26 @@ def test_library_never_collects_to_the_driver():
         if pattern.search(line)
     ]
     assert hits == []
+
+
+def test_remote_bytes_estimate_within_ten_percent_for_large_remotes(spark, data_dir):
+    t = Tables(spark, str(data_dir / "sf0.1"))
+    keys = {
+        r[0]: r[1]
+        for r in t.whereis.select("dataset_id", "key", "remote_name").distinct()
+        .groupBy("remote_name").count().collect()
+    }
+    est = {r[0]: r[1] for r in approx.approx_archive_bytes_by_remote(t.whereis, t.manifest_raw).collect()}
+    exact = {r[0]: r[1] for r in approx.exact_archive_bytes_by_remote(t.whereis, t.manifest_raw).collect()}
+    large = [r for r, n in keys.items() if n > 10_000]
+    assert large
+    for r in large:
+        assert abs(est[r] - exact[r]) <= 0.10 * exact[r], (r, est[r], exact[r])
+
+
+def test_key_size_is_read_from_the_key(spark):
+    df = spark.createDataFrame(
+        [("SHA256E-s20228--80.nwb",), ("MD5-s0--ab",), ("plainhash",), (None,)], "key string"
+    )
+    got = [r[0] for r in df.select(approx.key_declared_size("key")).collect()]
+    assert got == [20228.0, 0.0, None, None]
