@@ -105,12 +105,14 @@ def test_yaml_metadata_files_become_typed_rows(spark, tmp_path):
         "assetsSummary:\n  species:\n  - name: Mus musculus\n  approach: null\n"
         "about:\n- schemaKey: Anatomy\n  name: cortex\n",
     )
-    _write(root / "000010" / "dataset.yaml", "identifier: '000010'\n")
+    _write(root / "000010" / "dataset.yaml", "identifier: '000010'\nnumberOfSubjects: '7' # quoted\n")
     rows = {r["dataset_id"]: r for r in text.read_metadata_documents(spark, str(root), version_id="HEAD").collect()}
     a = rows["000009"]
     assert a["identifier"] == "ARC:000009" and a["version_id"] == "HEAD"
+    assert a["number_of_subjects"] == "03"  # kept as written, not the number 3
     assert [s["name"] for s in a["assets_summary"]["species"]] == ["Mus musculus"]
     assert a["assets_summary"]["approach"] is None
     assert [(x["schema_key"], x["name"]) for x in a["about"]] == [("Anatomy", "cortex")]
     b = rows["000010"]
     assert b["identifier"] == "000010" and b["assets_summary"] is None and b["about"] is None
+    assert b["number_of_subjects"] == "7"
