@@ -27,6 +27,7 @@ from mirrorlens.plans.tables import (
     read_if_exists,
     read_published,
 )
+from mirrorlens.session import checkpoint_root
 from mirrorlens.sources.schemas import ANNEX_METADATA
 
 
@@ -259,15 +260,26 @@ def run_asset_timestamp_repair(asset_md: DataFrame, commits: DataFrame, out: str
 
 def run_metadata_summary(dataset_md: DataFrame, asset_md: DataFrame, out: str) -> DataFrame:
     """Write the facet summary and the versions rejected for a biosample
-    without a sample type."""
-    summary, errors = metadata.metadata_summary(dataset_md, asset_md)
-    publish_table(errors, f"{out}/invalid_versions")
-    return publish_and_read(summary, f"{out}/summary", ["dataset_id"])
+    without a sample type.
+
+    Both come from one table written once (``rows``, with an ``invalid``
+    flag), so the biosample walk runs once.
+    """
+    rows = publish_and_read(metadata.summary_rows(dataset_md, asset_md), f"{out}/rows", ["dataset_id"])
+    summary, invalid = metadata.split_summary(rows)
+    publish_table(invalid, f"{out}/invalid_versions")
+    return summary
 
 
 def run_specimen_tree(asset_md: DataFrame, out: str) -> DataFrame:
-    """Write the specimens and the biosamples lacking a sample type."""
-    specimens, errors = metadata.specimen_tree(asset_md)
+    """Write the specimens and the biosamples lacking a sample type.
+
+    The walked biosamples are checkpointed to the shared checkpoint folder
+    first, so both tables aggregate the same walk without repeating it.
+    """
+    checkpoint_root(asset_md.sparkSession)
+    levels = metadata.walked_biosamples(asset_md).checkpoint(eager=True)
+    specimens, errors = metadata.specimen_sets(levels)
     publish_table(errors, f"{out}/errors")
     return publish_and_read(specimens, f"{out}/specimens")
 
