@@ -405,6 +405,7 @@ def largest_datasets_topk(raw: DataFrame, commits: DataFrame, k: int = 20) -> Da
         .orderBy(F.desc("total_bytes"), F.asc("dataset_id"))
         .limit(k)
     )
+    # The rank window sees only the k rows left by the limit.
     w = Window.orderBy(F.desc("total_bytes"), F.asc("dataset_id"))
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "dataset_id", "total_bytes"
@@ -425,6 +426,7 @@ def largest_files_topk(raw: DataFrame, commits: DataFrame, k: int = 100) -> Data
         .orderBy(*order)
         .limit(k)
     )
+    # The rank window sees only the k rows left by the limit.
     w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "dataset_id", "path", "size"
