@@ -67,6 +67,7 @@ def test_registry_dump_rows_per_key_remote_and_url(spark, tmp_path):
             {"uuid": "u-here", "description": "here", "urls": []}]},
         {"key": "K2", "file": "b.nwb", "whereis": []},
     ]
+    # the last line is cut off on purpose (made up for the test)
     _write(tmp_path / "dumps" / "000004.jsonl", "\n".join(json.dumps(x) for x in lines) + "\n{broken\n")
     rows = text.read_registry_dump(spark, str(tmp_path / "dumps")).collect()
     assert sorted(tuple(r) for r in rows) == [
