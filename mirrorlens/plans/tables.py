@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -136,6 +136,27 @@ def publish_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_published(df.sparkSession, path, df.schema, partition_by)
 
 
+def partition_filter(df: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter selecting the partitions that the rows of ``df`` fall in.
+
+    The distinct partition values of one batch are few (the days a log dump
+    spans, the datasets of one run), so they come back as one small array
+    and become a literal filter that Spark applies to the folder listing
+    before any file is read.
+    """
+    parts = list(partition_by)
+    values = df.agg(F.collect_set(F.struct(*parts)).alias("v")).first()["v"] or []
+    if len(parts) == 1:
+        return F.col(parts[0]).isin([v[0] for v in values])
+    cond = F.lit(False)
+    for v in values:
+        match = F.lit(True)
+        for name, value in zip(parts, v):
+            match = match & (F.col(name) == F.lit(value))
+        cond = cond | match
+    return cond
+
+
 def append_new_rows(
     spark: SparkSession,
     df: DataFrame,
@@ -146,12 +167,19 @@ def append_new_rows(
     """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
 
     Idempotent: a rerun after a stop adds nothing twice, and existing rows are
-    never rewritten.
+    never rewritten.  Copies of a row share their partition values, so only
+    the existing partitions that the new rows fall in are read and compared
+    (:func:`partition_filter`); an append costs what its batch touches, not
+    the whole table.
     """
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, df.schema)
     new = df.dropDuplicates(list(keys))
     if existing is not None:
-        new = new.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+        cols = list(dict.fromkeys([*partition_by, *keys]))
+        old = existing.select(*cols)
+        if partition_by:
+            old = old.filter(partition_filter(new, partition_by))
+        new = new.join(old.distinct(), cols, "left_anti")
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)

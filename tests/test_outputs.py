@@ -244,3 +244,23 @@ def test_current_merge_writes_only_changed_paths(spark, tmp_path):
     assert cur == {("a", "K1")}
 
     assert merge(3)[0] == []  # nothing newer: no run
+
+
+def test_log_append_adds_each_row_once_and_reads_only_touched_days(spark, small, out):
+    from mirrorlens.sources import ingest
+
+    t = small
+    ingest.append_backup_log(spark, t.log_lines, out)
+    n = ingest.read_backup_log(spark, out).count()
+    ingest.append_backup_log(spark, t.log_lines, out)  # the same dump again adds nothing
+    assert ingest.read_backup_log(spark, out).count() == n
+    assert n == logs.log_rows(t.log_lines).count()
+    rows = logs.log_rows(t.log_lines)
+    one_day = rows.select("day").first()["day"]
+    batch = rows.filter(F.col("day") == one_day)
+    existing = spark.read.schema(rows.schema).parquet(out)
+    scan = existing.filter(tables.partition_filter(batch, ["day"]))
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    pruning = leaf.metadata().get("PartitionFilters").get()
+    assert "day" in pruning and str(one_day) in pruning  # the day is chosen before reading
+    assert scan.select("day").distinct().count() == 1
