@@ -217,10 +217,15 @@ def _merge_log(spark: SparkSession, table: str) -> DataFrame | None:
     return read_if_exists(spark, f"{table}/_merged", MERGE_LOG)
 
 
-def _live_rows(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+def _live_rows(
+    spark: SparkSession, table: str, log: DataFrame, only: Column | None = None
+) -> DataFrame:
     """Change rows that readers consider: those of logged runs from each
     dataset's newest base on (older runs are superseded by that base)."""
     data = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data")
+    if only is not None:
+        data = data.filter(only)
+        log = log.filter(only)
     base = log.filter("base").groupBy("dataset_id").agg(F.max("seq").alias("base_seq"))
     runs = log.join(base, "dataset_id").filter(F.col("seq") >= F.col("base_seq")).select(
         "dataset_id", "run"
@@ -228,7 +233,9 @@ def _live_rows(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
     return data.join(runs, ["dataset_id", "run"], "left_semi")
 
 
-def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+def read_current_table(
+    spark: SparkSession, table: str, datasets: DataFrame | None = None
+) -> DataFrame:
     """Rows of the current-files table.
 
     Each merge run writes only the paths it changed (``action`` insert,
@@ -236,14 +243,17 @@ def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     unchanged paths have a null action).  The current row of
     a path is its row with the greatest merge sequence since the dataset's
     newest base; the greatest sequence per path is found with an integer
-    hash aggregation and joined back, then deletions are dropped.
+    hash aggregation and joined back, then deletions are dropped.  With
+    ``datasets`` (a small frame of ``dataset_id``) only their partitions are
+    read.
     """
     log = _merge_log(spark, table)
     if log is None:
         return spark.createDataFrame(
             [], "dataset_id string, path string, key string, size bigint, version_id string"
         )
-    rows = _live_rows(spark, table, log)
+    only = partition_filter(datasets, ["dataset_id"]) if datasets is not None else None
+    rows = _live_rows(spark, table, log, only)
     newest = rows.groupBy("dataset_id", "path").agg(F.max("seq").alias("seq"))
     return (
         rows.join(newest, ["dataset_id", "path", "seq"], "left_semi")
@@ -304,7 +314,7 @@ def merge_current_snapshot(
     new = normalize_manifest(raw, plan.select("dataset_id", "version_id")).select(
         "dataset_id", "path", F.struct("key", "size").alias("n")
     )
-    old = read_current_table(spark, table).join(plan.select("dataset_id"), "dataset_id", "left_semi")
+    old = read_current_table(spark, table, plan.select("dataset_id"))
     diff = old.select("dataset_id", "path", F.struct("key", "size").alias("o")).join(
         new, ["dataset_id", "path"], "full_outer"
     ).join(plan, "dataset_id")
