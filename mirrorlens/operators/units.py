@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorlens.functions.joins import broadcast_if_small
 from mirrorlens.functions.sql import CURRENT, with_ctes
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import restrict_versions
@@ -17,14 +18,16 @@ def path_prefixes(raw: DataFrame) -> DataFrame:
 
     ``a/b/c`` yields ``a``, ``a/b`` and ``a/b/c``: a unit path "exists" when
     it equals a manifest path or is a directory above one, which becomes an
-    equi-join on this column instead of a prefix (theta) join.
+    equi-join on this column instead of a prefix (theta) join.  Rows are not
+    de-duplicated here; callers match them against the few paths they look
+    for first.
     """
     parts = F.split(F.col("path"), "/")
     prefixes = F.transform(
         F.sequence(F.lit(1), F.size(parts)),
         lambda i: F.array_join(F.slice(parts, 1, i), "/"),
     )
-    return raw.select("dataset_id", F.explode(prefixes).alias("prefix")).distinct()
+    return raw.select("dataset_id", F.explode(prefixes).alias("prefix"))
 
 
 def triage_units(
@@ -44,10 +47,16 @@ def triage_units(
     cur = latest_commits(commits)
     if target is not None:
         cur = cur.filter(F.col("dataset_id") == target)
+    # Prefixes of current files are matched against the unit paths (a
+    # size-checked broadcast) before de-duplicating, so only matching
+    # prefixes are shuffled, not every directory of the archive.
+    wanted = broadcast_if_small(u.select("target", "path").distinct())
     present = (
         path_prefixes(restrict_versions(raw, cur))
         .withColumnRenamed("dataset_id", "target")
         .withColumnRenamed("prefix", "path")
+        .join(wanted, ["target", "path"], "left_semi")
+        .distinct()
         .withColumn("present", F.lit(True))
     )
     j = u.join(present, ["target", "path"], "left")

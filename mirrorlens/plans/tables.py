@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mirrorlens.functions.joins import broadcast_if_small
 from mirrorlens.operators.history import latest_commits
 from mirrorlens.operators.snapshot import normalize_manifest
 from mirrorlens.session import checkpoint_root
@@ -118,10 +119,13 @@ def read_published(
     if log is None or data is None:
         return empty
     if not partition_by:
+        # A global aggregate: exactly one row.
         newest = log.agg(F.max_by(VERSION_COLUMN, "committed_at").alias(VERSION_COLUMN))
         return data.join(F.broadcast(newest), VERSION_COLUMN, "left_semi").select(*cols)
     parts = list(partition_by)
-    written = data.select(*parts, VERSION_COLUMN).distinct().join(F.broadcast(log), VERSION_COLUMN)
+    written = data.select(*parts, VERSION_COLUMN).distinct().join(
+        broadcast_if_small(log), VERSION_COLUMN
+    )
     newest = written.groupBy(*parts).agg(
         F.max_by(VERSION_COLUMN, "committed_at").alias(VERSION_COLUMN)
     )

@@ -117,3 +117,15 @@ def test_key_size_is_read_from_the_key(spark):
     )
     got = [r[0] for r in df.select(approx.key_declared_size("key")).collect()]
     assert got == [20228.0, 0.0, None, None]
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from mirrorlens.functions.joins import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+    a = spark.range(1000).join(broadcast_if_small(small, max_rows=50), "id")
+    b = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
+    assert "broadcast" in a._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" not in b._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert a.count() == 10 and b.count() == 100
