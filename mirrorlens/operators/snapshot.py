@@ -488,9 +488,18 @@ def cross_dataset_shared_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def annexed_size_report(raw: DataFrame, commits: DataFrame) -> DataFrame:
-    """Annexed bytes of each current snapshot plus a grand total row."""
+def annexed_size_report(
+    raw: DataFrame, commits: DataFrame, distinct_keys: bool = False
+) -> DataFrame:
+    """Annexed bytes of each current snapshot plus a grand total row.
+
+    By default every annexed path counts; with ``distinct_keys`` a content
+    key used by several paths of a snapshot counts once (its largest size),
+    which is the storage the snapshot actually needs.
+    """
     cur = current_raw_paths(raw, commits).filter(is_annexed("backend"))
+    if distinct_keys:
+        cur = cur.groupBy("dataset_id", "key").agg(F.max("bytesize").alias("bytesize"))
     sums = cur.groupBy("dataset_id").agg(
         F.sum(F.coalesce("bytesize", F.lit(0))).alias("bytes")
     )

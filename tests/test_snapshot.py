@@ -141,3 +141,15 @@ def test_annexed_size_report_has_grand_total(spark):
     assert rows["b"][1:3] == (10241, "11K")
     total = [r for r in rows.values() if r[-1]]
     assert len(total) == 1 and total[0][1:3] == (11266, "12K")
+
+
+def test_size_report_can_count_shared_keys_once(spark):
+    c = commits(spark, [("a", "ca", "2024-01-01", 0, "x")])
+    raw = manifest(
+        spark,
+        [("a", "ca", "f", "file", "SHA256E", "K", 1000), ("a", "ca", "g", "file", "SHA256E", "K", 1000),
+         ("a", "ca", "h", "file", "SHA256E", "L", 24)],
+    )
+    per_path = {r[0]: r[1] for r in snapshot.annexed_size_report(raw, c).collect()}
+    per_key = {r[0]: r[1] for r in snapshot.annexed_size_report(raw, c, distinct_keys=True).collect()}
+    assert per_path["a"] == 2024 and per_key["a"] == 1024 and per_key["TOTAL"] == 1024
