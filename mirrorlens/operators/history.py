@@ -7,6 +7,8 @@ heavy manifest work elsewhere never shuffles by dataset alone.
 
 from __future__ import annotations
 
+import re
+
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +26,32 @@ from mirrorlens.functions.columns import (
 COMMIT_INFO = ("committish", "short_id", "created", "tz_offset")
 
 
+# A trailing UTC offset or Z on a time given as text.
+_HAS_OFFSET = re.compile(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+
+
+def time_bound(value: datetime | str, zone: str = "UTC") -> Column:
+    """An instant from a window bound.
+
+    Text is read in any layout Spark's timestamp cast accepts (a date alone
+    means its midnight, a space or ``T`` before the time, optional seconds
+    and fraction).  Text with an offset or ``Z`` is that instant; text
+    without one, and a naive ``datetime``, is the wall time in ``zone``.
+    """
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            return F.lit(value)
+        value = value.isoformat(sep=" ")
+    text = value.strip()
+    if _HAS_OFFSET.search(text):
+        return F.lit(text).cast("timestamp")
+    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), zone)
+
+
 def _ts(value: datetime | str | None) -> Column | None:
     if value is None:
         return None
-    return F.lit(value).cast("timestamp")
+    return time_bound(value)
 
 
 def in_window(

@@ -114,3 +114,19 @@ def test_report_window_widens_to_latest_version(spark):
     t = tags(spark, [("d1", "0.9", "c1", "2023-12-30")])
     w = history.report_window(commits(spark, LOG), t).first()
     assert (w["start_ts"], w["end_ts"]) == (naive("2023-12-30"), naive("2024-01-03"))
+
+
+@pytest.mark.parametrize(
+    "text,zone,want",
+    [
+        ("2024-03-01", "UTC", "2024-03-01 00:00"),
+        ("2024-03-01 10:30", "UTC", "2024-03-01 10:30"),
+        ("2024-03-01T10:30:15", "UTC", "2024-03-01 10:30:15"),
+        ("2024-03-01 10:30", "America/New_York", "2024-03-01 15:30"),
+        ("2024-03-01T10:30:00+05:00", "America/New_York", "2024-03-01 05:30"),
+        ("2024-03-01T10:30:00Z", "Asia/Tokyo", "2024-03-01 10:30"),
+    ],
+)
+def test_time_bound_layouts_and_zones(spark, text, zone, want):
+    got = spark.range(1).select(history.time_bound(text, zone).alias("t")).first()["t"]
+    assert got == naive(want)

@@ -264,3 +264,21 @@ def test_log_append_adds_each_row_once_and_reads_only_touched_days(spark, small,
     pruning = leaf.metadata().get("PartitionFilters").get()
     assert "day" in pruning and str(one_day) in pruning  # the day is chosen before reading
     assert scan.select("day").distinct().count() == 1
+
+
+def test_report_window_bounds_follow_the_given_window(spark, small):
+    t = small
+    rep = report.change_report(
+        t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md, "2020-01-01", "2030-01-01"
+    ).collect()
+    full = report.change_report(t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md).collect()
+    assert sorted(r["dataset_id"] for r in rep) == sorted(r["dataset_id"] for r in full)
+    for r in rep:
+        assert str(r["from_ts"]).startswith("2020-01-01") and str(r["to_ts"]).startswith("2030-01-01")
+    # the whole range of the data lies inside the window, so the deltas agree
+    by_id = {r["dataset_id"]: r for r in full}
+    for r in rep:
+        a, b = r["commit_delta"], by_id[r["dataset_id"]]["commit_delta"]
+        assert (a is None) == (b is None)
+        if a is not None:
+            assert a["unique_assets"] == b["unique_assets"]
