@@ -63,6 +63,7 @@ pk AS (
              max(CASE WHEN m.version_id = p.from_version THEN m.size END)) AS sz
   FROM pairs p JOIN nm m
     ON m.dataset_id = p.dataset_id AND m.version_id IN (p.from_version, p.to_version)
+  WHERE m.key IS NOT NULL
   GROUP BY ALL
 )"""
 

@@ -123,11 +123,14 @@ def pair_key_counts(files: DataFrame) -> DataFrame:
     """Per pair and content key: copies in each side and the key's size.
 
     The size is the key's size in the second snapshot if present there, else
-    in the first (a key whose size changed weighs its newer size).
+    in the first (a key whose size changed weighs its newer size).  Rows
+    without a key carry no content key and are left out, so per dataset the
+    added minus removed keys of consecutive pairs add up to the change in
+    distinct keys.
     """
     side1 = F.col("side") == 1
     side2 = F.col("side") == 2
-    return files.groupBy(*PAIR_KEYS, "key").agg(
+    return files.filter(F.col("key").isNotNull()).groupBy(*PAIR_KEYS, "key").agg(
         F.count_if(side1).alias("n1"),
         F.count_if(side2).alias("n2"),
         F.coalesce(

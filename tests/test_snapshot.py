@@ -153,3 +153,29 @@ def test_size_report_can_count_shared_keys_once(spark):
     per_path = {r[0]: r[1] for r in snapshot.annexed_size_report(raw, c).collect()}
     per_key = {r[0]: r[1] for r in snapshot.annexed_size_report(raw, c, distinct_keys=True).collect()}
     assert per_path["a"] == 2024 and per_key["a"] == 1024 and per_key["TOTAL"] == 1024
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_consecutive_deltas_telescope(spark, data_dir, tables):
+    from mirrorlens.operators import history
+    from mirrorlens.sources.tables import Tables
+
+    t = Tables(spark, str(data_dir / tables))
+    d = snapshot.consecutive_snapshot_deltas(t.manifest_raw, t.commits)
+    net = {
+        r[0]: r[1]
+        for r in d.groupBy("dataset_id").agg(F.sum(F.col("added_qty") - F.col("removed_qty"))).collect()
+    }
+    files = snapshot.normalize_manifest(t.manifest_raw)
+    keys = files.groupBy("dataset_id", "version_id").agg(F.countDistinct("key").alias("n")).collect()
+    n_keys = {(r[0], r[1]): r[2] for r in keys}
+    order = history.distinct_commits(t.commits).collect()
+    by_ds = {}
+    for c in order:
+        by_ds.setdefault(c["dataset_id"], []).append((c["created"], c["log_pos"], c["committish"]))
+    for ds, cs in by_ds.items():
+        if len(cs) < 2:
+            continue
+        cs.sort()
+        first, last = cs[0][2], cs[-1][2]
+        assert net.get(ds, 0) == n_keys.get((ds, last), 0) - n_keys.get((ds, first), 0), ds
