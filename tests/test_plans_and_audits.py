@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from mirrorlens.operators import audit, config, logs, units, urls
 from mirrorlens.sources import schemas
 from tests.fixtures import (
@@ -237,3 +239,56 @@ def test_backup_run_alerts_only_runs_with_errors(spark):
     df = frame(spark, schemas.LOG_LINES, rows)
     assert collect_set(logs.backup_run_alerts(df)) == {("r1", 2, "first\nsecond", 1)}
     assert collect_set(logs.filtered_update_output(df), "run", "line") == {("r1", "saved 3 files"), ("r3", "")}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reconcile_plan_applied_then_replanned_leaves_only_keyless_files(spark, data_dir, tables):
+    from pyspark.sql import functions as F
+
+    from mirrorlens.operators.history import latest_commits
+    from mirrorlens.operators.snapshot import restrict_versions
+    from mirrorlens.sources.tables import Tables
+
+    t = Tables(spark, str(data_dir / tables))
+    plan = urls.asset_url_reconcile_plan(t.api_assets, t.manifest_raw, t.whereis, t.commits)
+    assert plan.count() > 0
+    keys = (
+        restrict_versions(t.manifest_raw, latest_commits(t.commits))
+        .filter(F.coalesce("backend", F.lit("")) != "")
+        .select("dataset_id", "path", "key")
+        .distinct()
+    )
+    acts = plan.join(keys, ["dataset_id", "path"])
+    removed = acts.filter(F.col("action") == "remove").select("dataset_id", "key", "url")
+    added = acts.filter(F.col("action") == "add").select(
+        "dataset_id", "key", F.lit(urls.WEB_REMOTE_UUID).alias("remote_uuid"),
+        F.lit("web").alias("remote_name"), "url",
+    )
+    web = t.whereis.filter(F.col("remote_uuid") == urls.WEB_REMOTE_UUID)
+    kept = web.join(removed, ["dataset_id", "key", "url"], "left_anti")
+    others = t.whereis.filter(F.col("remote_uuid") != urls.WEB_REMOTE_UUID)
+    applied = kept.unionByName(others).unionByName(added)
+    again = urls.asset_url_reconcile_plan(t.api_assets, t.manifest_raw, applied, t.commits)
+    # only files without a content key come back: the registry cannot hold
+    # their URLs, so their additions are planned again
+    left = again.join(keys, ["dataset_id", "path"], "left")
+    assert left.filter(F.col("key").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_draft_plan_applied_then_replanned_is_empty(spark, data_dir, tables):
+    from pyspark.sql import functions as F
+
+    from mirrorlens.sources.tables import Tables
+
+    t = Tables(spark, str(data_dir / tables))
+    plan = urls.draft_url_migration_plan(t.whereis)
+    assert plan.count() > 0
+    web = t.whereis.filter(F.col("remote_uuid") == urls.WEB_REMOTE_UUID)
+    gone = plan.select("dataset_id", "key", F.col("old_url").alias("url"))
+    added = plan.select(
+        "dataset_id", "key", F.lit(urls.WEB_REMOTE_UUID).alias("remote_uuid"),
+        F.lit("web").alias("remote_name"), F.col("new_url").alias("url"),
+    )
+    applied = web.join(gone, ["dataset_id", "key", "url"], "left_anti").unionByName(added)
+    assert urls.draft_url_migration_plan(applied).count() == 0
