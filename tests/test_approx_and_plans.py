@@ -129,3 +129,24 @@ def test_broadcast_only_below_the_checked_size(spark):
     assert "broadcast" in a._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "broadcast" not in b._jdf.queryExecution().optimizedPlan().toString().lower()
     assert a.count() == 10 and b.count() == 100
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["snapshot_delta", "consecutive_snapshot_deltas", "offsite_missing_stats", "key_lifetime",
+     "cross_dataset_shared_keys", "release_key_coverage", "key_size_conflicts", "dataset_growth_timeline"],
+)
+def test_key_shuffles_are_pre_aggregated(spark, data_dir, name):
+    """A content key may hold a third of all rows: every shuffle keyed on the
+    key must carry rows already combined by a map-side aggregation."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.split("\n")
+    keyed = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "key#" in line]
+    assert keyed, name
+    for i in keyed:
+        child = lines[i + 1]
+        assert "HashAggregate" in child, (name, lines[i].strip()[:120], child.strip()[:120])
