@@ -8,13 +8,16 @@ all datasets at once; repairs come out as plan tables and are never executed.
 
 Subpackages:
 
-* ``sources``   explicit schemas, table readers and ingest jobs
-* ``functions`` column expressions shared by the operators
+* ``sources``   explicit schemas, Parquet readers, readers of the raw text,
+  JSON and YAML files, and ingest jobs
+* ``functions`` column expressions and join helpers shared by the operators
 * ``operators`` history, snapshot, metadata, URL, audit, unit, config and log
   operators
-* ``plans``     change reports and plan/table writers
+* ``plans``     change reports, job runs that write plans and side tables,
+  and append-only published tables
 * ``streaming`` Structured Streaming variants of the incremental jobs
-* ``jobs``      one function per named job, taking ``(spark, tables_root)``
+* ``jobs``      one function per named job, taking ``(spark, tables_root)``;
+  ``python -m mirrorlens JOB TABLES_ROOT OUTPUT`` runs one
 """
 
 __all__ = ["__version__"]
