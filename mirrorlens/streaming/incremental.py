@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from mirrorlens.functions.columns import WEB_REMOTE_UUID, is_backup, utc_hour
+from mirrorlens.functions.columns import WEB_REMOTE_UUID, is_backup
 from mirrorlens.operators.logs import is_noise
 from mirrorlens.operators.urls import ASSET_URL, DRAFT_URL, is_draft_url
 from mirrorlens.plans.tables import new_run_id
@@ -134,15 +134,20 @@ def error_rate_hourly(log_stream: DataFrame, lateness: str = "2 hours") -> DataF
         log_stream.withWatermark("logged_at", lateness)
         .dropDuplicatesWithinWatermark(["run", "stream", "line_no"])
     )
-    return rows.groupBy(utc_hour("logged_at").alias("hour")).agg(
+    # An event-time window on the watermarked column (hours are aligned to
+    # the epoch, so they are UTC hours): state of an hour is dropped once the
+    # watermark passes it, after its final counts were emitted.
+    return rows.groupBy(F.window("logged_at", "1 hour").alias("w")).agg(
         F.count_if(F.col("stream") == "err").alias("n_err"),
         F.count_if(is_noise()).alias("n_noise"),
         F.count(F.lit(1)).alias("n_lines"),
-    )
+    ).select(F.col("w.start").alias("hour"), "n_err", "n_noise", "n_lines")
 
 
 def latest_commit(commit_stream: DataFrame) -> DataFrame:
     """Per dataset: newest backup commit by (created, log_pos) and count."""
+    # Author times can be far out of order, so there is no watermark: the
+    # de-duplication state holds one entry per backup commit.
     c = commit_stream.filter(is_backup("message")).dropDuplicates(["dataset_id", "committish"])
     order = F.struct("created", "log_pos")
     return c.groupBy("dataset_id").agg(
