@@ -19,7 +19,7 @@ from mirrorlens.functions.columns import (
     is_annexed,
     top_component,
 )
-from mirrorlens.operators.snapshot import current_files, normalize_manifest
+from mirrorlens.operators.snapshot import current_files
 
 # Resolution of the hash sample: keys whose hash bucket is below f * this.
 SAMPLE_BUCKETS = 1 << 30
@@ -64,16 +64,23 @@ def approx_file_size_quantiles(
     )
 
 
-def approx_top_extensions(raw: DataFrame, n: int = 20) -> DataFrame:
+def approx_top_extensions(raw: DataFrame, n: int = 20, rsd: float = 0.004) -> DataFrame:
     """Most frequent file suffixes over all snapshots of the archive.
 
-    Suffix counts are combined map-side (few distinct suffixes), so only the
-    per-partition partial counts are shuffled; the top ``n`` comes from a
-    per-partition top-k merge.
+    Normalized rows are distinct (dataset_id, version_id, path) file rows, so
+    repeated raw rows must not count twice; instead of de-duplicating the
+    whole manifest (a shuffle of every row), each suffix counts its distinct
+    (dataset_id, version_id, path) with a HyperLogLog++ sketch of relative
+    error ``rsd``.  Sketches merge map-side, so only one small sketch per
+    suffix and partition is shuffled; the top ``n`` comes from a top-k merge.
     """
-    files = normalize_manifest(raw)
-    counts = files.groupBy(extension_of("path").alias("ext")).agg(
-        F.count(F.lit(1)).alias("n_rows_approx")
+    rows = raw.filter(
+        (F.col("type") == "file") & ~top_component("path").isin(*IGNORED_TOP_LEVEL)
+    )
+    counts = rows.groupBy(extension_of("path").alias("ext")).agg(
+        F.approx_count_distinct(
+            F.concat_ws("\u0000", "dataset_id", "version_id", "path"), rsd
+        ).alias("n_rows_approx")
     )
     return counts.orderBy(F.desc("n_rows_approx"), F.asc("ext")).limit(n)
 

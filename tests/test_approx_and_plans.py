@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorlens import jobs
+from mirrorlens.functions.columns import extension_of
 from mirrorlens.operators import approx, snapshot
 from mirrorlens.sources.tables import Tables
 
@@ -150,3 +151,21 @@ def test_key_shuffles_are_pre_aggregated(spark, data_dir, name):
     for i in keyed:
         child = lines[i + 1]
         assert "HashAggregate" in child, (name, lines[i].strip()[:120], child.strip()[:120])
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_top_extensions_within_one_percent_of_rows(spark, data_dir, tables):
+    t = Tables(spark, str(data_dir / tables))
+    files = snapshot.normalize_manifest(t.manifest_raw)
+    total = files.count()
+    exact = {
+        r[0]: r[1]
+        for r in files.groupBy(extension_of("path").alias("ext")).count().collect()
+    }
+    got = {r[0]: r[1] for r in approx.approx_top_extensions(t.manifest_raw).collect()}
+    assert len(got) == min(20, len(exact))
+    for ext, n in exact.items():
+        if n > 0.05 * total:
+            assert ext in got, ext
+    for ext, est in got.items():
+        assert abs(est - exact[ext]) <= 0.01 * total, (ext, est, exact[ext])
