@@ -64,24 +64,24 @@ def approx_file_size_quantiles(
     )
 
 
-def approx_top_extensions(raw: DataFrame, n: int = 20, rsd: float = 0.004) -> DataFrame:
+def approx_top_extensions(raw: DataFrame, n: int = 20) -> DataFrame:
     """Most frequent file suffixes over all snapshots of the archive.
 
     Normalized rows are distinct (dataset_id, version_id, path) file rows, so
-    repeated raw rows must not count twice; instead of de-duplicating the
-    whole manifest (a shuffle of every row), each suffix counts its distinct
-    (dataset_id, version_id, path) with a HyperLogLog++ sketch of relative
-    error ``rsd``.  Sketches merge map-side, so only one small sketch per
-    suffix and partition is shuffled; the top ``n`` comes from a top-k merge.
+    repeated raw rows must not count twice.  Instead of de-duplicating whole
+    manifest rows, each row is reduced to its suffix and a 64-bit hash of
+    (dataset_id, version_id, path) before the shuffle: the de-duplication
+    moves about a dozen bytes per row, spread evenly by the hash, and counts
+    are exact up to hash collisions (a few in ten billion rows).  The top
+    ``n`` comes from a top-k merge.
     """
     rows = raw.filter(
         (F.col("type") == "file") & ~top_component("path").isin(*IGNORED_TOP_LEVEL)
+    ).select(
+        extension_of("path").alias("ext"),
+        F.xxhash64("dataset_id", "version_id", "path").alias("row_hash"),
     )
-    counts = rows.groupBy(extension_of("path").alias("ext")).agg(
-        F.approx_count_distinct(
-            F.concat_ws("\u0000", "dataset_id", "version_id", "path"), rsd
-        ).alias("n_rows_approx")
-    )
+    counts = rows.distinct().groupBy("ext").agg(F.count(F.lit(1)).alias("n_rows_approx"))
     return counts.orderBy(F.desc("n_rows_approx"), F.asc("ext")).limit(n)
 
 
