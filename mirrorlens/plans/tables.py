@@ -259,10 +259,14 @@ def read_current_table(
     only = partition_filter(datasets, ["dataset_id"]) if datasets is not None else None
     rows = _live_rows(spark, table, log, only)
     newest = rows.groupBy("dataset_id", "path").agg(F.max("seq").alias("seq"))
+    # Every current row belongs to the dataset's last merged commit, also the
+    # paths that last changed in an earlier merge (one row per dataset).
+    head = log.groupBy("dataset_id").agg(F.max_by("version_id", "seq").alias("head"))
     return (
         rows.join(newest, ["dataset_id", "path", "seq"], "left_semi")
         .filter(F.coalesce(F.col("action"), F.lit("keep")) != "delete")
-        .select(*CURRENT_COLUMNS)
+        .join(head, "dataset_id")
+        .select("dataset_id", "path", "key", "size", F.col("head").alias("version_id"))
     )
 
 

@@ -224,8 +224,10 @@ def test_current_merge_writes_only_changed_paths(spark, tmp_path):
     def merge(upto):
         c = commit_rows(spark, log_rows[:upto])
         entry = tables.merge_current_snapshot(spark, raw, c, table, runs_per_base=2).collect()
-        current = {(r["path"], r["key"]) for r in tables.read_current_table(spark, table).collect()}
-        return entry, current
+        rows = tables.read_current_table(spark, table).collect()
+        # every current row carries the last merged commit
+        assert {r["version_id"] for r in rows} <= {log_rows[upto - 1][1]}
+        return entry, {(r["path"], r["key"]) for r in rows}
 
     (e1,), cur = merge(1)
     assert (e1["seq"], e1["base"], e1["n_insert"]) == (1, True, 3)
