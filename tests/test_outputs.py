@@ -284,3 +284,28 @@ def test_report_window_bounds_follow_the_given_window(spark, small):
         assert (a is None) == (b is None)
         if a is not None:
             assert a["unique_assets"] == b["unique_assets"]
+
+
+def test_markdown_rendering_rules(spark):
+    from tests.fixtures import asset_md, commits, dataset_md, manifest, tags
+
+    c = commits(
+        spark,
+        [("A", "a1", "2024-01-01", 1, "[snapbackup]"), ("A", "a2", "2024-01-02", 0, "[snapbackup]"),
+         ("B", "b1", "2024-01-01", 0, "[snapbackup]")],
+    )
+    t = tags(spark, [("A", "0.240101.0000", "a1", "2024-01-01 12:00")])
+    same = [("A", v, "f.nwb", "file", "SHA256E", "K", 5) for v in ("a1", "a2")]
+    raw = manifest(spark, same + [("B", "b1", "g.nwb", "file", "SHA256E", "L", 5)])
+    dm = dataset_md(spark, [("A", v, "ARC:A", "1", None, None) for v in ("a1", "a2")])
+    am = asset_md(spark, [("A", "a1", "[]"), ("A", "a2", "[]")])
+    rep = report.change_report(c, t, raw, dm, am)
+    md = {r["dataset_id"]: r["markdown"] for r in report.render_markdown(rep).collect()}
+    a, b = md["A"], md["B"]
+    assert a.startswith("# Changes in dataset A from 2024-01-01 to 2024-01-02")
+    assert "No change in assets" in a  # nothing added, removed or duplicated
+    assert "* **Species:** [data not available]" in a  # no assets summary
+    assert "* **Specimen Types:** [none]" in a  # an empty asset list
+    assert "    * 0.240101.0000 (2024-01-01 12:00:00+00:00)" in a
+    assert "No changes since version 0.240101.0000" in a
+    assert "**No changes in the given timeframe**" in b  # a single backup commit
