@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorlens.operators import approx, audit, config, history, logs, metadata, snapshot, units, urls
+from mirrorlens.operators import approx, audit, config, history, metadata, snapshot, units, urls
 from mirrorlens.plans import outputs, report, tables
 from mirrorlens.session import scratch_path
 from mirrorlens.sources import ingest

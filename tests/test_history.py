@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from mirrorlens.functions.columns import short_datetime
 from mirrorlens.operators import history
