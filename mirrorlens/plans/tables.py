@@ -387,11 +387,15 @@ def ingest_new_snapshots(
         versions = versions.join(log, ["dataset_id", "version_id"], "left_anti")
     rows = normalize_manifest(raw, versions).withColumn("run", F.lit(run))
     rows.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
-    entries = versions.select("dataset_id", "version_id", F.lit(run).alias("run"))
-    entries.write.mode("append").parquet(f"{table}/_ingested")
+    _log_ingested(versions.select("dataset_id", "version_id", F.lit(run).alias("run")), table)
     return spark.read.parquet(f"{table}/_ingested").filter(F.col("run") == run)
 
 
+def _log_ingested(entries: DataFrame, table: str) -> None:
+    """Commit an ingest run: append its log rows (the last step of a run)."""
+    entries.write.mode("append").parquet(f"{table}/_ingested")
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Normalized manifest rows of all logged (committed) ingest runs."""
     log = read_if_exists(spark, f"{table}/_ingested")

@@ -309,3 +309,22 @@ def test_markdown_rendering_rules(spark):
     assert "    * 0.240101.0000 (2024-01-01 12:00:00+00:00)" in a
     assert "No changes since version 0.240101.0000" in a
     assert "**No changes in the given timeframe**" in b  # a single backup commit
+
+
+def test_incremental_ingest_redoes_a_run_stopped_before_its_log(spark, small, out, monkeypatch):
+    t = small
+
+    def stop(entries, table):
+        raise RuntimeError("stopped")  # made up: a lost driver between data and log
+
+    monkeypatch.setattr(tables, "_log_ingested", stop)
+    with pytest.raises(RuntimeError):
+        tables.ingest_new_snapshots(spark, t.manifest_raw, t.commits, out)
+    monkeypatch.undo()
+    assert tables.read_ingested(spark, out).count() == 0  # data without a log row is invisible
+    tables.ingest_new_snapshots(spark, t.manifest_raw, t.commits, out)
+    expected = snapshot.normalize_manifest(
+        t.manifest_raw,
+        t.commits.select("dataset_id", F.col("committish").alias("version_id")).distinct(),
+    )
+    assert tables.read_ingested(spark, out).count() == expected.count()
