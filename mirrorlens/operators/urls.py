@@ -99,13 +99,25 @@ def download_url(dataset_id: str | Column, asset_id: str | Column, host: str = D
 
 
 def expected_asset_urls(api_assets: DataFrame, host: str = DEFAULT_API_HOST) -> DataFrame:
-    """Expected bucket and download URL of every API asset."""
-    a = api_assets.dropDuplicates(["dataset_id", "path", "asset_id"])
-    return a.select(
+    """Expected bucket and download URL of every API asset.
+
+    One row per (dataset_id, path, asset_id); when repeated listing rows of
+    an asset disagree, the greatest non-null bucket URL is kept, so the
+    result does not depend on row order.
+    """
+    a = api_assets.select(
         "dataset_id",
         "path",
         "asset_id",
         bucket_url("redirect_url", "object_version").alias("bucket_url"),
+    )
+    return a.groupBy("dataset_id", "path", "asset_id").agg(
+        F.max("bucket_url").alias("bucket_url")
+    ).select(
+        "dataset_id",
+        "path",
+        "asset_id",
+        "bucket_url",
         download_url("dataset_id", "asset_id", host).alias("download_url"),
     )
 
@@ -282,13 +294,13 @@ SELECT DISTINCT dataset_id, key,
 FROM whereis WHERE {_WEB}"""
 
 EXPECTED_ASSET_URLS_SQL = """
-SELECT DISTINCT dataset_id, path, asset_id,
-  CASE WHEN redirect_url IS NOT NULL AND object_version IS NOT NULL
+SELECT dataset_id, path, asset_id,
+  max(CASE WHEN redirect_url IS NOT NULL AND object_version IS NOT NULL
     THEN regexp_extract(redirect_url, '^[^?#]*') || '?versionId=' || object_version
-         || coalesce(regexp_extract(redirect_url, '#.*$'), '') END AS bucket_url,
+         || coalesce(regexp_extract(redirect_url, '#.*$'), '') END) AS bucket_url,
   'https://api.archive.example/api/datasets/' || dataset_id || '/versions/draft/assets/'
     || asset_id || '/download/' AS download_url
-FROM api_assets"""
+FROM api_assets GROUP BY dataset_id, path, asset_id"""
 
 URL_FORM_INVENTORY_SQL = f"""
 WITH w AS (SELECT DISTINCT dataset_id, key, url FROM whereis WHERE {_WEB} AND url IS NOT NULL),

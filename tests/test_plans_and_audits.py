@@ -292,3 +292,14 @@ def test_draft_plan_applied_then_replanned_is_empty(spark, data_dir, tables):
     )
     applied = web.join(gone, ["dataset_id", "key", "url"], "left_anti").unionByName(added)
     assert urls.draft_url_migration_plan(applied).count() == 0
+
+
+def test_expected_urls_one_row_per_asset_whatever_the_row_order(spark):
+    rows = [
+        ("d", "a.nwb", "A1", None, "dg", 5, "https://b/x?sig=1", None),
+        ("d", "a.nwb", "A1", None, "dg", 5, "https://b/x?sig=2", "V2"),
+        ("d", "a.nwb", "A1", None, "dg", 5, "https://b/x?sig=2", "V2"),
+    ]
+    for order in (rows, rows[::-1]):
+        got = urls.expected_asset_urls(frame(spark, schemas.API_ASSETS, order)).collect()
+        assert [(r["path"], r["bucket_url"]) for r in got] == [("a.nwb", "https://b/x?versionId=V2")]
