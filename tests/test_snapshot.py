@@ -179,3 +179,16 @@ def test_consecutive_deltas_telescope(spark, data_dir, tables):
         cs.sort()
         first, last = cs[0][2], cs[-1][2]
         assert net.get(ds, 0) == n_keys.get((ds, last), 0) - n_keys.get((ds, first), 0), ds
+
+
+@pytest.mark.parametrize(
+    "n,text",
+    [(0, "0 Bytes"), (1, "1 Byte"), (999, "999 Bytes"), (1000, "1.0 kB"), (1500, "1.5 kB"),
+     (999_949, "999.9 kB"), (1_000_000, "1.0 MB"), (2_340_000_000, "2.3 GB"),
+     (5 * 10**12, "5.0 TB"), (7 * 10**15, "7.0 PB")],
+)
+def test_decimal_size_text(spark, n, text):
+    from mirrorlens.functions.columns import decimal_size
+
+    got = spark.range(1).select(decimal_size(F.lit(n).cast("bigint")).alias("t")).first()["t"]
+    assert got == text
