@@ -88,6 +88,12 @@ def tag_commit_consistency(spark: SparkSession, root: str) -> DataFrame:
     return history.tag_commit_consistency(t.tags, t.commits)
 
 
+def tag_outside_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Published versions whose tagged commit is not a backup commit."""
+    t = _t(spark, root)
+    return history.tag_outside_backup(t.tags, t.commits)
+
+
 def version_release_cadence(spark: SparkSession, root: str) -> DataFrame:
     """Published versions per dataset per calendar month."""
     return history.version_release_cadence(_t(spark, root).tags)

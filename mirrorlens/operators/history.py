@@ -275,6 +275,23 @@ def tag_commit_consistency(tags: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def tag_outside_backup(tags: DataFrame, commits: DataFrame) -> DataFrame:
+    """Published versions whose tag names a commit that is not a backup.
+
+    ``dataset_id, tag, committish, created, message``: tags on a known
+    commit of their dataset whose message carries no backup marker, that is
+    releases cut by hand outside the backup tool.  Tags on unknown commits
+    are reported by :func:`tag_commit_consistency` instead.
+    """
+    t = tags.dropDuplicates(["dataset_id", "tag"]).select("dataset_id", "tag", "committish")
+    c = distinct_commits(commits).filter(~is_backup("message")).select(
+        "dataset_id", "committish", "created", "message"
+    )
+    return t.join(c, ["dataset_id", "committish"]).select(
+        "dataset_id", "tag", "committish", "created", "message"
+    )
+
+
 def version_release_cadence(tags: DataFrame) -> DataFrame:
     """Published release versions per dataset per UTC calendar month."""
     t = tags.filter(is_release_tag("tag")).dropDuplicates(["dataset_id", "tag"])
@@ -358,6 +375,13 @@ SELECT t.dataset_id, t.tag,
 FROM t LEFT JOIN c ON c.dataset_id = t.dataset_id AND c.committish = t.committish
 WHERE c.committish IS NULL OR t.created < c.created"""
 
+TAG_OUTSIDE_BACKUP_SQL = """
+SELECT t.dataset_id, t.tag, t.committish, c.created, c.message
+FROM (SELECT DISTINCT dataset_id, tag, committish FROM tags) t
+JOIN (SELECT DISTINCT dataset_id, committish, created, message FROM commits) c
+  ON c.dataset_id = t.dataset_id AND c.committish = t.committish
+WHERE NOT (contains(c.message, '[snapbackup]') OR contains(c.message, 'Ran snapbackup.py'))"""
+
 VERSION_RELEASE_CADENCE_SQL = """
 SELECT dataset_id, CAST(date_trunc('month', CAST(timezone('UTC', created) AS DATE)) AS DATE)
   AS month, count(*) AS n_versions

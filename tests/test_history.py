@@ -129,3 +129,14 @@ def test_report_window_widens_to_latest_version(spark):
 def test_time_bound_layouts_and_zones(spark, text, zone, want):
     got = spark.range(1).select(history.time_bound(text, zone).alias("t")).first()["t"]
     assert got == naive(want)
+
+
+def test_tags_outside_backup_commits(spark):
+    c = commits(spark, LOG)
+    t = tags(
+        spark,
+        [("d1", "0.1", "c1", "2024-01-01"), ("d1", "0.2", "x", "2024-01-02 12:00"),
+         ("d1", "0.3", "nope", "2024-01-05"), ("d1", "0.2", "x", "2024-01-02 12:00")],
+    )
+    got = [(r["tag"], r["committish"], r["message"]) for r in history.tag_outside_backup(t, c).collect()]
+    assert got == [("0.2", "x", "manual edit")]  # unknown commits belong to the consistency audit
