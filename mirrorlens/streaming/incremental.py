@@ -105,7 +105,9 @@ def backup_alerts(log_stream: DataFrame) -> DataFrame:
     """Per run, the set of (line_no, line) error rows seen so far.
 
     A set absorbs repeated rows and late rows simply join it, so the state
-    converges to the batch result whatever the arrival order.
+    converges to the batch result whatever the arrival order.  There is no
+    watermark, because a late line must still reach its run; the state holds
+    only error rows, one entry per run that had any (runs are hourly).
     """
     return (
         log_stream.filter(F.col("stream") == "err")
