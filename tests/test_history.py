@@ -140,3 +140,24 @@ def test_tags_outside_backup_commits(spark):
     )
     got = [(r["tag"], r["committish"], r["message"]) for r in history.tag_outside_backup(t, c).collect()]
     assert got == [("0.2", "x", "manual edit")]  # unknown commits belong to the consistency audit
+
+
+@pytest.mark.parametrize(
+    "name", ["short_datetime_format", "version_release_cadence", "daily_archive_changes", "report_window"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    import json
+
+    from mirrorlens import jobs
+
+    def rows():
+        df = getattr(jobs, name)(spark, str(data_dir / "sf0.01"))
+        return sorted(json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) for r in df.collect())
+
+    utc = rows()
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert rows() == utc, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
