@@ -19,7 +19,8 @@ from mirrorlens.functions.columns import (
     is_annexed,
     top_component,
 )
-from mirrorlens.operators.snapshot import current_files
+from mirrorlens.operators.history import latest_commits
+from mirrorlens.operators.snapshot import restrict_versions
 
 # Resolution of the hash sample: keys whose hash bucket is below f * this.
 SAMPLE_BUCKETS = 1 << 30
@@ -53,8 +54,19 @@ def approx_file_size_quantiles(
     """Approximate p50, p90 and p99 file size per current snapshot.
 
     ``accuracy`` bounds the rank error to ``1 / accuracy`` of the rows.
+    Repeated raw rows are removed on (dataset, 64-bit hash of version and
+    path, size) only, so the de-duplicating shuffle carries a few numbers
+    per file rather than whole manifest rows.
     """
-    files = current_files(raw, commits).filter(F.col("size").isNotNull())
+    annexed = is_annexed("backend")
+    current = restrict_versions(raw, latest_commits(commits)).filter(
+        (F.col("type") == "file") & ~top_component("path").isin(*IGNORED_TOP_LEVEL)
+    )
+    files = current.select(
+        "dataset_id",
+        F.xxhash64("version_id", "path").alias("row_hash"),
+        F.when(annexed, F.col("bytesize")).otherwise(F.col("blob_size")).alias("size"),
+    ).filter(F.col("size").isNotNull()).distinct()
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return files.groupBy("dataset_id").agg(q.alias("q")).select(
         "dataset_id",
