@@ -360,13 +360,22 @@ def key_lifetime(raw: DataFrame, commits: DataFrame) -> DataFrame:
     key shared by very many files or versions is combined before any shuffle.
     """
     seq = commit_sequence(commits)
-    files = normalize_manifest(raw).filter(F.col("key").isNotNull()).select(
-        "dataset_id", "version_id", "key"
+    # Which versions hold which key: de-duplicating (dataset, version, key)
+    # absorbs repeated rows and paths sharing a key, so the whole-row
+    # de-duplication of the normalized manifest is not needed here.
+    annexed = is_annexed("backend")
+    held = (
+        raw.filter((F.col("type") == "file") & ~top_component("path").isin(*IGNORED_TOP_LEVEL))
+        .select(
+            "dataset_id",
+            "version_id",
+            F.when(annexed, F.col("key")).otherwise(F.col("gitshasum")).alias("key"),
+        )
+        .filter(F.col("key").isNotNull())
+        .distinct()
     )
-    per_version = (
-        files.join(seq, ["dataset_id", "version_id"])
-        .groupBy("dataset_id", "key", "seq")
-        .agg(F.max("n_commits").alias("n_commits"))
+    per_version = held.join(seq, ["dataset_id", "version_id"]).select(
+        "dataset_id", "key", "seq", "n_commits"
     )
     per_key = per_version.groupBy("dataset_id", "key").agg(
         F.min("seq").alias("lo"),
