@@ -328,3 +328,40 @@ def test_incremental_ingest_redoes_a_run_stopped_before_its_log(spark, small, ou
         t.commits.select("dataset_id", F.col("committish").alias("version_id")).distinct(),
     )
     assert tables.read_ingested(spark, out).count() == expected.count()
+
+
+def test_ingest_writers_quarantine_bad_rows(spark, out):
+    from mirrorlens.sources import ingest, schemas
+    from tests.fixtures import commits as commit_rows
+    from tests.fixtures import frame, tags as tag_rows
+
+    # made up for the test: one manifest row without a path, one without a version
+    raw = frame(
+        spark,
+        schemas.MANIFEST_RAW,
+        [("d", "v1", "a", "file", "SHA256E", "K", 1, "g", None),
+         ("d", "v1", None, "file", "SHA256E", "K", 1, "g", None),
+         ("d", None, "b", "file", None, None, None, "g", 2)],
+    )
+    files = ingest.write_manifest(raw, f"{out}/files", f"{out}/quarantine")
+    assert [r["path"] for r in files.collect()] == ["a"]
+    bad = tables.read_published(spark, f"{out}/quarantine", schemas.MANIFEST_RAW)
+    assert bad.count() == 2
+
+    c = commit_rows(spark, [("d", "c1", "2024-01-01", 0, "[snapbackup]")])
+    t = tag_rows(spark, [("d", "0.1", "c1", "2024-01-02"), ("d", "0.2", "zz", "2024-01-02")])
+    typed, problems = ingest.write_commit_history(c, t, f"{out}/history")
+    assert [r["committish"] for r in typed.collect()] == ["c1"]
+    assert {(r["ref"], r["kind"]) for r in problems.collect()} == {("0.2", "unknown_commit")}
+
+    # made up for the test: a truncated document and a legacy list
+    docs = frame(
+        spark, schemas.ASSET_MD,
+        [("d", "v1", '[{"asset_id": "a"}]'), ("d", "v2", '[{"asset_id": '), ("d", "v3", '["x"]')],
+    )
+    status = ingest.write_asset_metadata(docs, f"{out}/assets")
+    assert {(r["version_id"], r["status"]) for r in status.collect()} == {
+        ("v1", "current"), ("v2", "malformed"), ("v3", "legacy")
+    }
+    quarantined = tables.read_published(spark, f"{out}/assets/quarantine", "dataset_id string, version_id string, assets_json string")
+    assert [r["version_id"] for r in quarantined.collect()] == ["v2"]
