@@ -303,3 +303,35 @@ def test_expected_urls_one_row_per_asset_whatever_the_row_order(spark):
     for order in (rows, rows[::-1]):
         got = urls.expected_asset_urls(frame(spark, schemas.API_ASSETS, order)).collect()
         assert [(r["path"], r["bucket_url"]) for r in got] == [("a.nwb", "https://b/x?versionId=V2")]
+
+
+def test_triage_run_writes_move_push_and_attach_lists(spark, tmp_path):
+    from mirrorlens.plans import outputs, tables
+
+    c = commits(spark, [("T", "c1", "2024-01-01", 0, "x")])
+    raw = manifest(spark, [("T", "c1", "present.zarr/0/0", "file", "SHA256E", "K", 1)])
+    u = frame(
+        spark,
+        schemas.UNITS,
+        [
+            ("u1", "T", "present.zarr", True, ["## main"], "https://h/u1", "2024-01-01 00:00:00 +0000"),
+            ("u2", "T", "c.zarr", False, ["## main"], "https://h/u2", "2024-01-01 00:00:00 +0000"),
+            ("u3", "T", "d.zarr", True, ["## main [gone]", " M x"], "https://h/u3", "2024-01-01 00:00:00 +0000"),
+            ("u4", "T", "e.zarr", True, ["## main [gone]"], "https://h/u4/", "2024-01-02 00:00:00 +0000"),
+        ],
+    )
+    out = str(tmp_path / "triage")
+    outputs.run_partial_unit_triage(u, raw, c, "T", out)
+
+    def read(name, schema):
+        return {tuple(r) for r in tables.read_published(spark, f"{out}/{name}", schema).collect()}
+
+    assert read("moves", "unit_id string, path string, move_to string, state string") == {
+        ("u2", "c.zarr", "partial/c.zarr", "partial_incomplete"),
+        ("u3", "d.zarr", "partial/d.zarr", "partial_unsaved"),
+    }
+    assert read("pushes", "unit_id string, url string") == {("u3", "https://h/u3"), ("u4", "https://h/u4/")}
+    attach = read(
+        "attach", "unit_id string, unit string, path string, author_date string, message string"
+    )
+    assert attach == {("u4", "u4", "e.zarr", "2024-01-02 00:00:00 +0000", "[snapbackup] Backed up unit u4 to e.zarr")}
