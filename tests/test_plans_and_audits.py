@@ -335,3 +335,34 @@ def test_triage_run_writes_move_push_and_attach_lists(spark, tmp_path):
         "attach", "unit_id string, unit string, path string, author_date string, message string"
     )
     assert attach == {("u4", "u4", "e.zarr", "2024-01-02 00:00:00 +0000", "[snapbackup] Backed up unit u4 to e.zarr")}
+
+
+def test_runner_side_tables_agree_with_their_plans(spark, data_dir, tmp_path):
+    import glob
+
+    from mirrorlens.plans import outputs, tables
+    from mirrorlens.sources.tables import Tables
+
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    out = str(tmp_path)
+
+    plan = outputs.run_draft_url_migration(t.whereis, f"{out}/draft")
+    actions = tables.read_published(
+        spark, f"{out}/draft/actions", "dataset_id string, key string, step int, action string, url string",
+        ["dataset_id"],
+    )
+    assert actions.count() == 2 * plan.count() > 0
+    listed = tables.read_published(spark, f"{out}/draft/datasets", "dataset_id string")
+    assert {r[0] for r in listed.collect()} == {r[0] for r in plan.select("dataset_id").distinct().collect()}
+
+    moves = outputs.run_embargo_reregister(t.datasets, t.commits, t.manifest_raw, f"{out}/embargo")
+    removals = tables.read_published(spark, f"{out}/embargo/remote_removals", "dataset_id string, remote string")
+    assert {r[0] for r in removals.collect()} == {r[0] for r in moves.select("dataset_id").distinct().collect()}
+
+    blocks = outputs.run_gitmodules_dedup(t.config_lines, f"{out}/gitmodules")
+    files = glob.glob(f"{out}/gitmodules/files/publish_run=*/file=*/part-*")
+    assert len(files) == blocks.select("file").distinct().count() > 0
+
+    docs = outputs.run_asset_timestamp_repair(t.asset_md, t.commits, f"{out}/repair")
+    saves = tables.read_published(spark, f"{out}/repair/save", "dataset_id string")
+    assert {r[0] for r in saves.collect()} == {r[0] for r in docs.select("dataset_id").collect()}
