@@ -378,6 +378,12 @@ def key_release_tags(spark: SparkSession, root: str) -> DataFrame:
     return audit.key_release_tags(_t(spark, root).annex_metadata)
 
 
+def under_replicated_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Current annexed keys held by fewer than two remotes."""
+    t = _t(spark, root)
+    return audit.under_replicated_keys(t.manifest_raw, t.commits, t.whereis)
+
+
 def orphan_registry_keys(spark: SparkSession, root: str) -> DataFrame:
     """Registry keys that no snapshot of their dataset references."""
     t = _t(spark, root)

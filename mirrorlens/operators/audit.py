@@ -188,6 +188,40 @@ def release_key_coverage(
     return g.select("dataset_id", "n_keys", "n_marked", (F.col("n_marked") / F.col("n_keys")).alias("share"))
 
 
+def under_replicated_keys(
+    raw: DataFrame, commits: DataFrame, whereis: DataFrame, min_copies: int = 2
+) -> DataFrame:
+    """Current annexed keys held by fewer than ``min_copies`` remotes.
+
+    ``dataset_id, key, n_remotes, remotes`` (sorted remote names; empty when
+    the registry has no location for the key): content at risk of loss.
+    Locations are reduced to one row per (dataset, key, remote) before the
+    per-key aggregation, so the collected name list is bounded by the number
+    of remotes.
+    """
+    keys = (
+        _current_raw(raw, commits)
+        .filter(is_annexed("backend") & F.col("key").isNotNull())
+        .select("dataset_id", "key")
+        .distinct()
+    )
+    held = (
+        whereis.select("dataset_id", "key", "remote_name")
+        .distinct()
+        .join(keys, ["dataset_id", "key"], "left_semi")
+        .groupBy("dataset_id", "key")
+        .agg(F.array_sort(F.collect_list("remote_name")).alias("remotes"))
+    )
+    j = keys.join(held, ["dataset_id", "key"], "left").select(
+        "dataset_id",
+        "key",
+        F.coalesce("remotes", F.array().cast("array<string>")).alias("remotes"),
+    )
+    return j.select(
+        "dataset_id", "key", F.size("remotes").cast("bigint").alias("n_remotes"), "remotes"
+    ).filter(F.col("n_remotes") < min_copies)
+
+
 def orphan_registry_keys(whereis: DataFrame, raw: DataFrame) -> DataFrame:
     """Registry keys that no snapshot of their dataset references."""
     used = raw.filter(F.col("key").isNotNull()).select("dataset_id", "key").distinct()
@@ -337,6 +371,19 @@ SELECT dataset_id, key, list_sort(list(DISTINCT value)) AS tags,
   CAST(count(DISTINCT value) AS BIGINT) AS n_tags
 FROM annex_metadata WHERE field = 'in-release' GROUP BY ALL"""
 
+UNDER_REPLICATED_KEYS_SQL = with_ctes(CURRENT) + """,
+k AS (
+  SELECT DISTINCT m.dataset_id, m.key FROM manifest_raw m
+  JOIN cur ON m.dataset_id = cur.dataset_id AND m.version_id = cur.version_id
+  WHERE coalesce(m.backend, '') <> '' AND m.key IS NOT NULL
+),
+w AS (SELECT DISTINCT dataset_id, key, remote_name FROM whereis)
+SELECT k.dataset_id, k.key, count(w.remote_name) AS n_remotes,
+  coalesce(list_sort(list(w.remote_name) FILTER (WHERE w.remote_name IS NOT NULL)), []) AS remotes
+FROM k LEFT JOIN w ON w.dataset_id = k.dataset_id AND w.key = k.key
+GROUP BY k.dataset_id, k.key
+HAVING count(w.remote_name) < 2"""
+
 ORPHAN_REGISTRY_KEYS_SQL = """
 SELECT w.dataset_id, w.key, count(DISTINCT w.remote_uuid) AS n_locations
 FROM whereis w
