@@ -366,3 +366,23 @@ def test_runner_side_tables_agree_with_their_plans(spark, data_dir, tmp_path):
     docs = outputs.run_asset_timestamp_repair(t.asset_md, t.commits, f"{out}/repair")
     saves = tables.read_published(spark, f"{out}/repair/save", "dataset_id string")
     assert {r[0] for r in saves.collect()} == {r[0] for r in docs.select("dataset_id").collect()}
+
+
+def test_url_forms(spark):
+    cases = {
+        DRAFT: "draft_download",
+        DRAFT + "?a=1": "version_download",  # not a full match of the draft form
+        DRAFT.replace("draft", "0.210812.1515"): "version_download",
+        "https://api.x.org/api/assets/ab-1/download/": "asset_download",
+        "https://api.x.org/api/assets/ab-1/download/?x=1": "other",
+        "https://legacy-bucket.objects.example/old-assetstore/q": "obsolete_store",
+        "https://bucket/blobs/a?versionId=V1": "bucket_versioned",
+        "https://bucket/blobs/a?sig=1&versionId=V1#f": "bucket_versioned",
+        "https://bucket/blobs/a": "other",
+    }
+    df = spark.createDataFrame([(u,) for u in cases], "url string")
+    got = {r[0]: r[1] for r in df.select("url", urls.url_form("url")).collect()}
+    assert got == cases
+    rows = [("d", f"k{i}", "web", u) for i, u in enumerate(cases)] + [("d", "k0", "here", None)]
+    inv = {r["form"]: (r["n_urls"], r["n_keys"]) for r in urls.url_form_inventory(whereis(spark, rows)).collect()}
+    assert inv["version_download"] == (2, 2) and inv["other"] == (2, 2) and inv["draft_download"] == (1, 1)
