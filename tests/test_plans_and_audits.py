@@ -386,3 +386,29 @@ def test_url_forms(spark):
     rows = [("d", f"k{i}", "web", u) for i, u in enumerate(cases)] + [("d", "k0", "here", None)]
     inv = {r["form"]: (r["n_urls"], r["n_keys"]) for r in urls.url_form_inventory(whereis(spark, rows)).collect()}
     assert inv["version_download"] == (2, 2) and inv["other"] == (2, 2) and inv["draft_download"] == (1, 1)
+
+
+def test_added_audits_on_a_small_archive(spark):
+    from mirrorlens.operators import snapshot
+
+    c = commits(spark, [("d", "c1", "2024-01-01", 1, "[snapbackup]"), ("d", "c2", "2024-01-02", 0, "[snapbackup]")])
+    raw = manifest(
+        spark,
+        [("d", "c1", "a", "file", "SHA256E", "K1", 1), ("d", "c1", "b", "file", "SHA256E", "K2", 2),
+         ("d", "c2", "a", "file", "SHA256E", "K1", 1), ("d", "c2", "c", "file", "SHA256E", "K3", 3),
+         ("d", "c2", "c2", "file", "SHA256E", "K3", 3)],
+    )
+    w = whereis(
+        spark,
+        [("d", "K1", "web", "u"), ("d", "K1", "here", None), ("d", "K3", "web", "u"),
+         ("d", "K3", "web", "u2"), ("d", "K2", "web", "u")],
+    )
+    risky = {(r["key"], r["n_remotes"], tuple(r["remotes"])) for r in audit.under_replicated_keys(raw, c, w).collect()}
+    assert risky == {("K3", 1, ("web",))}  # K1 has two remotes; K2 is not current
+
+    meta = annex_metadata(spark, [("d", "K1", "in-release", "0.1"), ("d", "K1", "in-release", "0.2")])
+    cov = audit.release_key_coverage(raw, c, meta).first()
+    assert (cov["n_keys"], cov["n_marked"], cov["share"]) == (2, 1, 0.5)
+
+    life = {r["key"]: tuple(r)[2:] for r in snapshot.key_lifetime(raw, c).collect()}
+    assert life == {"K1": ("c1", "c2", 2, True), "K2": ("c1", "c1", 1, False), "K3": ("c2", "c2", 1, True)}
