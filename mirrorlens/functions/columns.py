@@ -28,6 +28,7 @@ RELEASE_TAG_PATTERN = r"^[0-9]\.[0-9]{6}\.[0-9]{4}"
 # The out-line the update runs print when a dataset had nothing to save.
 NOISE_LINE = "nothing to save, working tree clean"
 
+# Host of the archive API in the download URLs that plans expect.
 DEFAULT_API_HOST = "api.archive.example"
 
 
