@@ -13,7 +13,7 @@ The manifest is the largest table.  Every operator here
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorlens.functions.columns import (
@@ -410,6 +410,18 @@ def current_dataset_bytes(raw: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _rank_top(top: DataFrame, sort_key: Column, fields: list[str]) -> DataFrame:
+    """Number the (at most k) rows left by a top-k limit: they are sorted in
+    one array by ``sort_key`` (ascending) and exploded with their position."""
+    arr = top.agg(
+        F.array_sort(F.collect_list(F.struct(sort_key.alias("o"), *[F.col(f) for f in fields]))).alias("a")
+    )
+    out = arr.select(F.posexplode("a").alias("pos", "r"))
+    return out.select(
+        (F.col("pos") + 1).cast("int").alias("rank"), *[F.col(f"r.{f}").alias(f) for f in fields]
+    )
+
+
 def largest_datasets_topk(raw: DataFrame, commits: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` datasets with the most current bytes (ties by id)."""
     top = (
@@ -417,10 +429,9 @@ def largest_datasets_topk(raw: DataFrame, commits: DataFrame, k: int = 20) -> Da
         .orderBy(F.desc("total_bytes"), F.asc("dataset_id"))
         .limit(k)
     )
-    # The rank window sees only the k rows left by the limit.
-    w = Window.orderBy(F.desc("total_bytes"), F.asc("dataset_id"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "dataset_id", "total_bytes"
+    return _rank_top(
+        top, F.struct((-F.col("total_bytes")).alias("b"), F.col("dataset_id").alias("d")),
+        ["dataset_id", "total_bytes"],
     )
 
 
@@ -438,11 +449,10 @@ def largest_files_topk(raw: DataFrame, commits: DataFrame, k: int = 100) -> Data
         .orderBy(*order)
         .limit(k)
     )
-    # The rank window sees only the k rows left by the limit.
-    w = Window.orderBy(*order)
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "dataset_id", "path", "size"
+    key = F.struct(
+        (-F.col("size")).alias("s"), F.col("dataset_id").alias("d"), F.col("path").alias("p")
     )
+    return _rank_top(top, key, ["dataset_id", "path", "size"])
 
 
 def subject_counts_per_version(raw: DataFrame) -> DataFrame:
