@@ -51,7 +51,7 @@ def current_registry(whereis: DataFrame, table: str) -> DataFrame:
     """Web-remote ``dataset_id, key, url`` rows: the maintained registry
     table when it exists, else the distinct rows of the registry dump."""
     spark = whereis.sparkSession
-    if read_if_exists(spark, f"{table}/_log") is not None:
+    if read_if_exists(spark, f"{table}/log") is not None:
         return read_published(spark, table, "dataset_id string, key string, url string", ["dataset_id"])
     return urls.web_rows(whereis).select("dataset_id", "key", "url").distinct()
 
@@ -66,7 +66,7 @@ def run_url_plan_apply(whereis: DataFrame, table: str) -> DataFrame:
     """
     spark = whereis.sparkSession
     current = current_registry(whereis, table)
-    fresh = read_if_exists(spark, f"{table}/_log") is None
+    fresh = read_if_exists(spark, f"{table}/log") is None
     applied = urls.url_plan_apply(current.withColumn("remote_uuid", F.lit(urls.WEB_REMOTE_UUID)))
     if fresh:
         return publish_and_read(applied, table, ["dataset_id"])

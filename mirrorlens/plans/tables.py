@@ -79,7 +79,7 @@ def publish_table(
     """Write ``df`` as a new committed version of the table at ``path``.
 
     Data goes to ``<path>/data/publish_run=<run>`` (partitioned by ``partition_by``),
-    then one row naming the run is appended to ``<path>/_log``.  Nothing
+    then one row naming the run is appended to ``<path>/log``.  Nothing
     already in the table is rewritten or deleted; :func:`read_published`
     takes, per partition value, the newest logged run, so a new version of a
     partition replaces the old one for readers, and a run stopped before its
@@ -94,7 +94,7 @@ def publish_table(
     spark.createDataFrame(
         [(run, ",".join(partition_by))], f"{VERSION_COLUMN} string, partition_by string"
     ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
-        f"{path}/_log"
+        f"{path}/log"
     )
     return run
 
@@ -113,7 +113,7 @@ def read_published(
     cols = empty.columns
     stored = StructType(empty.schema.fields + [StructField(VERSION_COLUMN, StringType())])
     log = read_if_exists(
-        spark, f"{path}/_log", f"{VERSION_COLUMN} string, partition_by string, committed_at timestamp"
+        spark, f"{path}/log", f"{VERSION_COLUMN} string, partition_by string, committed_at timestamp"
     )
     data = read_if_exists(spark, f"{path}/data", stored)
     if log is None or data is None:
@@ -218,7 +218,7 @@ MERGE_LOG = (
 
 
 def _merge_log(spark: SparkSession, table: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{table}/_merged", MERGE_LOG)
+    return read_if_exists(spark, f"{table}/merge_log", MERGE_LOG)
 
 
 def _live_rows(
@@ -362,7 +362,7 @@ def merge_current_snapshot(
         F.coalesce("n_update", F.lit(0)).cast("bigint").alias("n_update"),
         F.coalesce("n_delete", F.lit(0)).cast("bigint").alias("n_delete"),
     )
-    entries.write.mode("append").parquet(f"{table}/_merged")
+    entries.write.mode("append").parquet(f"{table}/merge_log")
     return _merge_log(spark, table).filter(F.col("run") == run)
 
 
@@ -381,24 +381,24 @@ def ingest_new_snapshots(
     run redoes.  Returns the log rows written by this run.
     """
     run = new_run_id()
-    log = read_if_exists(spark, f"{table}/_ingested")
+    log = read_if_exists(spark, f"{table}/ingest_log")
     versions = commits.select("dataset_id", F.col("committish").alias("version_id")).distinct()
     if log is not None:
         versions = versions.join(log, ["dataset_id", "version_id"], "left_anti")
     rows = normalize_manifest(raw, versions).withColumn("run", F.lit(run))
     rows.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
     _log_ingested(versions.select("dataset_id", "version_id", F.lit(run).alias("run")), table)
-    return spark.read.parquet(f"{table}/_ingested").filter(F.col("run") == run)
+    return spark.read.parquet(f"{table}/ingest_log").filter(F.col("run") == run)
 
 
 def _log_ingested(entries: DataFrame, table: str) -> None:
     """Commit an ingest run: append its log rows (the last step of a run)."""
-    entries.write.mode("append").parquet(f"{table}/_ingested")
+    entries.write.mode("append").parquet(f"{table}/ingest_log")
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Normalized manifest rows of all logged (committed) ingest runs."""
-    log = read_if_exists(spark, f"{table}/_ingested")
+    log = read_if_exists(spark, f"{table}/ingest_log")
     if log is None:
         return spark.createDataFrame(
             [],

@@ -72,7 +72,7 @@ def test_upload_report_resumes_after_a_stop(spark, small, out, monkeypatch):
     # the next run writes only the others and keeps the first one's files
     summary = run(t.commits)
     assert sorted(r["dataset_id"] for r in summary.collect()) == all_ids
-    assert spark.read.parquet(f"{out}/_done").count() == len(all_ids)  # nothing twice
+    assert spark.read.parquet(f"{out}/done").count() == len(all_ids)  # nothing twice
     ledger = {r["dataset_id"]: r["run"] for r in report.read_upload_ledger(spark, out).collect()}
     assert ledger[all_ids[0]] == first[0]["run"]
     for ds, run_id in ledger.items():
@@ -81,7 +81,7 @@ def test_upload_report_resumes_after_a_stop(spark, small, out, monkeypatch):
             assert len(glob.glob(f"{folder}/kind={kind}/dataset_id={ds}/part-*")) == 1
     # a further run finds nothing to do
     run(t.commits)
-    assert spark.read.parquet(f"{out}/_done").count() == len(all_ids)
+    assert spark.read.parquet(f"{out}/done").count() == len(all_ids)
 
 
 def test_release_marks_are_added_once(spark, small, out):
