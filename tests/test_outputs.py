@@ -365,3 +365,12 @@ def test_ingest_writers_quarantine_bad_rows(spark, out):
     }
     quarantined = tables.read_published(spark, f"{out}/assets/quarantine", "dataset_id string, version_id string, assets_json string")
     assert [r["version_id"] for r in quarantined.collect()] == ["v2"]
+
+
+def test_partition_filter_with_two_columns(spark):
+    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "ds string, day int")
+    table = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 2, "z"), ("b", 1, "w")], "ds string, day int, v string")
+    kept = table.filter(tables.partition_filter(batch, ["ds", "day"]))
+    assert sorted(r["v"] for r in kept.collect()) == ["x", "z"]
+    empty = spark.createDataFrame([], "ds string, day int")
+    assert table.filter(tables.partition_filter(empty, ["ds", "day"])).count() == 0
