@@ -2,12 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mirrorlens.llm import license_scan as licenses
 from mirrorlens.llm import near_duplicates as duplicates
+from mirrorlens.llm import pieces, pseudonyms, token_archive, toxicity
 from mirrorlens.llm.tables import read
 
+# A key for trials; pass a secret one of your own to keep pseudonyms private.
+PSEUDONYM_KEY = "mirrorlens"
+
+
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(doc_id: Column) -> Column:
+    """One of five folds (0 to 4), from the id's text alone."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5
+
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Usual license notices in every document."""
+    return licenses.license_scan(read(spark, root, "documents"), licenses.notices(spark))
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced."""
+    return pseudonyms.pseudonymise(read(spark, root, "documents"), PSEUDONYM_KEY)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from learning."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = toxicity.fit_toxicity(documents, labels.where(fold(F.col("doc_id")) != 0))
+    scores = toxicity.toxicity_scores(documents, model)
+    return scores.select(
+        "doc_id",
+        (fold(F.col("doc_id")) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def subword_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    model = tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(read(spark, root, "documents").select("doc_id", "text"), model)
+    decoded = pieces.decode_pieces(encoded, model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "ids", same.alias("lossless"))
+
+
+def token_archive_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in a token archive written from all."""
+    shards = token_archive.write_token_archive(read(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
+    return token_archive.read_token_archive(shards)
