@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorlens.llm import block_search, vector_graph
 from mirrorlens.llm import license_scan as licenses
 from mirrorlens.llm import near_duplicates as duplicates
 from mirrorlens.llm import pieces, pseudonyms, token_archive, toxicity
@@ -67,3 +68,13 @@ def token_archive_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document in a token archive written from all."""
     shards = token_archive.write_token_archive(read(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
     return token_archive.read_token_archive(shards)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the 20 nearest vectors of every twentieth one, by inner product."""
+    return vector_graph.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def highest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth vector."""
+    return block_search.exact_search(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
