@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorlens.functions.joins import broadcast_if_small
 from mirrorlens.llm.components import connected_components
 from mirrorlens.llm.sketches import band_keys, minima
 from mirrorlens.llm.tables import staged
@@ -166,3 +167,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each near-duplicate component, the one with the smallest doc_id.
+
+    Only the ids to drop are joined, so the texts stay where they are. Of rows
+    that repeat a doc_id one stays; rows without an id all stay.
+    """
+    dropped = staged(near_duplicates(documents).where("not kept").select("doc_id").distinct(), "dropped")
+    left = documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)
+    repeated = left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = staged(repeated, "repeated")
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(single)

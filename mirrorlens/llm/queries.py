@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mirrorlens.llm import block_search, vector_graph
 from mirrorlens.llm import license_scan as licenses
 from mirrorlens.llm import near_duplicates as duplicates
-from mirrorlens.llm import pieces, pseudonyms, token_archive, toxicity
+from mirrorlens.llm import language_model, mixing, pieces, pseudonyms, token_archive, toxicity
 from mirrorlens.llm.tables import read
 
 # A key for trials; pass a secret one of your own to keep pseudonyms private.
@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
     model = toxicity.fit_toxicity(documents, labels.where(fold(F.col("doc_id")) != 0))
-    scores = toxicity.toxicity_scores(documents, model)
+    scores = documents.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scores.select(
         "doc_id",
         (fold(F.col("doc_id")) == 0).alias("held_out"),
@@ -78,3 +78,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def highest_scores(spark: SparkSession, root: str) -> DataFrame:
     """The 5 highest integer inner products of every fiftieth vector."""
     return block_search.exact_search(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling probability of every document in a mix balanced by source, language and topic."""
+    text = F.col("text")
+    attributes = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(text)}
+    mixed = mixing.mix_documents(read(spark, root, "documents"), attributes)
+    return mixed.select(
+        "doc_id", "source", "lang", mixing.topic(text).alias("topic"),
+        F.col("mix_tokens").alias("n_tokens"), F.col("mix_probability").alias("probability"), F.col("mix_kept").alias("kept"),
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document; a fifth of them is held out from learning."""
+    return language_model.language_model_scores(read(spark, root, "documents"), fold(F.col("doc_id")) == 1)

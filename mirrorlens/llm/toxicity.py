@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlens.llm.words import text_slices, word_hashes, words_of
@@ -161,24 +161,22 @@ def fit_toxicity(
     return ToxicityModel(chosen[w != 0], w[w != 0], float(b))
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) of every document, from its whole text and nothing else.
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """Score of each whole ``text`` between 0 and 1, from its words and nothing else.
 
-    ``score`` lies between 0 and 1. A null or empty text has the score of a
-    text without any telling word.
+    A null or empty text has the score of a text without any telling word.
     """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0)]
+        for part in text_slices([pa.record_batch({"text": texts})], "text"):
             total = np.zeros(part.num_rows)
             if len(model.hashes):
                 owner, hashes = _texts_of_words(part.column("text"))
                 place = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
                 total = np.bincount(owner, model.weights[place] * (model.hashes[place] == hashes), part.num_rows)
-            yield pa.record_batch(
-                {"doc_id": part.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(total + model.bias, -500, 500)))}
-            )
+            found.append(1 / (1 + np.exp(-np.clip(total + model.bias, -500, 500))))
+        return pa.array(np.concatenate(found))
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, score double"
-    )
+    return score(text)
