@@ -26,7 +26,7 @@ IDENTITY_TERMS = (
     ("old", "young"),
     ("disabled", "blind", "deaf"),
 )
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 LEAST_TEXTS = 5
 SCREENED_WORDS = 2_000
 
