@@ -546,7 +546,7 @@ def snapshot_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
 def backup_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-run error alerts from the log table."""
     work = scratch_path(spark, "backup_alerts")
-    src = incremental.file_stream(spark, root, LOG_LINES, "log_lines.parquet")
+    src = incremental.table_stream(spark, root, "log_lines", LOG_LINES)
     q = incremental.start(incremental.backup_alerts(src), f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return incremental.alerts_view(incremental.read_upserts(spark, f"{work}/out", ["run"]))
@@ -555,7 +555,7 @@ def backup_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 def error_rate_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming error, noise and total lines per UTC hour."""
     work = scratch_path(spark, "error_rate")
-    src = incremental.file_stream(spark, root, LOG_LINES, "log_lines.parquet")
+    src = incremental.table_stream(spark, root, "log_lines", LOG_LINES)
     q = incremental.start(incremental.error_rate_hourly(src), f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return incremental.read_upserts(spark, f"{work}/out", ["hour"])
@@ -564,7 +564,7 @@ def error_rate_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
 def latest_commit_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming latest backup commit per dataset."""
     work = scratch_path(spark, "latest_commit")
-    src = incremental.file_stream(spark, root, COMMITS, "commits.parquet")
+    src = incremental.table_stream(spark, root, "commits", COMMITS)
     q = incremental.start(incremental.latest_commit(src), f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return incremental.read_upserts(spark, f"{work}/out", ["dataset_id"])
@@ -573,7 +573,7 @@ def latest_commit_stream(spark: SparkSession, root: str) -> DataFrame:
 def registry_change_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming draft-URL migration plan from registry rows."""
     work = scratch_path(spark, "registry_changes")
-    src = incremental.file_stream(spark, root, WHEREIS, "whereis.parquet")
+    src = incremental.table_stream(spark, root, "whereis", WHEREIS)
     q = incremental.start_registry_changes(src, f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return spark.read.schema(

@@ -150,11 +150,14 @@ def approx_archive_bytes_by_remote(
         .groupBy("dataset_id", "key")
         .agg(F.max("bytesize").alias("size"))
     )
-    return (
+    estimate = (
         held.join(sizes, ["dataset_id", "key"], "left")
         .groupBy("remote_name")
         .agg(F.sum(F.coalesce(F.col("size") / p, F.lit(0.0))).alias("est_bytes"))
     )
+    # A remote without a sampled key still has a row.
+    every = whereis.select("remote_name").distinct().withColumn("est_bytes", F.lit(0.0))
+    return every.unionByName(estimate).groupBy("remote_name").agg(F.sum("est_bytes").alias("est_bytes"))
 
 
 def exact_archive_bytes_by_remote(whereis: DataFrame, raw: DataFrame) -> DataFrame:

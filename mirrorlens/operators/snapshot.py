@@ -25,6 +25,7 @@ from mirrorlens.functions.columns import (
     top_component,
     utc_date,
 )
+from mirrorlens.functions.joins import broadcast_if_small
 from mirrorlens.functions.sql import (
     BACKUP,
     CURRENT,
@@ -49,7 +50,7 @@ def restrict_versions(raw: DataFrame, versions: DataFrame | None) -> DataFrame:
     if versions is None:
         return raw
     v = versions.select("dataset_id", "version_id").distinct()
-    return raw.join(v, ["dataset_id", "version_id"], "left_semi")
+    return raw.join(broadcast_if_small(v), ["dataset_id", "version_id"], "left_semi")
 
 
 def normalize_manifest(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -116,7 +117,7 @@ def paired_files(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     ends = _pair_ends(pairs)
     files = normalize_manifest(raw, ends)
-    return files.join(ends, ["dataset_id", "version_id"])
+    return files.join(broadcast_if_small(ends), ["dataset_id", "version_id"])
 
 
 def pair_key_counts(files: DataFrame) -> DataFrame:

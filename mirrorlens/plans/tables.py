@@ -73,6 +73,14 @@ INGESTED_DATA = (
 )
 
 
+def regrouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of a table partition together, large ones split by size.
+
+    Without this every task would write a file of its own into every partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def publish_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), run: str | None = None
 ) -> str:
@@ -87,7 +95,7 @@ def publish_table(
     """
     spark = df.sparkSession
     run = run or new_run_id()
-    w = df.write.mode("errorifexists")
+    w = regrouped(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{path}/data/{VERSION_COLUMN}={run}")
@@ -184,7 +192,7 @@ def append_new_rows(
         if partition_by:
             old = old.filter(partition_filter(new, partition_by))
         new = new.join(old.distinct(), cols, "left_anti")
-    w = new.write.mode("append")
+    w = regrouped(new, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -343,7 +351,7 @@ def merge_current_snapshot(
         "action",
         F.lit(run).alias("run"),
     )
-    rows.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
+    regrouped(rows, ["dataset_id"]).write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
 
     written = spark.read.schema(CURRENT_DATA).parquet(f"{table}/data").filter(F.col("run") == run)
     counts = written.groupBy("dataset_id").agg(
@@ -386,7 +394,7 @@ def ingest_new_snapshots(
     if log is not None:
         versions = versions.join(log, ["dataset_id", "version_id"], "left_anti")
     rows = normalize_manifest(raw, versions).withColumn("run", F.lit(run))
-    rows.write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
+    regrouped(rows, ["dataset_id"]).write.mode("append").partitionBy("run", "dataset_id").parquet(f"{table}/data")
     _log_ingested(versions.select("dataset_id", "version_id", F.lit(run).alias("run")), table)
     return spark.read.parquet(f"{table}/ingest_log").filter(F.col("run") == run)
 

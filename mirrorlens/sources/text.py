@@ -99,8 +99,8 @@ def read_tag_lines(spark: SparkSession, path: str, dataset_pattern: str = r"([0-
     Each line is ``<ISO-8601 creation time with offset> <tag name>`` (split
     at the first space, so names keep any later spaces), one listing file
     per dataset whose id is the first group of ``dataset_pattern`` matched
-    against the file name.  The tag's commit is not part of a listing, so
-    ``committish`` is null.
+    against the file name.  A listing names no commit, so the tag itself is the
+    ``committish``: manifests listed at a tag carry its name.
     """
     df = spark.read.text(path)
     parts = F.split(F.col("value"), " ", 2)
@@ -110,7 +110,7 @@ def read_tag_lines(spark: SparkSession, path: str, dataset_pattern: str = r"([0-
     rows = df.filter(F.trim("value") != "").select(
         F.regexp_extract(_file(), dataset_pattern, 1).alias("dataset_id"),
         parts.getItem(1).alias("tag"),
-        F.lit(None).cast("string").alias("committish"),
+        parts.getItem(1).alias("committish"),
         F.to_timestamp(stamp).alias("created"),
         tz.alias("tz_offset"),
     )

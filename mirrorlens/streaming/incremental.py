@@ -45,6 +45,16 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` as a stream, be it one file or a folder of part files.
+
+    New part files of a folder are picked up as they arrive. The path is given
+    as a pattern that only the table's own name matches, because a stream takes
+    a plain path for a folder.
+    """
+    return file_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema)
+
+
 def _batch_committed(spark: SparkSession, folder: str) -> bool:
     """Whether some attempt below ``folder`` finished its commit."""
     jvm = spark.sparkContext._jvm

@@ -286,6 +286,32 @@ def test_report_window_bounds_follow_the_given_window(spark, small):
             assert a["unique_assets"] == b["unique_assets"]
 
 
+def test_stream_of_a_folder_table_takes_up_new_part_files(spark, small, out):
+    rows = small.whereis.repartition(3)
+    schema = rows.schema
+    rows.write.parquet(f"{out}/root/whereis.parquet")
+
+    def seen() -> int:
+        stream = incremental.table_stream(spark, f"{out}/root", "whereis", schema)
+        run = (
+            stream.writeStream.format("parquet").option("path", f"{out}/copy").option("checkpointLocation", f"{out}/state")
+            .trigger(availableNow=True).start()
+        )
+        run.awaitTermination()
+        return spark.read.schema(schema).parquet(f"{out}/copy").count()
+
+    n = rows.count()
+    assert seen() == n
+    small.whereis.limit(5).write.mode("append").parquet(f"{out}/root/whereis.parquet")
+    assert seen() == n + 5
+
+
+def test_partitioned_tables_get_few_files(spark, out):
+    rows = spark.range(4000, numPartitions=32).selectExpr("cast(id % 5 as string) as dataset_id", "id")
+    tables.publish_table(rows, out, ["dataset_id"])
+    assert len(spark.read.parquet(f"{out}/data").inputFiles()) <= 10
+
+
 def test_markdown_rendering_rules(spark):
     from tests.fixtures import asset_md, commits, dataset_md, manifest, tags
 
@@ -302,13 +328,13 @@ def test_markdown_rendering_rules(spark):
     rep = report.change_report(c, t, raw, dm, am)
     md = {r["dataset_id"]: r["markdown"] for r in report.render_markdown(rep).collect()}
     a, b = md["A"], md["B"]
-    assert a.startswith("# Changes in dataset A from 2024-01-01 to 2024-01-02")
-    assert "No change in assets" in a  # nothing added, removed or duplicated
-    assert "* **Species:** [data not available]" in a  # no assets summary
-    assert "* **Specimen Types:** [none]" in a  # an empty asset list
-    assert "    * 0.240101.0000 (2024-01-01 12:00:00+00:00)" in a
-    assert "No changes since version 0.240101.0000" in a
-    assert "**No changes in the given timeframe**" in b  # a single backup commit
+    assert a.startswith("# Dataset A\n\nBackups since 2024-01-01, until 2024-01-02.")
+    assert "The files are the same in both." in a  # nothing added, removed or duplicated
+    assert "| species | unknown | unknown |  |  |" in a  # no assets summary
+    assert "| specimens | none | none |  |  |" in a  # an empty asset list
+    assert "Releases: 0.240101.0000 on 2024-01-01 12:00:00+00:00." in a
+    assert "Unchanged since release 0.240101.0000." in a
+    assert "nothing to compare" in b  # a single backup commit
 
 
 def test_incremental_ingest_redoes_a_run_stopped_before_its_log(spark, small, out, monkeypatch):
