@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlens.llm import recurrent
-from mirrorlens.llm.tables import staged
+from mirrorlens.llm.tables import small_table, staged
 from mirrorlens.llm.words import text_slices, word_hashes, words_of
 
 # Frequent words whose counts every task holds (4 MB); all others are joined.
@@ -60,10 +60,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """The frequent part of a table (word, n), cut by count so that its size is bounded."""
     total = counts.agg(F.sum("n"), F.count("*")).first()
     level = F.floor(F.log2("n") * 16).cast("int")
-    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()  # some hundred rows
+    levels = small_table(counts.groupBy(level.alias("level")).count(), 64 * 16 + 1).sort_values("level", ascending=False)
     fits = levels["level"][levels["count"].cumsum() <= HEAD_WORDS]
     frequent = (level >= int(fits.min() if len(fits) else 2**30)) | (F.col("word") == int(END))
-    head = counts.where(frequent).toPandas()
+    head = small_table(counts.where(frequent), HEAD_WORDS + 1)
     head = head.assign(word=head["word"].to_numpy(np.int64).view(np.uint64)).sort_values(["n", "word"], ascending=[False, True])
     if int(END) not in set(head["word"]):
         head = pd.concat([head, pd.DataFrame({"word": np.array([END]), "n": [0]})])
@@ -138,7 +138,7 @@ def train_model(texts: DataFrame, v: Vocabulary, rate: float = 0.1) -> dict[str,
 
         copies = staged(texts.where((turn >= first) & (turn < last)).select("text").mapInArrow(learn, schema), "model_copies")
         means = copies.groupBy("chunk", "part").applyInPandas(_mean, schema).groupBy("chunk").applyInPandas(_mean, schema)
-        found = means.toPandas().sort_values("chunk")
+        found = small_table(means, 2 * _flat(weights).size // CHUNK + 1).sort_values("chunk")
         if len(found):
             flat = np.concatenate(found["values"].to_list()).astype(np.float32)
             weights, memory = (_shaped(x, weights) for x in np.split(flat, 2))

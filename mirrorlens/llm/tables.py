@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlens.session import scratch_path
@@ -29,3 +30,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_table(df: DataFrame, max_rows: int) -> pd.DataFrame:
+    """The rows of a table whose size is bounded by a parameter; more than ``max_rows`` are an error."""
+    rows = df.limit(max_rows + 1).toArrow().to_pandas()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows")
+    return rows

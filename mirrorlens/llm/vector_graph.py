@@ -52,7 +52,8 @@ def beam_search(x: np.ndarray, edges: np.ndarray, points: np.ndarray, beam: int
         place = open_[active].argmax(1)
         open_[active, place] = False
         near = np.full((len(points), edges.shape[1]), -1)
-        near[active] = edges[rows[active, place]]
+        near[active] = np.sort(edges[rows[active, place]], axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1  # edges may repeat
         near[np.take_along_axis(seen, near, 1)] = -1
         np.put_along_axis(seen, near, True, 1)
         rows, dist = np.hstack([rows, near]), np.hstack([dist, _distances(x, near, points)])
