@@ -147,7 +147,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     pairs = staged(spokes.select("centre", "doc_id").distinct(), "pairs")
     compared = pairs.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    texts = documents.join(compared, "doc_id", "left_semi")
+    texts = documents.join(broadcast_if_small(compared), "doc_id", "left_semi")  # ids, so the texts need no shuffle
     sets = staged(texts.mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle_sets")
     first, second = sets.toDF("centre", "a_set"), sets.toDF("doc_id", "b_set")
     links = staged(
