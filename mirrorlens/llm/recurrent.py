@@ -143,7 +143,7 @@ def _way_back(w: dict[str, np.ndarray], given: np.ndarray, first: np.ndarray, tr
     return {"state": state, "input": (rows, np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], begin))}
 
 
-def train(w: dict[str, np.ndarray], memory: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, end: int, rate: float, n_lanes: int = 128) -> None:
+def train(w: dict[str, np.ndarray], memory: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, end: int, rate: float, n_lanes: int = 256) -> None:
     """One pass of truncated backpropagation over texts; changes ``w`` and the step memory in place.
 
     States are carried from window to window, slopes are not.

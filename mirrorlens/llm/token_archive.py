@@ -39,6 +39,9 @@ SHARD_DDL = "part int, number int, n_tokens long, doc_ids array<long>, sizes arr
 HEADER = struct.Struct("<4sIQ")  # name, number of planes, number of tokens
 NAME = b"WVM1"
 STEP = 512
+# Distinct words whose ids a process keeps (about 150 MB), and how many are encoded at once.
+CACHED_WORDS = 600_000
+GROUP_WORDS = 500
 
 
 class WaveletMatrix:
@@ -140,20 +143,53 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class WordIds:
+    """Ids of the words met so far, so that a process encodes a repeated word only once."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = _tokenizer(tokenizer)
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.sizes, self.flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, words: list[str]) -> None:
+        groups = [words[i : i + GROUP_WORDS] for i in range(0, len(words), GROUP_WORDS)]
+        found = self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
+        sizes = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(g)) for e, g in zip(found, groups, strict=True)]
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
+        self.sizes = np.concatenate([self.sizes, *sizes])
+        self.flat = np.concatenate([self.flat, *(np.array(e.ids, np.uint32) for e in found)])
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The number of each word, an index of ``sizes``."""
+        new = [w for w in words if w not in self.places]
+        if len(self.places) + len(new) > CACHED_WORDS:
+            self.forget()
+            new = words
+        if new:
+            self.learn(new)
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    return WordIds(tokenizer)
+
+
 def token_ids(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text starts (one place more than texts).
 
     The tokenizer must cut at white space and drop it. Then each distinct word
     needs encoding only once.
     """
-    words = words_of(texts, lower=False)
-    found = [e.ids for e in _tokenizer(tokenizer).encode_batch_fast(words.distinct.to_pylist(), add_special_tokens=False)]
-    size = np.array([len(x) for x in found], np.int64)
-    flat = np.fromiter((i for x in found for i in x), np.uint32, size.sum())
-    n = size[words.codes] if len(words.codes) else np.zeros(0, np.int64)
+    words, known = words_of(texts, lower=False), _word_ids(tokenizer)
+    numbers = known.find(words.distinct.to_pylist())[words.codes] if len(words.codes) else np.zeros(0, np.int64)
+    n = known.sizes[numbers]
     ends = np.concatenate([[0], np.cumsum(n)])
-    first = (np.cumsum(size) - size)[words.codes] if len(words.codes) else n
-    return flat[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])], ends[words.starts]
+    first = (np.cumsum(known.sizes) - known.sizes)[numbers]
+    return known.flat[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])], ends[words.starts]
 
 
 def write_token_archive(documents: DataFrame, tokenizer: str, end_id: int = 1, name: str = "token_archive") -> DataFrame:
