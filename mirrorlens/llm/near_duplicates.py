@@ -115,6 +115,16 @@ def _rest(spokes: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def single_rows(documents: DataFrame) -> DataFrame:
+    """One row of each doc_id; rows without an id all stay. Only rows that repeat an id are shuffled."""
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = staged(repeated, "repeated")
+    if repeated.isEmpty():
+        return documents
+    single = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(broadcast_if_small(repeated), "doc_id", "left_anti").unionByName(single)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -141,15 +151,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     copies = staged(full.groupBy("content").agg(F.min("doc_id").alias("first")), "distinct_sets")
     distinct = full.join(copies, (full["content"] == copies["content"]) & (full["doc_id"] == copies["first"]), "left_semi")
-    members = staged(distinct.select("doc_id", F.explode("keys").alias("key")).distinct(), "bands")
-    centres = members.groupBy("key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    spokes = staged(members.join(centres.drop("n"), "key").where("doc_id <> centre"), "spokes")
-
-    pairs = staged(spokes.select("centre", "doc_id").distinct(), "pairs")
-    compared = pairs.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
+    members = staged(distinct.select("doc_id", "n_shingles", F.explode("keys").alias("key")).distinct(), "bands")
+    centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first"), F.count("*").alias("n"))
+    centres = centres.where("n > 1").select("key", F.col("first.doc_id").alias("centre"), F.col("first.n_shingles").alias("n_centre"))
+    spokes = staged(members.join(centres, "key").where("doc_id <> centre"), "spokes")
+
+    # Sets whose sizes differ too much cannot be similar, whatever they share.
+    least, most = F.least("n_shingles", "n_centre"), F.greatest("n_shingles", "n_centre")
+    pairs = staged(spokes.where(100 * least >= PERCENT * most).select("centre", "doc_id").distinct(), "pairs")
+    compared = spokes.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
     texts = documents.join(broadcast_if_small(compared), "doc_id", "left_semi")  # ids, so the texts need no shuffle
-    sets = staged(texts.mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle_sets")
-    first, second = sets.toDF("centre", "a_set"), sets.toDF("doc_id", "b_set")
+    sets = staged(single_rows(texts).mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
+    second = sets.toDF("doc_id", "b_set")
+    first = sets.toDF("centre", "a_set").join(broadcast_if_small(pairs.select("centre").distinct()), "centre", "left_semi")
     links = staged(
         pairs.join(second, "doc_id")
         .join(first, "centre")
@@ -176,10 +190,4 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     that repeat a doc_id one stays; rows without an id all stay.
     """
     dropped = staged(near_duplicates(documents).where("not kept").select("doc_id").distinct(), "dropped")
-    left = documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)
-    repeated = left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = staged(repeated, "repeated")
-    if repeated.isEmpty():
-        return left
-    single = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(single)
+    return single_rows(documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns))
