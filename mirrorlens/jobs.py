@@ -248,9 +248,13 @@ def metadata_document_tree_repair(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
-def _report(spark: SparkSession, root: str) -> DataFrame:
+# The reports take an optional window: from_ts (inclusive) to to_ts (exclusive).
+Time = datetime | str | None
+
+
+def _report(spark: SparkSession, root: str, from_ts: Time, to_ts: Time) -> DataFrame:
     t = _t(spark, root)
-    return report.change_report(t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md)
+    return report.change_report(t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md, from_ts, to_ts)
 
 
 def change_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -259,27 +263,27 @@ def change_flags(spark: SparkSession, root: str) -> DataFrame:
     return report.change_flags(t.commits, t.manifest_raw, t.dataset_md, t.asset_md)
 
 
-def change_report(spark: SparkSession, root: str) -> DataFrame:
+def change_report(spark: SparkSession, root: str, from_ts: Time = None, to_ts: Time = None) -> DataFrame:
     """Nested per-dataset change report: range delta, versions and since-latest delta."""
-    return _report(spark, root)
+    return _report(spark, root, from_ts, to_ts)
 
 
-def render_report_markdown(spark: SparkSession, root: str) -> DataFrame:
+def render_report_markdown(spark: SparkSession, root: str, from_ts: Time = None, to_ts: Time = None) -> DataFrame:
     """Each dataset's change report as markdown text."""
-    return report.render_markdown(_report(spark, root))
+    return report.render_markdown(_report(spark, root, from_ts, to_ts))
 
 
-def report_json_export(spark: SparkSession, root: str) -> DataFrame:
+def report_json_export(spark: SparkSession, root: str, from_ts: Time = None, to_ts: Time = None) -> DataFrame:
     """Each dataset's change report as one JSON and one YAML document; writes both per dataset."""
-    return outputs.run_report_export(_report(spark, root), scratch_path(spark, "report_export"))
+    return outputs.run_report_export(_report(spark, root, from_ts, to_ts), scratch_path(spark, "report_export"))
 
 
-def upload_change_report(spark: SparkSession, root: str) -> DataFrame:
+def upload_change_report(spark: SparkSession, root: str, from_ts: Time = None, to_ts: Time = None) -> DataFrame:
     """Writes JSON and markdown reports per dataset, resumably; returns their summary rows."""
     t = _t(spark, root)
     return report.run_upload_change_report(
         t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md,
-        scratch_path(spark, "upload_change_report"),
+        scratch_path(spark, "upload_change_report"), from_ts, to_ts,
     )
 
 

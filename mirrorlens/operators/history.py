@@ -8,8 +8,9 @@ heavy manifest work elsewhere never shuffles by dataset alone.
 from __future__ import annotations
 
 import re
-
 from datetime import datetime
+from email.utils import parsedate_to_datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,24 @@ COMMIT_INFO = ("committish", "short_id", "created", "tz_offset")
 _HAS_OFFSET = re.compile(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
 
 
+def parse_time(text: str, zone: str = "UTC") -> datetime:
+    """An instant from text: ISO 8601, with or without a time, or a mail date
+    (``Wed, 22 Sep 2021 14:21:43 -0400``).  Without an offset it is the wall
+    time in ``zone``."""
+    text = text.strip()
+    if re.search(r"[A-Za-z]{3}", text):
+        parsed = parsedate_to_datetime(text)
+    else:
+        parsed = datetime.fromisoformat(re.sub(r"\s+([+-][0-9:]+|Z)$", r"\1", text))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=ZoneInfo(zone))
+
+
 def time_bound(value: datetime | str, zone: str = "UTC") -> Column:
     """An instant from a window bound.
 
     Text is read in any layout Spark's timestamp cast accepts (a date alone
     means its midnight, a space or ``T`` before the time, optional seconds
-    and fraction).  Text with an offset or ``Z`` is that instant; text
+    and fraction) or as a mail date.  Text with an offset or ``Z`` is that instant; text
     without one, and a naive ``datetime``, is the wall time in ``zone``.
     """
     if isinstance(value, datetime):
@@ -43,6 +56,8 @@ def time_bound(value: datetime | str, zone: str = "UTC") -> Column:
             return F.lit(value)
         value = value.isoformat(sep=" ")
     text = value.strip()
+    if re.search(r"[A-Za-z]{3}", text):
+        return F.lit(parse_time(text, zone))
     if _HAS_OFFSET.search(text):
         return F.lit(text).cast("timestamp")
     return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), zone)

@@ -194,6 +194,14 @@ def run_loose_unit_attach(unit_rows: DataFrame, out: str) -> DataFrame:
     return publish_and_read(units.loose_unit_attach_plan(unit_rows), out)
 
 
+def run_unit_ids_by_path(api_assets: DataFrame, requests: DataFrame, out: str) -> DataFrame:
+    """Write the requested paths' unit ids, and apart from them the requests
+    whose path has several ids; returns the former."""
+    resolved, conflicts = units.unit_ids_by_path(api_assets, requests)
+    publish_table(conflicts, f"{out}/conflicts")
+    return publish_and_read(resolved, f"{out}/resolved")
+
+
 def run_unit_sync_selection(
     api_assets: DataFrame,
     requests: DataFrame,

@@ -123,6 +123,23 @@ _ANNEX_WHEREIS = (
 )
 
 
+def _registry_lines(spark: SparkSession, path: str, dataset_pattern: str) -> DataFrame:
+    """``dataset_id, line, r``: each line of registry dumps with its parsed entry; ``r.broken`` where it does not parse."""
+    options = {"columnNameOfCorruptRecord": "broken"}
+    return spark.read.text(path).filter(F.trim("value") != "").select(
+        F.regexp_extract(_file(), dataset_pattern, 1).alias("dataset_id"),
+        F.col("value").alias("line"),
+        F.from_json("value", _ANNEX_WHEREIS + ", broken string", options).alias("r"),
+    )
+
+
+def broken_registry_lines(
+    spark: SparkSession, path: str, dataset_pattern: str = r"([0-9]{6})[^/]*$"
+) -> DataFrame:
+    """``dataset_id, line``: the lines of registry dumps that :func:`read_registry_dump` cannot read."""
+    return _registry_lines(spark, path, dataset_pattern).filter("r.broken is not null").select("dataset_id", "line")
+
+
 def read_registry_dump(
     spark: SparkSession, path: str, dataset_pattern: str = r"([0-9]{6})[^/]*$"
 ) -> DataFrame:
@@ -132,14 +149,10 @@ def read_registry_dump(
     "description", "urls": [...]}]}``; the dataset id comes from the dump's
     file name.  One row per key, remote and URL, and one row with a null URL
     for a remote that holds the key without URLs.  Lines that do not parse
-    are dropped by the permissive reader into no rows.
+    give no rows; :func:`broken_registry_lines` returns them.
     """
-    df = spark.read.schema(_ANNEX_WHEREIS).option("mode", "DROPMALFORMED").json(path)
-    remotes = df.select(
-        F.regexp_extract(_file(), dataset_pattern, 1).alias("dataset_id"),
-        "key",
-        F.explode("whereis").alias("r"),
-    )
+    lines = _registry_lines(spark, path, dataset_pattern).filter("r.broken is null")
+    remotes = lines.select("dataset_id", "r.key", F.explode("r.whereis").alias("r"))
     rows = remotes.select(
         "dataset_id",
         "key",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 
 from mirrorlens import __main__ as cli
+from mirrorlens.operators.history import parse_time
 
 
 def test_job_names_cover_the_jobs():
@@ -20,3 +23,16 @@ def test_runner_writes_and_refuses_to_overwrite(spark, data_dir, tmp_path):
     assert got.columns == ["dataset_id", "n_missing", "n_missing_here"]
     with pytest.raises(Exception):
         cli.main(["offsite_missing_stats", str(data_dir / "sf0.001"), out])
+
+
+def test_times_in_iso_and_mail_form():
+    want = datetime(2021, 9, 22, 18, 21, 43, tzinfo=timezone.utc)
+    for text in ("2021-09-22T14:21:43-04:00", "2021-09-22 14:21:43 -0400", "Wed, 22 Sep 2021 14:21:43 -0400"):
+        assert parse_time(text) == want
+    assert parse_time("2021-09-22 14:21:43", "America/New_York") == want
+    assert parse_time("2021-09-22") == datetime(2021, 9, 22, tzinfo=timezone.utc)
+
+
+def test_window_only_for_jobs_that_take_one(tmp_path):
+    with pytest.raises(SystemExit):
+        cli.main(["snapshot_delta", str(tmp_path), str(tmp_path / "x"), "--from", "2021-01-01"])

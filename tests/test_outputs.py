@@ -82,6 +82,11 @@ def test_upload_report_resumes_after_a_stop(spark, small, out, monkeypatch):
     # a further run finds nothing to do
     run(t.commits)
     assert spark.read.parquet(f"{out}/done").count() == len(all_ids)
+    # another window is another report
+    again = report.run_upload_change_report(
+        t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md, out, to_ts="2020-01-01"
+    )
+    assert {r["n_commits"] for r in again.collect()} == {0}
 
 
 def test_release_marks_are_added_once(spark, small, out):

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 
 from mirrorlens.operators import config
-from mirrorlens.sources import text
+from mirrorlens.sources import ingest, text
 from tests.fixtures import naive
 
 
@@ -75,6 +75,15 @@ def test_registry_dump_rows_per_key_remote_and_url(spark, tmp_path):
         ("000004", "K1", "u-web", "web", "https://x/1"),
         ("000004", "K1", "u-web", "web", "https://x/2"),
     ]
+    broken = text.broken_registry_lines(spark, str(tmp_path / "dumps"))
+    assert [tuple(r) for r in broken.collect()] == [("000004", "{broken")]
+
+
+def test_broken_yaml_stops_no_other_document(spark):
+    rows = [("000001", "v", "identifier: ARC:000001"), ("000002", "v", "a: [1")]  # cut off, made up for the test
+    docs = spark.createDataFrame(rows, "dataset_id string, version_id string, yaml_text string")
+    assert [r["identifier"] for r in ingest.parse_metadata_documents(docs).collect()] == ["ARC:000001"]
+    assert [r["dataset_id"] for r in ingest.broken_metadata_documents(docs).collect()] == ["000002"]
 
 
 def test_flat_config_entries_keep_dotted_names(spark, tmp_path):
