@@ -29,30 +29,46 @@ IDENTITY_TERMS = (
 TRAINING_ROWS = 10_000
 LEAST_TEXTS = 5
 SCREENED_WORDS = 2_000
+# Letters of the word beginnings that count besides whole words: they join the
+# forms of a word that are too rare to learn one by one.
+BEGINNINGS = (4, 6)
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of words by hash (sorted), and the score of a text without any."""
+    """Weights of words and word beginnings by hash (sorted), and the bias of a text without any."""
 
     hashes: np.ndarray
     weights: np.ndarray
     bias: float
 
 
+def _beginnings(words: pa.Array, letters: int) -> pa.Array:
+    """The first ``letters`` of each longer word, marked by a star; empty for others."""
+    cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "*", "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), cut, "")
+
+
 def _texts_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, word hash) of each distinct word of each text.
+    """(text number, hash) of each distinct word and word beginning of each text.
 
     Signs around a word are cut off, so "idiot!!" counts as "idiot".
     """
     words = words_of(texts)
+    if not len(words.codes):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     clean = pc.utf8_lower(pc.replace_substring_regex(words.distinct, r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    hashes = word_hashes(clean) if len(clean) else np.zeros(0, np.uint64)
-    filled = pc.greater(pc.binary_length(clean), 0).to_numpy(zero_copy_only=False)
+    coded = pa.concat_arrays([clean, *(_beginnings(clean, n) for n in BEGINNINGS)]).dictionary_encode()
+    names, size = coded.dictionary, len(coded.dictionary)
+    filled = pc.greater(pc.binary_length(names), 0).to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))
-    kept = filled[words.codes] if len(words.codes) else np.zeros(0, bool)
-    pairs = np.unique(owner[kept] * len(clean) + words.codes[kept])
-    return pairs // max(len(clean), 1), hashes[pairs % max(len(clean), 1)]
+    pairs = []
+    for codes in coded.indices.to_numpy().reshape(-1, len(clean)):
+        found = codes[words.codes]
+        kept = filled[found]
+        pairs.append(np.unique(owner[kept] * size + found[kept]))
+    pairs = np.unique(np.concatenate(pairs))
+    return pairs // size, word_hashes(names)[pairs % size]
 
 
 def _word_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +97,14 @@ def _descend(
     y: np.ndarray,
     width: int,
     swaps: tuple[np.ndarray, np.ndarray, np.ndarray],
-    sparsity: float,
+    sparsity: np.ndarray,
     fairness: float,
     steps: int = 400,
 ) -> tuple[np.ndarray, float]:
     """Word weights and bias, by proximal gradient descent with momentum.
 
-    Text ``row[i]`` holds word ``col[i]``. The step size fits the longest row
-    and all swaps.
+    Text ``row[i]`` holds word ``col[i]``; ``sparsity`` has the penalty of each
+    word. The step size fits the longest row and all swaps.
     """
     n, (old, new, times) = len(y), swaps
     rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
@@ -113,17 +129,20 @@ def fit_toxicity(
     labels: DataFrame,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     max_rows: int = TRAINING_ROWS,
-    sparsity: float = 0.006,
+    sparsity: float = 2.0,
     fairness: float = 1.0,
 ) -> ToxicityModel:
-    """Logistic regression on the words of labelled texts, penalised for unfair scores.
+    """Logistic regression on words and word beginnings of labelled texts, penalised for unfair scores.
 
     ``labels`` holds (doc_id, toxic). At most about ``max_rows`` labelled texts,
     chosen by a hash of their id, are used; the rest of the method sees all.
     For every text that names a group, each swap of that term for another of
     ``identity_terms`` should leave the score as it is: ``fairness`` weighs the
-    mean squared change. ``sparsity`` weighs the sum of absolute weights, which
-    keeps chance words of long texts out of the model.
+    mean squared change. ``sparsity`` keeps chance words of long texts out of the
+    model: a word gets a weight only if it tells more than that many standard
+    errors of a chance word in as many texts. So rare words, such as those of a
+    language with few texts, are held to the same measure as common ones.
+    Beginnings of identity terms get no weight.
 
     Rows without a text, an id or a label are not used; an id with several
     labels counts as toxic if one says so. Without labelled texts every score
@@ -147,17 +166,20 @@ def fit_toxicity(
     distance = np.abs(np.bincount(col, y[row], len(hashes)) - rate * count) / np.sqrt(rate * (1 - rate) * count)
     distance[count < LEAST_TEXTS] = 0
     chosen = hashes[np.argsort(-distance, kind="stable")[:SCREENED_WORDS]]
-    named = word_hashes(pa.array([t for g in identity_terms for t in g], pa.string())) if identity_terms else chosen[:0]
-    chosen = np.unique(np.concatenate([chosen, named]))
+    terms = pa.array([t for g in identity_terms for t in g], pa.string())
+    named = word_hashes(terms) if identity_terms else chosen[:0]
+    hidden = [word_hashes(_beginnings(terms, n)) for n in BEGINNINGS if identity_terms]
+    chosen = np.setdiff1d(np.concatenate([chosen, named]), np.concatenate([chosen[:0], *hidden]))
     place = np.searchsorted(chosen, hashes[col])
     kept = chosen[np.minimum(place, len(chosen) - 1)] == hashes[col]
     row, col = row[kept], place[kept]
     old, new, times = _swaps(row, col, chosen, identity_terms).T
 
     # First choose the words, then weigh the chosen ones anew with less shrinkage.
-    w, b = _descend(row, col, y, len(chosen), (old, new, times), sparsity, fairness)
+    penalty = sparsity * np.sqrt(rate * (1 - rate) * np.bincount(col, minlength=len(chosen))) / len(y)
+    w, b = _descend(row, col, y, len(chosen), (old, new, times), penalty, fairness)
     telling = w[col] != 0
-    w, b = _descend(row[telling], col[telling], y, len(chosen), (old, new, times), sparsity / 4, fairness)
+    w, b = _descend(row[telling], col[telling], y, len(chosen), (old, new, times), penalty / 4, fairness)
     return ToxicityModel(chosen[w != 0], w[w != 0], float(b))
 
 

@@ -135,6 +135,22 @@ def test_toxicity_is_learned_and_ignores_groups(spark, odd, none):
     assert len(toxicity.fit_toxicity(none, none.selectExpr("doc_id", "1 as toxic")).weights) == 0
 
 
+def test_toxicity_is_learned_from_rare_words(spark):
+    rng = random.Random(3)
+    rows, labels = [], []
+    for i in range(3000):  # made-up words; a toxic text in 200, half of them in a second language
+        toxic = i % 200 < 1
+        words = [rng.choice("red green blue sun moon tree house river".split()) for _ in range(20)]
+        words += [("vile" if i % 400 else f"grausig{rng.choice('abcdefgh')}")] * toxic
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    new = [("the red sun vile",), ("the red sun grausigst",), ("the red sun",)]
+    scores = spark.createDataFrame(new, "text string").select(toxicity.toxicity_score(F.col("text"), model)).collect()
+    assert [r[0] >= 0.5 for r in scores] == [True, True, False]
+
+
 def test_mixture_meets_its_shares(spark, odd):
     rows = spark.range(20_000).selectExpr(
         "id as doc_id", "repeat('w ', 10) as text", "if(id % 10 = 0, 'fr', 'en') as lang", "if(id % 3 = 0, 'a', 'b') as source"
