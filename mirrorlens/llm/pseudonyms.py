@@ -15,7 +15,10 @@ ADDRESS = r"(?<![0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])\d{4}-\d{2}-\d{2}(?![0-9-])"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![0-9])"
 CARD = r"(?<![0-9])\d(?:[ -]?\d){12,18}(?![0-9])"
-FOUND = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
+# Runs of 1 to 4 groups of four digits or more, from every group on: a card next
+# to another number is one of them.
+GROUPS = tuple(rf"(?<![0-9])(?=(\d{{4,19}}(?:[ -]\d{{4,19}}){{{k}}})(?![0-9]))" for k in range(4))
+OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE))
 
 # Dates from 1900 to 2099 are permuted among themselves: 229 * 319 days.
 FIRST_DAY, DAYS = "1900-01-01", (229, 319)
@@ -64,6 +67,22 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _valid_cards(text: Column) -> Column:
+    """The distinct card numbers with a right check digit in a text, as written there."""
+
+    def right(run: Column) -> Column:
+        digits = F.regexp_replace(run, "[ -]", "")
+        return F.when(F.length(digits).between(13, 19), F.pmod(_luhn_sum(digits, 1), F.lit(10)) == 0).otherwise(False)
+
+    def grouped(text: Column) -> Column:
+        return F.filter(F.concat(*(F.regexp_extract_all(text, F.lit(g), F.lit(1)) for g in GROUPS)), right)
+
+    # A longer run that passes by chance gives way to the card inside it.
+    whole = F.filter(F.regexp_extract_all(text, F.lit(CARD), F.lit(0)), right)
+    found = F.array_distinct(F.concat(grouped(text), whole))
+    return F.filter(found, lambda run: ~F.exists(grouped(run), lambda part: part != run))
+
+
 def _refilled(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced in order by ``digits``."""
     return F.aggregate(
@@ -108,8 +127,7 @@ def _phone(found: Column, key: str, digits: Column) -> Column:
 def _card(found: Column, key: str, digits: Column) -> Column:
     body = _permuted_digits("card", key, F.substring(digits, F.lit(1), F.length(digits) - 1))
     checked = lambda x: F.concat(x, F.pmod(-_luhn_sum(x, 0), F.lit(10)).cast("string"))
-    new = let(let(body, checked), lambda new: _refilled(found, new))
-    return F.when(F.pmod(_luhn_sum(digits, 1), F.lit(10)) == 0, new).otherwise(found)
+    return let(let(body, checked), lambda new: _refilled(found, new))
 
 
 def _pseudonym(found: Column, key: str) -> Column:
@@ -138,18 +156,25 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     * e-mail addresses and hexadecimal secrets of 32 places or more with a digit: coded by a
       keyed hash, secrets to their own length up to 128.
 
-    Numbers and dates that fail their check stay, as does all other text. A
+    A card number is also found next to other numbers, such as its expiry date
+    or security code, if its groups have four digits or more. Numbers and dates
+    that fail their check stay, as does all other text. A
     null text stays null with 0 replaced. An existing column ``n_replaced`` is
     replaced; all other columns are kept.
     """
     text = F.col("text")
+    suspect = text.rlike("[0-9@]") & text.rlike(f"{OTHERS}|{CARD}")  # the first, quick test clears most texts
+    cards = F.when(text.rlike(CARD), F.array_join(_valid_cards(text), "|")).otherwise("")
+    either = F.when(F.col("_cards") == "", OTHERS).otherwise(
+        F.concat(F.lit(f"{OTHERS}|(?<![0-9])(?:"), F.col("_cards"), F.lit(")(?![0-9])"))
+    )
+    marked = documents.withColumn("_cards", F.when(suspect, cards)).withColumn("_found", either)
     pairs = F.transform(
-        F.regexp_extract_all("text", F.lit(FOUND), F.lit(0)),
+        F.regexp_extract_all("text", F.col("_found"), F.lit(0)),
         lambda x: F.struct(x.alias("old"), _pseudonym(x, key).alias("new")),
     )
-    gaps = F.split(text, FOUND, -1)
-    suspect = text.rlike("[0-9@]") & text.rlike(FOUND)  # the first, quick test clears most texts
-    marked = documents.withColumn("_pairs", F.when(suspect, pairs))
+    gaps = F.split(text, F.col("_found"), -1)
+    marked = marked.withColumn("_pairs", F.when(F.col("_cards").isNotNull(), pairs))
     joined = F.concat(
         gaps[0],
         F.array_join(F.transform("_pairs", lambda p, i: F.concat(p["new"], F.get(gaps, i + 1))), ""),
@@ -160,4 +185,4 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
             "n_replaced": F.when(F.col("_pairs").isNull(), 0).otherwise(changed),
             "text": F.when(F.col("_pairs").isNull(), text).otherwise(joined),
         }
-    ).drop("_pairs")
+    ).drop("_cards", "_found", "_pairs")

@@ -98,6 +98,20 @@ def test_pseudonyms_keep_formats_and_links(spark, odd):
     assert sorted(map(str, same.drop("n_replaced").collect())) == sorted(map(str, odd.collect()))
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Made-up texts around a card number that is published for trials.
+    card = "4111 1111 1111 1111"
+    joined = card.replace(" ", "")
+    texts = [joined, f"{joined} 12/27", f"{card} 123", f"12 {joined}", f"1234 {card} 5678", f"{card} {card}", f"{joined} 10.0.0.1", f"{joined} 2020-02-29"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    new = got[0]
+    spaced = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != joined
+    assert got[1:6] == [f"{new} 12/27", f"{spaced} 123", f"12 {new}", f"1234 {spaced} 5678", f"{spaced} {spaced}"]
+    assert all(t.startswith(f"{new} ") for t in got[6:]) and "10.0.0.1" not in got[6] and "2020-02-29" not in got[7]
+
+
 def test_card_numbers_are_permuted(spark):
     numbers = spark.range(3000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("d"))
     assert numbers.select(pseudonyms._permuted_digits("t", "key", F.col("d"))).distinct().count() == 3000
