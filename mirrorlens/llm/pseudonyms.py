@@ -13,12 +13,25 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+
 SECRET = r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,128}(?![A-Za-z0-9])"
 ADDRESS = r"(?<![0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])\d{4}-\d{2}-\d{2}(?![0-9-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![0-9])"
+# International numbers: groups of 3-3-4 digits, or 8 to 15 digits in any groups
+# that are not the start of a date, an address or (put in for each text) a card.
+CARDS = "(?!)"
+PHONE = (
+    r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![0-9])"
+    rf"|\+[1-9](?:\d|[ .()/-]{{1,3}}(?!{DATE}|{ADDRESS}|{CARDS})\d){{7,14}}(?![0-9])"
+)
+# National numbers with clear separators: groups of 3-3-4 digits, or a leading 0.
+NATIONAL = (
+    r"(?<![0-9+])(?<![0-9][.-])(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d(?:[ .-]\d{2}){4}|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,4})(?![0-9]|[.-][0-9])"
+)
 CARD = r"(?<![0-9])\d(?:[ -]?\d){12,18}(?![0-9])"
 # Runs of 1 to 4 groups of four digits or more, from every group on: a card next
 # to another number is one of them.
 GROUPS = tuple(rf"(?<![0-9])(?=(\d{{4,19}}(?:[ -]\d{{4,19}}){{{k}}})(?![0-9]))" for k in range(4))
-OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE))
+FOUND = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, CARDS, NATIONAL))
+# Country codes: the digits of an international number that stay.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 # Dates from 1900 to 2099 are permuted among themselves: 229 * 319 days.
 FIRST_DAY, DAYS = "1900-01-01", (229, 319)
@@ -118,10 +131,10 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str, digits: Column) -> Column:
-    n = F.length(digits)
-    national = _permuted_digits("phone", key, F.substring(digits, n - 9, F.lit(10)))
-    new = F.concat(F.substring(digits, F.lit(1), n - 10), national)
-    return let(new, lambda new: _refilled(found, new))
+    """All digits permuted but the country code or the leading 0 of a national number."""
+    kept = F.when(found.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(F.regexp_extract(digits, "^0?", 0))
+    national = let(kept, lambda k: F.concat(k, _permuted_digits("phone", key, F.substring(digits, F.length(k) + 1, F.length(digits)))))
+    return let(national, lambda new: _refilled(found, new))
 
 
 def _card(found: Column, key: str, digits: Column) -> Column:
@@ -139,7 +152,7 @@ def _pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(f"^(?:{SECRET})$"), _secret(found, key))
         .when(found.rlike(f"^(?:{ADDRESS})$"), _address(found, key))
         .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
-        .when(found.startswith("+"), let(digits, lambda d: _phone(found, key, d)))
+        .when(found.startswith("+") | (F.length(digits) < 13), let(digits, lambda d: _phone(found, key, d)))
         .otherwise(let(digits, lambda d: _card(found, key, d)))
     )
 
@@ -151,7 +164,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     without the key they cannot be traced back. Replaced are
 
     * payment card numbers with a right check digit (the new one is right too),
-      international phone numbers, IPv4 addresses and ISO dates from 1900 to
+      international phone numbers after a plus sign, national ones with clear
+      separators (the country code or leading 0 stays), IPv4 addresses and ISO dates from 1900 to
       2099: permuted among the values of their format by a keyed Feistel network;
     * e-mail addresses and hexadecimal secrets of 32 places or more with a digit: coded by a
       keyed hash, secrets to their own length up to 128.
@@ -163,12 +177,12 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     replaced; all other columns are kept.
     """
     text = F.col("text")
-    suspect = text.rlike("[0-9@]") & text.rlike(f"{OTHERS}|{CARD}")  # the first, quick test clears most texts
+    suspect = text.rlike("[0-9@]") & text.rlike(f"{FOUND}|{CARD}")  # the first, quick test clears most texts
     cards = F.when(text.rlike(CARD), F.array_join(_valid_cards(text), "|")).otherwise("")
-    either = F.when(F.col("_cards") == "", OTHERS).otherwise(
-        F.concat(F.lit(f"{OTHERS}|(?<![0-9])(?:"), F.col("_cards"), F.lit(")(?![0-9])"))
+    found = F.when(F.col("_cards") == "", FOUND).otherwise(
+        F.replace(F.lit(FOUND), F.lit(CARDS), F.concat(F.lit("(?<![0-9])(?:"), F.col("_cards"), F.lit(")(?![0-9])")))
     )
-    marked = documents.withColumn("_cards", F.when(suspect, cards)).withColumn("_found", either)
+    marked = documents.withColumn("_cards", F.when(suspect, cards)).withColumn("_found", found)
     pairs = F.transform(
         F.regexp_extract_all("text", F.col("_found"), F.lit(0)),
         lambda x: F.struct(x.alias("old"), _pseudonym(x, key).alias("new")),

@@ -112,6 +112,21 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert all(t.startswith(f"{new} ") for t in got[6:]) and "10.0.0.1" not in got[6] and "2020-02-29" not in got[7]
 
 
+def test_phone_numbers_of_any_grouping_are_replaced(spark):
+    # Made-up phone numbers, and numbers that are none.
+    phones = ["+33 1 23 45 67 89", "+49 30 1234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+4930123456", "(555) 123-4567", "555-123-4567", "555.123.4567", "01 23 45 67 89", "030 1234567", "020 7946 0958"]
+    others = ["3.14159", "1234567890", "12 345 678", "2021-02-30", "+1234", "10 000 000"]
+    rows = spark.createDataFrame([(i, f"call {p} now") for i, p in enumerate(phones + others)], "doc_id long, text string")
+    got = [r["text"][5:-4] for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    shape = lambda x: re.sub(r"\d", "0", x)
+    assert [shape(x) for x in got] == [shape(x) for x in phones + others]
+    assert all(a != b for a, b in zip(got, phones)) and got[len(phones) :] == others
+    assert got[0].startswith("+33 ") and re.sub(r"\D", "", got[5]) == re.sub(r"\D", "", got[6])
+    mixed = spark.createDataFrame([(1, "+33 1 23 45 67 89 4111 1111 1111 1111"), (2, "+33 1 23 45 67 89 2020-02-29")], "doc_id long, text string")
+    texts = [r["text"] for r in pseudonyms.pseudonymise(mixed, "key").orderBy("doc_id").collect()]
+    assert all(t.startswith(got[0] + " ") for t in texts) and "1111" not in texts[0] and "2020-02-29" not in texts[1]
+
+
 def test_card_numbers_are_permuted(spark):
     numbers = spark.range(3000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("d"))
     assert numbers.select(pseudonyms._permuted_digits("t", "key", F.col("d"))).distinct().count() == 3000
