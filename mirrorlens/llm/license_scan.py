@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,51 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
     "and associated documentation files",
+    "AGPL-or-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+    "as published by the Free Software Foundation",
+    "AGPL-3.0-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of "
+    "works, specifically designed to ensure cooperation with the community in the case of network server software.",
+    "BSL-1.0-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+    "software and accompanying documentation covered by this license",
+    "CC-BY-NC-4.0-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-SA-4.0-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "EPL-text": "The accompanying program is provided under the terms of this Eclipse Public License (\"Agreement\"). Any use, "
+    "reproduction or distribution of the program constitutes recipient's acceptance of this agreement.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "ISC-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "LGPL-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+    "as published by the Free Software Foundation",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+    "held liable for any damages arising from the use of this software.",
+}
+# Names that follow one of the usual openings in a sentence. The GNU licenses let the
+# reader choose any version where none is named.
+OPENINGS = ("licensed under the", "released under the", "distributed under the", "available under the", "under the terms of the")
+NAMES = {
+    "AGPL-or-later": ("GNU Affero General Public License", "GNU AGPL"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-Clause BSD License", "3-Clause BSD License"),
+    "BSL-1.0": ("Boost Software License",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 license"),
+    "EPL": ("Eclipse Public License",),
+    "GPL-or-later": ("GNU General Public License", "GNU GPL"),
+    "ISC": ("ISC License",),
+    "LGPL-or-later": ("GNU Lesser General Public License", "GNU LGPL"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License", "MPL 2.0"),
+    "Zlib": ("zlib License",),
 }
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The usual notices as rows (license, text)."""
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """The usual notices, sentences and whole license texts as rows (license, text)."""
+    sentences = [(license, f"{o} {name}") for license, names in NAMES.items() for name in names for o in OPENINGS]
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))]
+    return spark.createDataFrame([*NOTICES.items(), *sentences, *texts], "license string, text string")
 
 
 def _words(text: Column) -> Column:
@@ -53,12 +94,26 @@ def _minimum(shingles: Column, band: Column) -> Column:
     return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, band)))
 
 
+def _beaten(match: Column, matches: Column) -> Column:
+    """Whether another license matches better where ``match`` is: a higher percentage, or as high for a longer template."""
+
+    def better(other: Column) -> Column:
+        common = F.least(match["last"], other["last"]) - F.greatest(match["first"], other["first"]) + 1
+        shorter = F.least(match["last"] - match["first"], other["last"] - other["first"]) + 1
+        rank = lambda m: F.struct(m["percent"], m["n"])
+        return (other["license"] != match["license"]) & (2 * common > shorter) & (rank(other) > rank(match))
+
+    return F.exists(matches, better)
+
+
 def license_scan(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """License notices found in the texts: (doc_id, license, word, percent).
 
     ``templates`` holds (license, text). ``word`` is where the best matching
     window starts, counted in words from 0, and ``percent`` the share of the
-    template's distinct 5-word shingles in that window, at least 75.
+    template's distinct 5-word shingles in that window, at least 75. Where
+    several licenses match one place, only the best match there counts. Of several
+    templates of one license, the one with the most shingles found is reported.
 
     A template of n shingles is sought in windows of n + n/2 shingles that start
     every n/2 + 1, so each occurrence lies in one whole. Window and template are
@@ -99,12 +154,19 @@ def license_scan(documents: DataFrame, templates: DataFrame) -> DataFrame:
         "window", F.slice("shingles", F.col("start").cast("int") + 1, (F.col("n") + step - 1).cast("int"))
     )
     collide = _minimum(F.col("window"), F.col("band")) == F.col("minimum")
-    shared = F.size(F.array_intersect("wanted", "window"))
-    return (
+    place = lambda shingle: F.col("start") + F.array_position("window", shingle)
+    matches = (
         windows.where(collide)
-        .withColumn("percent", F.floor(100 * shared / F.col("n")).cast("int"))
+        .withColumn("shared", F.array_intersect("window", "wanted"))  # in the order of the window
+        .withColumn("percent", F.floor(100 * F.size("shared") / F.col("n")).cast("int"))
         .where(F.col("percent") >= PERCENT)
-        .groupBy("doc_id", "license")
-        .agg(F.max(F.struct("percent", (-F.col("start")).alias("start"))).alias("best"))
+        .withColumns({"first": place(F.get("shared", F.lit(0))), "last": place(F.element_at("shared", -1))})
+    )
+    return (
+        matches.groupBy("doc_id")
+        .agg(F.collect_set(F.struct("license", "n", F.size("shared").alias("found"), "percent", "start", "first", "last")).alias("all"))
+        .select("doc_id", F.explode(F.filter("all", lambda m: ~_beaten(m, F.col("all")))).alias("m"))
+        .groupBy("doc_id", "m.license")
+        .agg(F.max(F.struct("m.found", "m.percent", (-F.col("m.start")).alias("start"))).alias("best"))
         .select("doc_id", "license", (-F.col("best.start")).alias("word"), "best.percent")
     )

@@ -144,6 +144,22 @@ def test_license_notices_are_found_where_they_stand(spark, odd):
     assert license_scan.license_scan(odd, license_scan.notices(spark)).count() == 0
 
 
+def test_licenses_are_found_by_usual_sentences_headers_and_texts(spark):
+    lesser = license_scan.NOTICES["LGPL-or-later"]
+    texts = {
+        "This project is licensed under the MIT License.": {"MIT"},
+        f"This library is free software; {lesser}.": {"LGPL-or-later"},
+        lesser.replace("Lesser", "Affero"): {"AGPL-or-later"},
+        f"{lesser} {'word ' * 60} {license_scan.NOTICES['GPL-or-later']}": {"LGPL-or-later", "GPL-or-later"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        (Path(license_scan.__file__).parent / "licenses/GPL-3.0-text.txt").read_text(): {"GPL-3.0-text"},
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.license_scan(rows, license_scan.notices(spark)).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(texts))] == list(texts.values())
+
+
 def test_toxicity_is_learned_and_ignores_groups(spark, odd, none):
     rng = random.Random(1)
     rows, labels = [], []
