@@ -2,8 +2,9 @@
 
 Text is cut where no merge can reach across (before spaces, around line breaks)
 and each cut is merged by an agenda: the best-scored pair of neighbours first.
-A keyed hash drops some candidate merges, so a text can have several
-segmentations, each reproducible from its seed. All decode to the same text.
+Some candidate merges are dropped at random, anew at every occurrence of a word,
+so a word has several segmentations; each text's draws follow from its content
+and a seed. All decode to the same text.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ import heapq
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -46,31 +47,60 @@ def _model(path: str) -> tuple[dict[str, int], dict[str, float], list[int], list
     return ids, scores, single, content
 
 
+def _drops(dropout: float, seed: int, n: int) -> list[int]:
+    """``n`` random 64-bit numbers in which each bit is set with probability ``dropout``."""
+    level = round(dropout * 2**16) - 1
+    if level < 0:
+        return [0] * n
+    # Each "or" or "and" with even bits adds one binary digit of the probability.
+    bits = np.full(n, 2**64 - 1, np.uint64)
+    for i, even in enumerate(np.random.PCG64(seed).random_raw(16 * n).reshape(16, n)):
+        bits = bits | even if level >> i & 1 else bits & even
+    return bits.tolist()
+
+
 class Segmenter(dict):
-    """Maps a cut to its piece ids; works them out on first use."""
+    """Maps (cut, dropped merges) to piece ids; works them out on first use."""
 
     def __init__(self, path: str, dropout: float, seed: int):
         super().__init__()
         self.ids, self.scores, self.single, _ = _model(path)
-        self.limit, self.seed = int(dropout * 2**32), seed
+        self.dropout, self.seed = dropout, seed
 
-    def __missing__(self, cut: str) -> list[int]:
+    def __missing__(self, key: tuple[str, int]) -> list[int]:
         if len(self) >= CACHED_CUTS:
             self.clear()
-        self[cut] = found = self.segment(cut)
+        self[key] = found = self.segment(*key)
         return found
 
-    def segment(self, cut: str) -> list[int]:
-        """Merge neighbours in order of score, the leftmost first on ties."""
-        n, score_of, limit, push = len(cut), self.scores.get, self.limit, heapq.heappush
-        key = crc32(cut.encode(), self.seed)
+    def encode(self, text: str) -> list[int]:
+        """Piece ids of a text, with new draws for every cut."""
+        cuts = CUTS.findall(" " + text) if text else []
+        # A cut of n characters has under 3 * n candidate merges, one bit each.
+        sizes = [3 * len(cut) for cut in cuts]
+        drops = iter(_drops(self.dropout, crc32(text.encode(), self.seed), sum(size + 63 >> 6 for size in sizes)) if text else ())
+        out = []
+        for cut, size in zip(cuts, sizes, strict=True):
+            dropped = next(drops)
+            if size > 64:
+                more = b"".join(next(drops).to_bytes(8, "little") for _ in range(size - 1 >> 6))
+                dropped |= int.from_bytes(more, "little") << 64
+            out += self[cut, dropped & (1 << size - 3) - 1]
+        return out
+
+    def segment(self, cut: str, dropped: int) -> list[int]:
+        """Merge neighbours in order of score, the leftmost first on ties.
+
+        The i-th candidate found is dropped if bit i of ``dropped`` is set.
+        """
+        n, score_of, push = len(cut), self.scores.get, heapq.heappush
+        bits = iter(f"{dropped:0{3 * n}b}"[::-1])
         end = list(range(1, n + 1))  # of the part that starts here; 0 once merged away
         before = list(range(-1, n))
-        # Candidates (minus score, start, middle, stop); each has its own hash.
-        agenda = []
+        agenda = []  # candidates (minus score, start, middle, stop)
         for i in range(1, n):
             score = score_of(cut[i - 1 : i + 1])
-            if score is not None and ((key ^ (i * 0x9E3779B1)) * 0x85EBCA6B >> 7 & 0xFFFFFFFF) >= limit:
+            if score is not None and next(bits) == "0":
                 agenda.append((-score, i - 1, i, i + 1))
         heapq.heapify(agenda)
         while agenda:
@@ -81,8 +111,7 @@ class Segmenter(dict):
             for a, b, c in ((before[start], start, stop), (start, stop, end[stop] if stop < n else 0)):
                 if a >= 0 and c:
                     score = score_of(cut[a:c])
-                    place = (a * 0x9E3779B1 + b) * 0xC2B2AE35 + c
-                    if score is not None and ((key ^ place) * 0x85EBCA6B >> 7 & 0xFFFFFFFF) >= limit:
+                    if score is not None and next(bits) == "0":
                         push(agenda, (-score, a, b, c))
         out, start = [], 0
         while start < len(cut):
@@ -93,15 +122,11 @@ class Segmenter(dict):
         return out
 
 
-def _encoder(path: str, dropout: float, seed: int, variants: int) -> Callable:
+def _encoder(path: str, dropout: float, seed: int) -> Callable:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenters = [Segmenter(path, dropout, crc32(b"%d,%d" % (seed, v))) for v in range(variants)]
+        segmenter = Segmenter(path, dropout, crc32(b"%d" % seed))
         for part in text_slices(batches, "text"):
-            ids, starts = [], [0]
-            for text in part.column("text").to_pylist():
-                cuts = CUTS.findall(" " + text) if text else ()
-                segmenter = segmenters[crc32((text or "").encode()) % variants]
-                ids.append(list(chain.from_iterable(map(segmenter.__getitem__, cuts))))
+            ids = [segmenter.encode(text or "") for text in part.column("text").to_pylist()]
             column = pa.array(ids, pa.list_(pa.int32()))
             yield pa.record_batch([*part.columns, column], [*part.schema.names, "ids"])
 
@@ -112,24 +137,20 @@ def _fields(df: DataFrame) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
 
 
-def encode_pieces(
-    documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 1
-) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``documents`` with the piece ids of ``text`` in a new column ``ids``.
 
     ``model`` is the path of a SentencePiece BPE model with byte pieces, on
     every executor. Each candidate merge is dropped with probability
-    ``dropout`` by a hash of the seed, the word and the place; 0 gives the
-    model's own segmentation. Texts are spread over ``variants`` keys: with more than
-    one, words
-    are cut differently in different texts, at the cost of more cuts to work
-    out. Another ``seed`` cuts all texts anew.
+    ``dropout``, anew at every occurrence of a word; 0 gives the model's own
+    segmentation. The draws depend on ``seed`` and the text alone, so a rerun
+    gives the same ids and another ``seed`` cuts all texts anew.
 
     A null or empty text has no ids. An existing column ``ids`` is replaced;
     all other columns are kept.
     """
     documents = documents.drop("ids")
-    return documents.mapInArrow(_encoder(model, dropout, seed, variants), _fields(documents) + ", ids array<int>")
+    return documents.mapInArrow(_encoder(model, dropout, seed), _fields(documents) + ", ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

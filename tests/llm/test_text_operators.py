@@ -221,6 +221,18 @@ def test_pieces_decode_to_the_text(spark, odd):
     assert ids[0] == ids[2] != ids[1]
 
 
+def test_words_are_cut_anew_at_every_occurrence(spark):
+    model = str(TOKENIZERS / "piece_bpe_32k.model")
+    rows = spark.createDataFrame([(i, f"{i} " + "internationalisation " * 200) for i in range(2)], "doc_id long, text string")
+    ids = [r["ids"] for r in pieces.encode_pieces(rows, model).orderBy("doc_id").collect()]
+    plain = pieces.encode_pieces(rows, model, 0.0).where("doc_id = 0").first()["ids"]
+    word = (len(plain) - 2) // 200
+    assert ids[0][-100:] != ids[1][-100:] and len(ids[0]) > len(plain)
+    assert len({tuple(ids[0][i : i + word]) for i in range(len(ids[0]) - word)}) > 5 * word
+    drops = pieces._drops(0.1, 1, 10_000)
+    assert abs(sum(d.bit_count() for d in drops) / 640_000 - 0.1) < 0.005
+
+
 def test_wavelet_matrix_answers_without_unpacking():
     tokens = np.random.default_rng(0).integers(0, 300, 3000).astype(np.uint32)
     matrix = token_archive.WaveletMatrix.from_bytes(token_archive.WaveletMatrix.build(tokens).to_bytes())
