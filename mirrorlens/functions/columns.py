@@ -85,6 +85,16 @@ def is_release_tag(tag: str | Column = "tag") -> Column:
     return F.coalesce(col(tag).rlike(RELEASE_TAG_PATTERN), F.lit(False))
 
 
+def without_scheme(identifier: str | Column) -> Column:
+    """An identifier without its scheme: ``ARC:000002`` gives ``000002``; others stay."""
+    return F.regexp_replace(col(identifier), r"^.+?:", "")
+
+
+def month_in(ts: str | Column, zone: str) -> Column:
+    """First day of the calendar month of an instant in ``zone``, whatever the session time zone."""
+    return F.trunc(utc_date(F.from_utc_timestamp(col(ts), zone)), "MM")
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))

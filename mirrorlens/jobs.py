@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorlens.operators import approx, audit, config, history, metadata, snapshot, units, urls
-from mirrorlens.plans import outputs, report, tables
+from mirrorlens.operators import approx, audit, changes, config, history, metadata, snapshot, units, urls
+from mirrorlens.plans import monthly, outputs, report, tables
 from mirrorlens.session import scratch_path
 from mirrorlens.sources import ingest
 from mirrorlens.sources.schemas import COMMITS, LOG_LINES, WHEREIS
@@ -206,6 +206,18 @@ def human_size_decimal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def version_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Files added, removed, changed and moved in every published version; writes the changelog."""
+    t = _t(spark, root)
+    return outputs.run_version_changelog(t.manifest_raw, t.tags, scratch_path(spark, "version_changelog"))
+
+
+def file_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of commits over which each file kept its content."""
+    t = _t(spark, root)
+    return changes.file_version_history(t.manifest_raw, t.commits)
+
+
 # ----------------------------------------------------------------- metadata
 
 
@@ -287,6 +299,45 @@ def upload_change_report(spark: SparkSession, root: str, from_ts: Time = None, t
     )
 
 
+def monthly_upload_reports(
+    spark: SparkSession, root: str, from_ts: Time = None, to_ts: Time = None,
+    zone: str = monthly.DEFAULT_ZONE, layout: str = "markdown",
+) -> DataFrame:
+    """Net change and published versions of every dataset per calendar month; writes a document per dataset."""
+    t = _t(spark, root)
+    reports = monthly.monthly_upload_reports(t.commits, t.tags, t.manifest_raw, t.dataset_md, from_ts, to_ts, zone)
+    return monthly.run_monthly_upload_reports(reports, scratch_path(spark, "monthly_upload_reports"), layout)
+
+
+# ---------------------------------------------------------- mirror and copies
+
+
+def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Files to add, update or delete so that each mirror matches its listing; writes the plan and unlisted datasets."""
+    t = _t(spark, root)
+    return outputs.run_mirror_sync(t.api_assets, t.manifest_raw, t.commits, scratch_path(spark, "mirror_sync_plan"))
+
+
+def offsite_copy_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Content that the offsite backup still lacks, dealt to workers by size; writes their lists and unheld keys."""
+    t = _t(spark, root)
+    return outputs.run_offsite_copy_schedule(
+        t.manifest_raw, t.commits, t.whereis, t.annex_metadata, scratch_path(spark, "offsite_copy_schedule")
+    )
+
+
+def point_in_time_restore_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every file as it stood at the start of 2025, with where to restore it from; writes the plan."""
+    t = _t(spark, root)
+    return outputs.run_restore_plan(t.commits, t.manifest_raw, t.whereis, scratch_path(spark, "restore_plan"))
+
+
+def release_restore_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every released version can still be restored; writes the audit and the lost files."""
+    t = _t(spark, root)
+    return outputs.run_release_restore_audit(t.tags, t.manifest_raw, t.whereis, scratch_path(spark, "release_restore_audit"))
+
+
 # --------------------------------------------------------------------- URLs
 
 
@@ -440,6 +491,14 @@ def loose_unit_attach_plan(spark: SparkSession, root: str) -> DataFrame:
     return outputs.run_loose_unit_attach(_t(spark, root).units, scratch_path(spark, "loose_unit_attach_plan"))
 
 
+def array_store_backup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Array stores that are attached, await attaching or still need a backup; writes the plan and the latter."""
+    t = _t(spark, root)
+    return outputs.run_array_store_backup(
+        t.api_assets, t.config_lines, t.units, scratch_path(spark, "array_store_backup_plan")
+    )
+
+
 # ------------------------------------------------------------ config / logs
 
 

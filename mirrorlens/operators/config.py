@@ -72,6 +72,35 @@ def gitmodules_dedup(config_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def submodules(config_lines: DataFrame) -> DataFrame:
+    """``dataset_id, name, path, url, unit_id``: the submodules that each
+    dataset's config names, with their settings (null where not set).
+
+    The first block of a name counts, and in it the last of equal settings,
+    whose names ignore case.  Lines that are neither header nor setting, and
+    lines before the first header, are passed over.
+    """
+    header = F.regexp_extract("line", SUBMODULE_HEADER, 1)
+    so_far = Window.partitionBy("file").orderBy("line_no")
+    lines = config_lines.dropDuplicates(["file", "line_no"]).select(
+        "file", "line_no", "line", F.when(F.col("line").rlike(SUBMODULE_HEADER), F.struct("line_no", header.alias("name"))).alias("header")
+    )
+    setting = r"^\s*([^=]*?)\s*=\s*(.*?)\s*\z"
+    placed = lines.select(
+        "file", "line_no", F.last("header", ignorenulls=True).over(so_far).alias("block"),
+        F.when(F.col("header").isNull(), F.lower(F.regexp_extract("line", setting, 1))).alias("field"),
+        F.regexp_extract("line", setting, 2).alias("value"),
+    )
+    value = lambda field: F.max_by("value", F.when(F.col("field") == field, F.col("line_no")))
+    blocks = placed.where("block is not null").groupBy("file", "block").agg(
+        F.struct(value("path").alias("path"), value("url").alias("url"), value("unit-id").alias("unit_id")).alias("settings")
+    )
+    first = blocks.groupBy(F.substring_index("file", "/", 1).alias("dataset_id"), F.col("block.name").alias("name")).agg(
+        F.min_by("settings", "block.line_no").alias("settings")
+    )
+    return first.select("dataset_id", "name", "settings.*")
+
+
 def rewritten_config_text(deduped: DataFrame) -> DataFrame:
     """Whole rewritten file text per file: blocks in ordinal order."""
     return deduped.groupBy("file").agg(

@@ -7,15 +7,12 @@ heavy manifest work elsewhere never shuffles by dataset alone.
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
-from email.utils import parsedate_to_datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorlens.functions.sql import BACKUP, with_ctes
 from mirrorlens.functions.columns import (
     commit_order,
     count_occurrences,
@@ -23,61 +20,33 @@ from mirrorlens.functions.columns import (
     is_release_tag,
     utc_date,
 )
+from mirrorlens.functions.sql import BACKUP, with_ctes
+from mirrorlens.functions.times import parse_time
 
 COMMIT_INFO = ("committish", "short_id", "created", "tz_offset")
 
 
-# A trailing UTC offset or Z on a time given as text.
-_HAS_OFFSET = re.compile(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
-
-
-def parse_time(text: str, zone: str = "UTC") -> datetime:
-    """An instant from text: ISO 8601, with or without a time, or a mail date
-    (``Wed, 22 Sep 2021 14:21:43 -0400``).  Without an offset it is the wall
-    time in ``zone``."""
-    text = text.strip()
-    if re.search(r"[A-Za-z]{3}", text):
-        parsed = parsedate_to_datetime(text)
-    else:
-        parsed = datetime.fromisoformat(re.sub(r"\s+([+-][0-9:]+|Z)$", r"\1", text))
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=ZoneInfo(zone))
-
-
 def time_bound(value: datetime | str, zone: str = "UTC") -> Column:
     """An instant from a window bound.
 
-    Text is read in any layout Spark's timestamp cast accepts (a date alone
-    means its midnight, a space or ``T`` before the time, optional seconds
-    and fraction) or as a mail date.  Text with an offset or ``Z`` is that instant; text
-    without one, and a naive ``datetime``, is the wall time in ``zone``.
+    Text is read by :func:`mirrorlens.functions.times.parse_time`; text without
+    an offset, and a naive ``datetime``, is the wall time in ``zone``.
     """
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            return F.lit(value)
-        value = value.isoformat(sep=" ")
-    text = value.strip()
-    if re.search(r"[A-Za-z]{3}", text):
-        return F.lit(parse_time(text, zone))
-    if _HAS_OFFSET.search(text):
-        return F.lit(text).cast("timestamp")
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), zone)
-
-
-def _ts(value: datetime | str | None) -> Column | None:
-    if value is None:
-        return None
-    return time_bound(value)
+    if isinstance(value, str):
+        value = parse_time(value, zone)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=ZoneInfo(zone)))
 
 
 def in_window(
-    created: Column, from_ts: datetime | str | None, to_ts: datetime | str | None
+    created: Column, from_ts: datetime | str | None, to_ts: datetime | str | None, zone: str = "UTC"
 ) -> Column:
-    """Half-open time filter ``from_ts <= created < to_ts``; bounds optional."""
+    """Half-open time filter ``from_ts <= created < to_ts``; bounds optional,
+    wall times in ``zone`` where they have no offset."""
     cond = F.lit(True)
     if from_ts is not None:
-        cond = cond & (created >= _ts(from_ts))
+        cond = cond & (created >= time_bound(from_ts, zone))
     if to_ts is not None:
-        cond = cond & (created < _ts(to_ts))
+        cond = cond & (created < time_bound(to_ts, zone))
     return cond
 
 
@@ -198,7 +167,7 @@ def stale_datasets(commits: DataFrame, cutoff: datetime | str) -> DataFrame:
         F.max(F.when(is_backup("message"), F.col("created"))).alias("last_backup")
     )
     return g.filter(
-        F.col("last_backup").isNull() | (F.col("last_backup") < _ts(cutoff))
+        F.col("last_backup").isNull() | (F.col("last_backup") < time_bound(cutoff))
     )
 
 
@@ -218,8 +187,8 @@ def report_window(
     e = commit_endpoints(commits, from_ts, to_ts)
     v = published_versions(tags, from_ts, to_ts).select("dataset_id", "latest_created")
     j = ids.join(e, "dataset_id", "left").join(v, "dataset_id", "left")
-    lo = _ts(from_ts) if from_ts is not None else F.lit(None).cast("timestamp")
-    hi = _ts(to_ts) if to_ts is not None else F.lit(None).cast("timestamp")
+    lo = time_bound(from_ts) if from_ts is not None else F.lit(None).cast("timestamp")
+    hi = time_bound(to_ts) if to_ts is not None else F.lit(None).cast("timestamp")
     enough = F.coalesce(F.col("n_commits"), F.lit(0)) >= 2
     start = F.coalesce(lo, F.col("first.created"))
     end = F.coalesce(hi, F.col("last.created"))

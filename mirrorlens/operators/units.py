@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlens.functions.joins import broadcast_if_small
@@ -178,6 +178,32 @@ def unit_sync_selection(api_assets: DataFrame, requests: DataFrame) -> DataFrame
     )
 
 
+def last_path_segment(url: Column) -> Column:
+    """The last non-empty segment of a URL's path, without query and fragment; null without one."""
+    path = F.regexp_replace(F.regexp_replace(url, r"[?#].*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")
+    return F.nullif(F.regexp_extract(path, r"([^/]+)/*$", 1), F.lit(""))
+
+
+def array_store_backup_plan(api_assets: DataFrame, config_lines: DataFrame, units: DataFrame) -> DataFrame:
+    """How far the backup of every listed array store has come.
+
+    ``dataset_id, zarr, state, paths, size``.  A store is ``attached`` when
+    the submodule config of its own dataset has a backup URL that ends in its
+    id, else ``awaiting`` when a backup unit has its id, whoever owns it, else
+    ``missing``.
+    """
+    stores = api_assets.where("zarr is not null").groupBy("dataset_id", "zarr").agg(
+        F.array_sort(F.collect_set("path")).alias("paths"), F.max("size").alias("size")
+    )
+    url = F.regexp_extract(F.regexp_replace("line", r"^\s+|\s+$", ""), r"^url = (.+)$", 1)
+    owner = F.regexp_extract("file", r"^([^/]+)/\.gitmodules\z", 1)
+    attached = config_lines.select(owner.alias("dataset_id"), last_path_segment(url).alias("zarr"), F.lit(True).alias("attached"))
+    backed_up = units.select(F.col("unit_id").alias("zarr"), F.lit(True).alias("backed_up")).distinct()
+    known = stores.join(attached.where("zarr is not null").distinct(), ["dataset_id", "zarr"], "left").join(backed_up, "zarr", "left")
+    state = F.when(F.col("attached"), "attached").when(F.col("backed_up"), "awaiting").otherwise("missing")
+    return known.select("dataset_id", "zarr", state.alias("state"), "paths", "size")
+
+
 # --------------------------------------------------------------------------
 # Test SQL (DuckDB dialect over the input tables) stating the same results
 # --------------------------------------------------------------------------
@@ -228,3 +254,14 @@ SELECT t.owner, count(*) AS n_backlog,
 FROM t JOIN units u ON u.unit_id = t.unit_id
 WHERE t.state IN ('partial_incomplete', 'partial_unsaved', 'attach')
 GROUP BY t.owner"""
+
+ARRAY_STORE_BACKUP_PLAN_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT file, list_filter(string_split(substr(trim(line, E' \t\n\r'), 7), '/'), lambda x: x <> '')[-1] AS zarr
+  FROM config_lines WHERE starts_with(trim(line, E' \t\n\r'), 'url = ')
+)
+SELECT dataset_id, zarr,
+  CASE WHEN (dataset_id || '/.gitmodules', zarr) IN (SELECT (file, zarr) FROM u) THEN 'attached'
+       WHEN zarr IN (SELECT unit_id FROM units) THEN 'awaiting' ELSE 'missing' END AS state,
+  list_sort(list(DISTINCT path)) AS paths, max(size) AS size
+FROM api_assets WHERE zarr IS NOT NULL GROUP BY dataset_id, zarr"""

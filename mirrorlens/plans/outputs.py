@@ -14,11 +14,12 @@ side tables only scan its (small) written result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlens.operators import audit, config, logs, metadata, units, urls
+from mirrorlens.operators import audit, changes, config, copies, logs, metadata, sync, units, urls
 from mirrorlens.plans.tables import (
     new_run_id,
     publish_and_read,
@@ -29,6 +30,7 @@ from mirrorlens.plans.tables import (
 )
 from mirrorlens.session import checkpoint_root
 from mirrorlens.sources.schemas import ANNEX_METADATA
+from mirrorlens.sources.text import read_config_files
 
 
 def _datasets_of(df: DataFrame) -> DataFrame:
@@ -127,6 +129,45 @@ def run_embargo_reregister(
     return plan
 
 
+# ---------------------------------------------------------- mirror and copies
+
+
+def run_mirror_sync(api_assets: DataFrame, raw: DataFrame, commits: DataFrame, out: str) -> DataFrame:
+    """Write the update plan, and the mirrored datasets that the listing lacks."""
+    publish_table(sync.unlisted_datasets(api_assets, commits), f"{out}/unlisted")
+    return publish_and_read(sync.mirror_sync_plan(api_assets, raw, commits), f"{out}/plan")
+
+
+def run_version_changelog(raw: DataFrame, tags: DataFrame, out: str) -> DataFrame:
+    """Write the changelog of all published versions."""
+    return publish_and_read(changes.version_changelog(raw, tags), out)
+
+
+def run_offsite_copy_schedule(
+    raw: DataFrame, commits: DataFrame, whereis: DataFrame, annex_metadata: DataFrame, out: str, workers: int = 3
+) -> DataFrame:
+    """Write the copy schedule, one text list per worker (dataset and key,
+    parted by a tab) and the wanted keys that no remote holds."""
+    plan = publish_and_read(copies.offsite_copy_schedule(raw, commits, whereis, annex_metadata, workers), f"{out}/schedule")
+    publish_text(plan.withColumn("text", F.concat_ws("\t", "dataset_id", "key")), f"{out}/lists", "text", ["worker"])
+    publish_table(copies.unheld_wanted_keys(raw, commits, whereis, annex_metadata), f"{out}/unheld")
+    return plan
+
+
+def run_restore_plan(
+    commits: DataFrame, raw: DataFrame, whereis: DataFrame, out: str, at: datetime | str = "2025-01-01T00:00:00Z"
+) -> DataFrame:
+    """Write where every file, as it stood at the instant ``at``, can be restored from."""
+    return publish_and_read(copies.point_in_time_restore_plan(commits, raw, whereis, at), out)
+
+
+def run_release_restore_audit(tags: DataFrame, raw: DataFrame, whereis: DataFrame, out: str) -> DataFrame:
+    """Write the audit of released versions and the list of their lost files."""
+    content = publish_and_read(copies.release_content(tags, raw, whereis), f"{out}/content")
+    publish_table(copies.lost_release_files(tags, raw, content), f"{out}/lost_files")
+    return publish_and_read(copies.release_restore_audit(tags, content), f"{out}/audit")
+
+
 # ------------------------------------------------------------------- audits
 
 
@@ -194,6 +235,13 @@ def run_loose_unit_attach(unit_rows: DataFrame, out: str) -> DataFrame:
     return publish_and_read(units.loose_unit_attach_plan(unit_rows), out)
 
 
+def run_array_store_backup(api_assets: DataFrame, config_lines: DataFrame, unit_rows: DataFrame, out: str) -> DataFrame:
+    """Write the backup state of every listed array store and the stores still to back up."""
+    plan = publish_and_read(units.array_store_backup_plan(api_assets, config_lines, unit_rows), f"{out}/plan")
+    publish_table(plan.where("state = 'missing'").drop("state"), f"{out}/to_back_up")
+    return plan
+
+
 def run_unit_ids_by_path(api_assets: DataFrame, requests: DataFrame, out: str) -> DataFrame:
     """Write the requested paths' unit ids, and apart from them the requests
     whose path has several ids; returns the former."""
@@ -239,6 +287,11 @@ def run_gitmodules_dedup(config_lines: DataFrame, out: str) -> DataFrame:
     return kept
 
 
+def run_submodule_config_ingest(spark: SparkSession, root: str, out: str, file: str = ".gitmodules") -> DataFrame:
+    """Write the submodules named by the config ``file`` of every dataset folder below ``root``."""
+    return publish_and_read(config.submodules(read_config_files(spark, root, file)), out)
+
+
 def run_backup_run_alerts(log_lines: DataFrame, out: str) -> DataFrame:
     """Write the filtered update output of every run as text (one folder per
     run, lines in order) and the alerts of runs that have error output."""

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlens.sources.schemas import CONFIG_LINES, TAGS, WHEREIS
+from mirrorlens.sources.hidden import read_folder_files
+from mirrorlens.sources.schemas import TAGS, WHEREIS
 
 # A dataset folder name: exactly six digits.
 DATASET_ID = r"^[0-9]{6}\z"
@@ -36,11 +37,6 @@ def _quote(text: str) -> str:
     return "".join("\\" + c if c in r"\.^$|?*+()[]{}" else c for c in text)
 
 
-def _relative(root: str) -> F.Column:
-    base = root.rstrip("/").split("://")[-1].lstrip("/")
-    return F.regexp_extract(_file(), "(?:^|/)" + _quote(base) + r"/(.*)$", 1)
-
-
 def _lines(text: F.Column) -> F.Column:
     """Lines of a whole text; a final line terminator ends the last line
     rather than starting an empty one."""
@@ -77,20 +73,12 @@ def read_asset_documents(
 
 def read_config_files(spark: SparkSession, root: str, relative_path: str) -> DataFrame:
     """``config_lines`` rows (``file, line_no, line``) of every
-    ``<root>/*/<relative_path>`` file; ``file`` is the path below ``root``
-    and ``line_no`` counts from 1.
-
-    Spark's file sources never read a file whose own name starts with ``.``
-    or ``_`` (even when named explicitly), so config files such as
-    ``.gitmodules`` are staged under a visible name (``gitmodules``) first.
-    """
-    df = spark.read.text(f"{root.rstrip('/')}/*/{relative_path}", wholetext=True)
-    rows = df.select(
-        _relative(root).alias("file"), F.posexplode(_lines(F.col("value"))).alias("pos", "line")
+    ``<root>/*/<relative_path>`` file, such as ``.gitmodules``; ``file`` is
+    the path below ``root`` and ``line_no`` counts from 1."""
+    rows = read_folder_files(spark, root, relative_path).select(
+        "file", F.posexplode(_lines(F.col("text"))).alias("pos", "line")
     )
-    return rows.select(
-        "file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    ).select(*[f.name for f in CONFIG_LINES.fields])
+    return rows.select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_tag_lines(spark: SparkSession, path: str, dataset_pattern: str = r"([0-9]{6})[^/]*$") -> DataFrame:

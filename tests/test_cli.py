@@ -33,6 +33,28 @@ def test_times_in_iso_and_mail_form():
     assert parse_time("2021-09-22") == datetime(2021, 9, 22, tzinfo=timezone.utc)
 
 
+@pytest.mark.parametrize(
+    "text,want",
+    [
+        ("Wed Sep 22 14:21:43 EDT 2021", "2021-09-22T18:21:43+00:00"),
+        ("Wed Sep 22 14:21:43 UTC 2021", "2021-09-22T14:21:43+00:00"),
+        ("Sun Nov  7 01:30:00 EDT 2021", "2021-11-07T05:30:00+00:00"),  # the hour that comes twice
+        ("Sun Nov  7 01:30:00 EST 2021", "2021-11-07T06:30:00+00:00"),
+        ("2021-12-01", "2021-12-01T05:00:00+00:00"),
+    ],
+)
+def test_zone_names_of_the_given_zone(text, want):
+    assert parse_time(text, "America/New_York") == datetime.fromisoformat(want)
+
+
+@pytest.mark.parametrize(
+    "text", ["", "yesterday", "2021", "2021-02-30", "22.9.2021", "2021-09-22 25:00", "Wed Sep 22 14:21:43 CEST 2021"]
+)
+def test_unreadable_times_are_errors(text):
+    with pytest.raises(ValueError):
+        parse_time(text, "America/New_York")
+
+
 def test_window_only_for_jobs_that_take_one(tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["snapshot_delta", str(tmp_path), str(tmp_path / "x"), "--from", "2021-01-01"])

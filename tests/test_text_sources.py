@@ -9,6 +9,7 @@ import json
 
 from mirrorlens.operators import config
 from mirrorlens.sources import ingest, text
+from mirrorlens.sources.hidden import read_folder_files
 from tests.fixtures import naive
 
 
@@ -30,21 +31,20 @@ def test_dataset_documents_scan_only_six_digit_folders(spark, tmp_path):
 
 def test_config_files_become_numbered_lines(spark, tmp_path):
     root = tmp_path / "mirror"
-    # staged copies of each dataset's .gitmodules under a visible name
-    _write(root / "000001" / "gitmodules", '[submodule "b"]\n\tpath = b\n[submodule "a"]\n\tpath = a\n')
-    _write(root / "000002" / "gitmodules", "# note\n[submodule \"z\"]\n")
-    lines = text.read_config_files(spark, str(root), "gitmodules")
+    _write(root / "000001" / ".gitmodules", '[submodule "b"]\n\tpath = b\n[submodule "a"]\n\tpath = a\n')
+    _write(root / "000002" / ".gitmodules", "# note\n[submodule \"z\"]\n")
+    lines = text.read_config_files(spark, str(root), ".gitmodules")
     got = sorted(tuple(r) for r in lines.collect())
     assert got[:4] == [
-        ("000001/gitmodules", 1, '[submodule "b"]'),
-        ("000001/gitmodules", 2, "\tpath = b"),
-        ("000001/gitmodules", 3, '[submodule "a"]'),
-        ("000001/gitmodules", 4, "\tpath = a"),
+        ("000001/.gitmodules", 1, '[submodule "b"]'),
+        ("000001/.gitmodules", 2, "\tpath = b"),
+        ("000001/.gitmodules", 3, '[submodule "a"]'),
+        ("000001/.gitmodules", 4, "\tpath = a"),
     ]
     assert len(got) == 6
     blocks, bad = config.gitmodules_dedup(lines)
     assert [r["name"] for r in blocks.orderBy("ordinal").collect()] == ["a", "b"]
-    assert [r["file"] for r in bad.collect()] == ["000002/gitmodules"]
+    assert [r["file"] for r in bad.collect()] == ["000002/.gitmodules"]
 
 
 def test_tag_lines_split_at_the_first_space(spark, tmp_path):
@@ -126,3 +126,33 @@ def test_yaml_metadata_files_become_typed_rows(spark, tmp_path):
     b = rows["000010"]
     assert b["identifier"] == "000010" and b["assets_summary"] is None and b["about"] is None
     assert b["number_of_subjects"] == "7"
+
+
+def test_hidden_config_files_are_read_in_place(spark, tmp_path):
+    for i in range(250):  # more folders than one task takes
+        _write(tmp_path / f"{i:06}" / ".gitmodules", f'[submodule "s{i}"]\n\tpath = p{i}\n')
+    (tmp_path / "no config").mkdir()
+    _write(tmp_path / "loose.txt", "not a folder")
+    got = read_folder_files(spark, f"file://{tmp_path}", ".gitmodules")
+    assert got.rdd.getNumPartitions() > 1
+    assert {r["file"] for r in got.collect()} == {f"{i:06}/.gitmodules" for i in range(250)}
+    assert read_folder_files(spark, str(tmp_path / "no config"), ".gitmodules").count() == 0
+
+
+def test_submodules_take_the_first_block_and_the_last_setting(spark, tmp_path):
+    text_of_config = """url = before any header
+[submodule "a b"]
+\tPath = one
+\tpath = two=2
+ unit-id=U
+[submodule "c"]  \nnonsense
+[other "x"]
+\turl = https://h/c
+[submodule "a b"]
+\turl = https://h/late
+"""
+    _write(tmp_path / "000003" / ".gitmodules", text_of_config)
+    rows = config.submodules(text.read_config_files(spark, str(tmp_path), ".gitmodules")).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("000003", "a b", "two=2", None, "U"), ("000003", "c", None, "https://h/c", None),
+    ]
