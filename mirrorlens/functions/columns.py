@@ -148,11 +148,11 @@ def short_datetime(ts: str | Column, tz_offset: str | Column) -> Column:
 
 
 def iec_size(nbytes: str | Column) -> Column:
-    """Binary human size as ``du -h`` prints it: K/M/G/T/P, rounded up.
+    """Binary human size with the units K/M/G/T/P, rounded up.
 
     Below 1024 the integer; otherwise one decimal below 10 and an integer
     from 10 on, always rounding up (1024 -> 1.0K, 1025 -> 1.1K, 10241 -> 11K,
-    1048575 -> 1.0M).  The first unit whose rounded value stays below 1024
+    1048575 -> 1024K).  The first unit in which the value itself is below 1024
     is used.
     """
     n = col(nbytes).cast("double")
@@ -164,7 +164,7 @@ def iec_size(nbytes: str | Column) -> Column:
         text = F.when(
             rounded < 10, F.format_string("%.1f%s", rounded, F.lit(suffix))
         ).otherwise(F.format_string("%d%s", rounded.cast("bigint"), F.lit(suffix)))
-        fits = (rounded < 1024) if suffix != "P" else F.lit(True)
+        fits = (v < 1024) if suffix != "P" else F.lit(True)
         scaled = F.when(fits, text) if scaled is None else scaled.when(fits, text)
     return (
         F.when(n.isNull(), F.lit(None).cast("string"))

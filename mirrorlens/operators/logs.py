@@ -38,7 +38,8 @@ def error_text(lines: Column) -> Column:
 def backup_run_alerts(log_lines: DataFrame) -> DataFrame:
     """Runs with error output: ``run, n_lines, text, n_out``.
 
-    ``n_out`` counts the run's non-empty out lines that are not noise.
+    ``n_out`` counts the run's out lines that are neither noise nor blank;
+    equal text on two lines counts twice, as it does among the errors.
     """
     rows = log_rows(log_lines)
     per_run = rows.groupBy("run").agg(

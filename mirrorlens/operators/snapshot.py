@@ -720,7 +720,7 @@ def _iec_sql(n: str) -> str:
             f"CASE WHEN {rounded} < 10 THEN printf('%.1f', {rounded}) || '{suffix}' "
             f"ELSE CAST(CAST({rounded} AS BIGINT) AS VARCHAR) || '{suffix}' END"
         )
-        cond = f"{rounded} < 1024" if suffix != "P" else "true"
+        cond = f"{v} < 1024" if suffix != "P" else "true"
         parts.append(f"WHEN {cond} THEN {text}")
     return f"CASE WHEN {n} < 1024 THEN CAST({n} AS VARCHAR) " + " ".join(parts) + " END"
 

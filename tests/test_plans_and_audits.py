@@ -230,6 +230,8 @@ def test_backup_run_alerts_only_runs_with_errors(spark):
     rows = [
         ("r1", "out", 1, t, "nothing to save, working tree clean  "),
         ("r1", "out", 2, t, "saved 3 files"),
+        ("r1", "out", 5, t, "saved 3 files"),  # the same text on another line
+        ("r1", "out", 6, t, "  "),
         ("r1", "err", 4, t, "second"),
         ("r1", "err", 3, t, "first"),
         ("r1", "err", 3, t, "first"),  # repeated row
@@ -237,8 +239,8 @@ def test_backup_run_alerts_only_runs_with_errors(spark):
         ("r3", "out", 1, t, ""),
     ]
     df = frame(spark, schemas.LOG_LINES, rows)
-    assert collect_set(logs.backup_run_alerts(df)) == {("r1", 2, "first\nsecond", 1)}
-    assert collect_set(logs.filtered_update_output(df), "run", "line") == {("r1", "saved 3 files"), ("r3", "")}
+    assert collect_set(logs.backup_run_alerts(df)) == {("r1", 2, "first\nsecond", 2)}
+    assert collect_set(logs.filtered_update_output(df), "run", "line") == {("r1", "saved 3 files"), ("r1", "  "), ("r3", "")}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -119,7 +119,7 @@ def test_first_to_last_backup_pair(spark):
 @pytest.mark.parametrize(
     "n,text",
     [(0, "0"), (1023, "1023"), (1024, "1.0K"), (1025, "1.1K"), (10241, "11K"),
-     (1048575, "1.0M"), (11266, "12K")],
+     (1048575, "1024K"), (1048576, "1.0M"), (11266, "12K")],
 )
 def test_iec_size_rounds_up(spark, n, text):
     got = spark.range(1).select(iec_size(F.lit(n).cast("bigint")).alias("t")).first()["t"]
