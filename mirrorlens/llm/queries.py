@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlens.llm import block_search, vector_graph
+from mirrorlens.llm import block_search, hard_negatives, vector_graph
 from mirrorlens.llm import license_scan as licenses
 from mirrorlens.llm import near_duplicates as duplicates
 from mirrorlens.llm import language_model, mixing, pieces, pseudonyms, token_archive, toxicity
@@ -80,6 +80,15 @@ def highest_scores(spark: SparkSession, root: str) -> DataFrame:
     return block_search.exact_search(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
 
 
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, where a seventh of the vectors has the next label.
+
+    The moved labels stand for labelling mistakes, which put near neighbours under different labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read(spark, root, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sampling probability of every document in a mix balanced by source, language and topic."""
     text = F.col("text")
