@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mirrorlens.llm import block_search, hard_negatives, vector_graph
 from mirrorlens.llm import license_scan as licenses
 from mirrorlens.llm import near_duplicates as duplicates
-from mirrorlens.llm import language_model, mixing, pieces, pseudonyms, token_archive, toxicity
+from mirrorlens.llm import alignment, language_model, mixing, pieces, pseudonyms, quality, token_archive, toxicity
 from mirrorlens.llm.tables import read
 
 # A key for trials; pass a secret one of your own to keep pseudonyms private.
@@ -55,6 +55,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out from learning."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = quality.fit_quality(documents, labels.where(fold(F.col("doc_id")) != 0))
+    scores = documents.select("doc_id", quality.quality_score(F.col("text"), model).alias("score"))
+    return scores.select(
+        "doc_id",
+        (fold(F.col("doc_id")) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def subword_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     model = tokenizer("piece_bpe_32k.model")
@@ -70,6 +83,12 @@ def token_archive_documents(spark: SparkSession, root: str) -> DataFrame:
     return token_archive.read_token_archive(shards)
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read(spark, root, "documents"), *files)[0]
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """About the 20 nearest vectors of every twentieth one, by inner product."""
     return vector_graph.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
