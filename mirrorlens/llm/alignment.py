@@ -9,8 +9,8 @@ among all documents tells how well an id of one stands for an id of the other.
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
 
@@ -25,7 +25,9 @@ from mirrorlens.llm.tables import staged
 from mirrorlens.llm.words import text_slices
 
 BLOCK_BYTES = 8 * 1024 * 1024
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 1000
+# Words that could change their tokens beside others: with white space at an end, or with the sign that B writes for a space.
+ALONE = r"^ [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}]$|▁"
 BLOCK = pa.schema(
     [("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("digests", pa.list_(pa.string()))]
     + [(name, pa.list_(pa.int32())) for name in ("word_ends", "words", "times", "link_ends", "links", "documents")]
@@ -39,36 +41,42 @@ COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def token_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+def token_groups(a: np.ndarray, b: np.ndarray, parts: np.ndarray) -> np.ndarray:
     """The smallest groups (first and end token of ``a``, of ``b``) between places where both end a token.
 
-    ``a`` and ``b`` hold the places where tokens end and have the same last
-    place. A common end near the middle is looked up in ``b`` by bisection, and
-    both halves are cut further; a part without such an end is a group.
+    ``a`` and ``b`` hold the places where tokens end, and ``parts`` intervals
+    of tokens, in the same form as the groups, whose last tokens end together.
+    In each part a common end near the middle is looked up in ``b`` by
+    bisection, and both halves are cut further; a part without one is a group.
+    All parts take each step at once.
     """
-    groups, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        first, end, b_first, b_end = waiting.pop()
-        middle = (first + end) // 2 - 1
-        for turn in range(2 * (end - first) if b_end - b_first > 1 else 0):  # middle, then by turns before and behind it
-            i = middle + (turn + 1) // 2 * (1 if turn % 2 else -1)
-            if first <= i < end - 1:
-                j = bisect_left(b, a[i], b_first, b_end - 1)
-                if j < b_end - 1 and b[j] == a[i]:
-                    waiting += [(i + 1, end, j + 1, b_end), (first, i + 1, b_first, j + 1)]
-                    break
-        else:
-            groups.append((first, end, b_first, b_end))
-    return groups
-
-
-def overlaps(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """The pairs of tokens of a group that share bytes."""
-    i, end, j, _ = group
-    while i < end:
-        yield i, j
-        step = a[i] - b[j]
-        i, j = i + (step <= 0), j + (step >= 0)
+    groups, turn = [], np.zeros(len(parts), np.int64)
+    while len(parts):
+        first, end, b_first, b_end = parts.T
+        done = (turn > end - first) | (b_end - b_first == 1)
+        groups.append(parts[done])
+        parts, turn = parts[~done], turn[~done]
+        first, end, b_first, b_end = parts.T
+        # The middle, then by turns the tokens behind and before it.
+        i = (first + end) // 2 - 1 + (turn + 1) // 2 * np.where(turn % 2, 1, -1)
+        inside = (first <= i) & (i < end - 1)
+        i = np.where(inside, i, first)
+        j = np.searchsorted(b, a[i])
+        found = inside & (b[j] == a[i])
+        i, j = i[found] + 1, j[found] + 1
+        halves = np.column_stack([first[found], i, b_first[found], j]), np.column_stack([i, end[found], j, b_end[found]])
+        parts = np.concatenate([*halves, parts[~found]])
+        turn = np.concatenate([np.zeros(2 * len(i), np.int64), turn[~found] + 1])
+    groups = np.concatenate(groups) if groups else parts
+    return groups[np.argsort(groups[:, 0])]
+
+
+@dataclass
+class Encoded:
+    """Token ids of some words in a row, and each word's number of tokens."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
 
 
 class TokenizerPair:
@@ -86,29 +94,76 @@ class TokenizerPair:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [byte for byte in range(256) if byte not in shown]
         byte_of = {chr(c): c for c in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-        self.a_bytes = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        tokens = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of A and of B for words that start with a space, which B adds itself."""
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            part = words[start : start + WORDS_AT_ONCE]
-            a = self.a.encode_batch_fast(part, add_special_tokens=False)
-            yield from zip((e.ids for e in a), self.b.encode([w[1:] for w in part], num_threads=1), strict=True)
-
-    def align(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, list[int], tuple[int, ...]] | None:
-        """(groups as text, linked id pairs, token, group and link counts) of a word; None if its tokens do not give its bytes."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return None
-        if len(a) == len(b) == 1:
-            return b"%d|%d" % (a[0], b[0]), [a[0] << 32 | b[0]], (1, 1, 1, 1)
-        a_ends, b_ends = (np.cumsum([len(p) for p in parts]).tolist() for parts in (a_parts, b_parts))
-        groups = token_groups(a_ends, b_ends)
-        text = ";".join(",".join(map(str, a[g[0] : g[1]])) + "|" + ",".join(map(str, b[g[2] : g[3]])) for g in groups)
-        links = [a[i] << 32 | b[j] for g in groups for i, j in overlaps(a_ends, b_ends, g)]
-        return text.encode(), links, (len(a), len(b), len(groups), len(links))
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in known]) for known in (self.a_bytes, self.b_bytes))
+        # Every id as text with the sign behind it: in a group, and at its end.
+        signs = [f"{i}{sign}" for known, last in ((self.a_bytes, "|"), (self.b_bytes, ";")) for i in range(len(known)) for sign in (",", last)]
+        self.texts = pa.array(signs)
+
+    def _ids(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+        """Ids of A and of B for texts that start with a space, which B adds itself; None where they do not give back the text."""
+        a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        for text, x, y in zip(texts, (e.ids for e in a), self.b.encode([t[1:] for t in texts], num_threads=1), strict=True):
+            same = b"".join([self.a_bytes[i] for i in x]) == b"".join([self.b_bytes[i] for i in y]) == text.encode()
+            yield (np.array(x, np.int64), np.array(y, np.int64)) if same else None
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, Encoded, Encoded]:
+        """(numbers of the words in the order of the results, ids of A, ids of B).
+
+        Words are encoded many at once, in a row; only words with white space
+        at an end, and those of a row that is not given back, are encoded
+        alone. A word that is not given back then has no tokens.
+        """
+        single = pc.match_substring_regex(words, ALONE).to_numpy(zero_copy_only=False)
+        plain, size = np.flatnonzero(~single), pc.binary_length(words).to_numpy()
+        waiting = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)] + [np.array([i]) for i in np.flatnonzero(single)]
+        order, found = [], []
+        while waiting:
+            texts = ["".join(words.take(pa.array(group)).to_pylist()) for group in waiting]
+            again = []
+            for group, ids in zip(waiting, self._ids(texts), strict=True):
+                if ids is None and len(group) > 1:
+                    again += [np.array([i]) for i in group]
+                    continue
+                order.append(group)
+                ends = np.cumsum(size[group])
+                for x, sizes in zip(ids or (np.zeros(0, np.int64),) * 2, (self.a_sizes, self.b_sizes), strict=True):
+                    found.append((x, np.diff(np.searchsorted(np.cumsum(sizes[x]), ends, side="right"), prepend=0)))
+            waiting = again
+        a, b = (Encoded(*(np.concatenate(part) for part in zip(*found[k::2], strict=True))) for k in (0, 1))
+        return np.concatenate(order), a, b
+
+    def align(self, a: Encoded, b: Encoded) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """(groups as text, linked id pairs in a row, and token, group and link counts) of each word."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a.ids]), np.cumsum(self.b_sizes[b.ids])
+        last, b_last = np.cumsum(a.sizes), np.cumsum(b.sizes)
+        whole = np.column_stack([last - a.sizes, last, b_last - b.sizes, b_last])[a.sizes > 0]
+        first, end, b_first, b_end = token_groups(a_ends, b_ends, whole).T
+        # A place where any token ends closes the bytes that one pair of tokens shares.
+        places = np.union1d(a_ends, b_ends)
+        links = a.ids[np.searchsorted(a_ends, places)] << 32 | b.ids[np.searchsorted(b_ends, places)]
+        n_groups = np.diff(np.searchsorted(end, last, side="right"), prepend=0)
+        # In the text, the tokens of A stand before those of B in each group.
+        signs = np.empty(len(a.ids) + len(b.ids), np.int64)
+        closing, b_closing = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
+        closing[end - 1], b_closing[b_end - 1] = 1, 1
+        signs[np.arange(len(a.ids)) + np.repeat(b_first, end - first)] = 2 * a.ids + closing
+        signs[np.arange(len(b.ids)) + np.repeat(end, b_end - b_first)] = 2 * (len(self.a_bytes) + b.ids) + b_closing
+        texts = _joined(self.texts.take(pa.array(signs)), last + b_last)
+        return texts, links, np.column_stack([a.sizes, b.sizes, n_groups, a.sizes + b.sizes - n_groups])
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of the values up to each end in a row."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
+
+
+def _joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The texts up to each end in a row, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), texts), "")
 
 
 @lru_cache(maxsize=1)
@@ -145,30 +200,30 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair)
     split = spaced_words(pc.fill_null(texts, ""))
     starts = split.offsets.to_numpy() - split.offsets[0].as_py()
     coded = split.flatten().dictionary_encode()
-    codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    found = [tokenizers.align(w, a, b) for w, (a, b) in zip(words, tokenizers.encode(words), strict=True)]
-    failed = np.array([f is None for f in found], bool)
-    groups, links, counts = zip(*(f or (b"", [], (0, 0, 0, 0)) for f in found), strict=True)
-
-    bad = np.add.reduceat(failed[codes], starts[:-1]) > 0
-    total = np.add.reduceat(np.array(counts, np.int64)[codes], starts[:-1], axis=0)
+    order, a, b = tokenizers.encode(coded.dictionary)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    codes = place[coded.indices.to_numpy()]
+    groups, links, counts = tokenizers.align(a, b)
+
+    bad = _sums((counts[:, 0] == 0)[codes], starts[1:]) > 0
+    total = np.column_stack([_sums(n[codes], starts[1:]) for n in counts.T])
     total[bad] = 0
-    listed = codes.tolist()
-    digests = [
-        "" if wrong else sha256(b";".join([groups[c] for c in listed[s:e]])).hexdigest()
-        for wrong, s, e in zip(bad, starts[:-1], starts[1:], strict=True)
-    ]
+    lines = _joined(groups.take(pa.array(codes)), starts[1:])
+    ends, written = np.frombuffer(lines.buffers()[1], np.int32), memoryview(lines.buffers()[2])
+    digests = ["" if wrong else sha256(written[s : e - 1]).hexdigest() for wrong, s, e in zip(bad, ends[:-1], ends[1:])]
     # Each document's distinct words and how often it has them.
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     good = ~bad[owner]
-    held, times = np.unique(owner[good] * len(words) + codes[good], return_counts=True)
-    owner, held = held // len(words), held % len(words)
+    held, times = np.unique(owner[good] * len(order) + codes[good], return_counts=True)
+    owner, held = held // len(order), held % len(order)
     # The distinct linked pairs of the block, and how many of its documents hold each.
-    n_links = np.array([len(x) for x in links])
-    pairs, link = np.unique(np.fromiter((p for x in links for p in x), np.int64, n_links.sum()), return_inverse=True)
+    pairs, link = np.unique(links, return_inverse=True)
+    n_links = counts[:, 3]
     link_ends = np.cumsum(n_links)
     met = np.repeat(owner, n_links[held]) * max(len(pairs), 1) + link[_spread((link_ends - n_links)[held], n_links[held])]
-    documents = np.bincount(np.unique(met) % max(len(pairs), 1), minlength=len(pairs))
+    met.sort()
+    documents = np.bincount(met[np.flatnonzero(np.diff(met, prepend=-1))] % max(len(pairs), 1), minlength=len(pairs))
     columns = {
         "doc_ids": doc_ids.to_pylist(), "sizes": total.ravel(), "digests": digests,
         "word_ends": np.searchsorted(owner, np.arange(len(texts)), side="right"), "words": held, "times": times,
@@ -183,13 +238,12 @@ def _score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
     part = {name: values.to_numpy() for name, values in lists.items() if name not in ("doc_ids", "digests")}
     value = np.zeros((len(part["pairs"]), 2), np.int64)
     value[counts.column("place").to_numpy()] = np.column_stack([counts.column("best").to_numpy(), counts.column("n").to_numpy()])
-    below = lambda values, ends: np.diff(np.vstack([np.zeros((1, 2), np.int64), np.cumsum(values, axis=0)])[np.concatenate([[0], ends])], axis=0)
-    per_word = below(value[part["links"]], part["link_ends"])
-    per_text = below(per_word[part["words"]] * part["times"][:, None], part["word_ends"])
+    per_word = [_sums(v[part["links"]], part["link_ends"]) for v in value.T]
+    best, total = (_sums(v[part["words"]] * part["times"], part["word_ends"]) for v in per_word)
     sizes = part["sizes"].reshape(-1, len(COUNTS))
     return pa.table({
         "doc_id": lists["doc_ids"], **{name: sizes[:, i] for i, name in enumerate(COUNTS)},
-        "n_best": per_text[:, 0], "count_sum": per_text[:, 1], "groups_sha256": lists["digests"],
+        "n_best": best, "count_sum": total, "groups_sha256": lists["digests"],
     })
 
 
@@ -220,7 +274,7 @@ def align_tokenizers(documents: DataFrame, a_file: str, b_file: str) -> tuple[Da
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCK_DDL)
     blocks = staged(rows.withColumn("block", F.monotonically_increasing_id()), "aligned_blocks")
     met = blocks.select(F.explode(F.arrays_zip("pairs", "documents")).alias("met"))
-    totals = met.groupBy(F.col("met.pairs").alias("pair")).agg(F.sum("met.documents").alias("n"))
+    totals = met.groupBy(F.col("met.pairs").alias("pair")).agg(F.sum("met.documents").alias("n")).where("n > 0")
     of_a = Window.partitionBy(F.shiftright("pair", 32))  # at most as many rows as B has ids
     counts = staged(totals.withColumn("best", (F.col("n") == F.max("n").over(of_a)).cast("int")), "link_counts")
     wanted = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).join(counts, "pair")

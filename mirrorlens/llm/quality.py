@@ -18,6 +18,8 @@ TRAINING_ROWS = 10_000
 TERMS = 1024
 DIMENSIONS = 64
 NEIGHBOURS = 15
+# How much the words of a text count beside their shapes: they tell its topic more than its quality.
+WORD_SHARE = 0.05
 # Texts whose similarities to all labelled ones are held at once.
 BLOCK_ROWS = 512
 # What stands for the characters of a word in its shape.
@@ -39,7 +41,7 @@ class QualityModel:
 
 
 def _shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, term hash, share of the text's words) of all terms of the texts.
+    """(text number, term hash, weighted share of the text's words) of all terms of the texts.
 
     A word counts as itself, without case and outer signs, and by its shape:
     "Word!!" is also "Aa!!". One more term stands for words that repeat the word before.
@@ -62,7 +64,8 @@ def _shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner * size + codes[words.codes], owner * size + codes[n + words.codes], owner[repeated] * size + codes[-1],
     ])
     pairs, counts = np.unique(found, return_counts=True)
-    return pairs // size, word_hashes(coded.dictionary)[pairs % size], counts / lengths[pairs // size]
+    weight = np.where(pc.starts_with(coded.dictionary, "word ").to_numpy(zero_copy_only=False), WORD_SHARE, 1)
+    return pairs // size, word_hashes(coded.dictionary)[pairs % size], weight[pairs % size] * counts / lengths[pairs // size]
 
 
 def _term_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
