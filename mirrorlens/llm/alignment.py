@@ -28,15 +28,13 @@ BLOCK_BYTES = 8 * 1024 * 1024
 WORDS_AT_ONCE = 1000
 # Words that could change their tokens beside others: with white space at an end, or with the sign that B writes for a space.
 ALONE = r"^ [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}]$|▁"
+TEXTS_AT_ONCE = 256
+# What a block of texts keeps until the counts of its links are known.
 BLOCK = pa.schema(
     [("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("digests", pa.list_(pa.string()))]
-    + [(name, pa.list_(pa.int32())) for name in ("word_ends", "words", "times", "link_ends", "links", "documents")]
-    + [("pairs", pa.list_(pa.int64()))]
-)
-BLOCK_DDL = (
-    "doc_ids array<long>, sizes array<long>, digests array<string>, word_ends array<int>, words array<int>, "
-    "times array<int>, link_ends array<int>, links array<int>, documents array<int>, pairs array<long>"
+    + [(name, pa.list_(pa.int32())) for name in ("word_ends", "words", "times", "link_ends", "links")]
 )
+BLOCK_DDL = "packed binary, pairs array<long>, documents array<long>"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -105,8 +103,9 @@ class TokenizerPair:
 
     def _ids(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of A and of B for texts that start with a space, which B adds itself; None where they do not give back the text."""
-        a = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        for text, x, y in zip(texts, (e.ids for e in a), self.b.encode([t[1:] for t in texts], num_threads=1), strict=True):
+        for text in texts:
+            x = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            y = self.b.encode(text[1:])
             same = b"".join([self.a_bytes[i] for i in x]) == b"".join([self.b_bytes[i] for i in y]) == text.encode()
             yield (np.array(x, np.int64), np.array(y, np.int64)) if same else None
 
@@ -209,9 +208,12 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair)
     bad = _sums((counts[:, 0] == 0)[codes], starts[1:]) > 0
     total = np.column_stack([_sums(n[codes], starts[1:]) for n in counts.T])
     total[bad] = 0
-    lines = _joined(groups.take(pa.array(codes)), starts[1:])
-    ends, written = np.frombuffer(lines.buffers()[1], np.int32), memoryview(lines.buffers()[2])
-    digests = ["" if wrong else sha256(written[s : e - 1]).hexdigest() for wrong, s, e in zip(bad, ends[:-1], ends[1:])]
+    digests = []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        ends = starts[start : start + TEXTS_AT_ONCE + 1]
+        lines = _joined(groups.take(pa.array(codes[ends[0] : ends[-1]])), ends[1:] - ends[0])
+        for wrong, line in zip(bad[start:], lines, strict=False):
+            digests.append("" if wrong else sha256(line.as_buffer()[:-1]).hexdigest())
     # Each document's distinct words and how often it has them.
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     good = ~bad[owner]
@@ -221,22 +223,37 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair)
     pairs, link = np.unique(links, return_inverse=True)
     n_links = counts[:, 3]
     link_ends = np.cumsum(n_links)
-    met = np.repeat(owner, n_links[held]) * max(len(pairs), 1) + link[_spread((link_ends - n_links)[held], n_links[held])]
-    met.sort()
-    documents = np.bincount(met[np.flatnonzero(np.diff(met, prepend=-1))] % max(len(pairs), 1), minlength=len(pairs))
+    word_ends = np.searchsorted(owner, np.arange(len(texts)), side="right")
+    documents = np.zeros(len(pairs), np.int64)
+    for start in range(0, len(texts) if len(pairs) else 0, TEXTS_AT_ONCE):
+        part = slice(*np.searchsorted(owner, [start, start + TEXTS_AT_ONCE]))
+        n = n_links[held[part]]
+        met = np.repeat((owner[part] - start) * len(pairs), n) + link[_spread((link_ends - n_links)[held[part]], n)]
+        met.sort()
+        documents += np.bincount(met[np.flatnonzero(np.diff(met, prepend=-1))] % len(pairs), minlength=len(pairs))
     columns = {
         "doc_ids": doc_ids.to_pylist(), "sizes": total.ravel(), "digests": digests,
-        "word_ends": np.searchsorted(owner, np.arange(len(texts)), side="right"), "words": held, "times": times,
-        "link_ends": link_ends, "links": link, "documents": documents, "pairs": pairs,
+        "word_ends": word_ends, "words": held, "times": times, "link_ends": link_ends, "links": link,
     }
-    return pa.record_batch([pa.array([columns[f.name]], f.type) for f in BLOCK], schema=BLOCK)
+    packed = pa.BufferOutputStream()
+    batch = pa.record_batch([pa.array([columns[f.name]], f.type) for f in BLOCK], schema=BLOCK)
+    with pa.ipc.new_stream(packed, BLOCK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return pa.record_batch({
+        "packed": pa.array([packed.getvalue().to_pybytes()], pa.binary()),
+        "pairs": pa.array([pairs], pa.list_(pa.int64())), "documents": pa.array([documents], pa.list_(pa.int64())),
+    })
 
 
 def _score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
-    """Documents of a block with the counts of their links; ``counts`` holds (place, n, best) of the block's pairs."""
-    lists = {name: block.column(name).combine_chunks().flatten() for name in BLOCK.names}
+    """Documents of a block with the counts of their links; ``counts`` holds (place, n, best) of its pairs.
+
+    Pairs that only texts without tokens have are missing from ``counts``.
+    """
+    kept = pa.ipc.open_stream(block.column("packed")[0].as_buffer()).read_all()
+    lists = {name: kept.column(name).combine_chunks().flatten() for name in BLOCK.names}
     part = {name: values.to_numpy() for name, values in lists.items() if name not in ("doc_ids", "digests")}
-    value = np.zeros((len(part["pairs"]), 2), np.int64)
+    value = np.zeros((part["links"].max(initial=-1) + 1, 2), np.int64)
     value[counts.column("place").to_numpy()] = np.column_stack([counts.column("best").to_numpy(), counts.column("n").to_numpy()])
     per_word = [_sums(v[part["links"]], part["link_ends"]) for v in value.T]
     best, total = (_sums(v[part["words"]] * part["times"], part["word_ends"]) for v in per_word)
@@ -270,6 +287,7 @@ def align_tokenizers(documents: DataFrame, a_file: str, b_file: str) -> tuple[Da
         for part in text_slices(batches, "text", BLOCK_BYTES):
             if part.num_rows:
                 yield _align_block(part.column("doc_id"), part.column("text"), tokenizers)
+                pa.default_memory_pool().release_unused()
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCK_DDL)
     blocks = staged(rows.withColumn("block", F.monotonically_increasing_id()), "aligned_blocks")
@@ -279,7 +297,7 @@ def align_tokenizers(documents: DataFrame, a_file: str, b_file: str) -> tuple[Da
     counts = staged(totals.withColumn("best", (F.col("n") == F.max("n").over(of_a)).cast("int")), "link_counts")
     wanted = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).join(counts, "pair")
     wanted = wanted.select(F.col("block").alias("of_block"), "place", "n", "best")
-    scored = blocks.groupBy("block").cogroup(wanted.groupBy("of_block")).applyInArrow(_score_block, RESULT)
+    scored = blocks.select("block", "packed").groupBy("block").cogroup(wanted.groupBy("of_block")).applyInArrow(_score_block, RESULT)
     links = counts.select(
         F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("b_id"),
         "n", (F.col("best") == 1).alias("best"),
