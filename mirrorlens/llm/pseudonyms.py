@@ -9,7 +9,7 @@ from mirrorlens.llm.expressions import let
 
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"  # possessive: a long host takes no stack
 SECRET = r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,128}(?![A-Za-z0-9])"
 ADDRESS = r"(?<![0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])\d{4}-\d{2}-\d{2}(?![0-9-])"
@@ -26,6 +26,7 @@ NATIONAL = (
     r"|0\d(?:[ .-]\d{2}){4}|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,4})(?![0-9]|[.-][0-9])"
 )
 CARD = r"(?<![0-9])\d(?:[ -]?\d){12,18}(?![0-9])"
+LONG_RUN = r"\d(?:[ -]?\d){12}"
 # Runs of 1 to 4 groups of four digits or more, from every group on: a card next
 # to another number is one of them.
 GROUPS = tuple(rf"(?<![0-9])(?=(\d{{4,19}}(?:[ -]\d{{4,19}}){{{k}}})(?![0-9]))" for k in range(4))
@@ -180,7 +181,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     suspect = text.rlike("[0-9@]") & text.rlike(f"{FOUND}|{CARD}")  # the first, quick test clears most texts
     cards = F.when(text.rlike(CARD), F.array_join(_valid_cards(text), "|")).otherwise("")
     found = F.when(F.col("_cards") == "", FOUND).otherwise(
-        F.replace(F.lit(FOUND), F.lit(CARDS), F.concat(F.lit("(?<![0-9])(?:"), F.col("_cards"), F.lit(")(?![0-9])")))
+        F.replace(F.lit(FOUND), F.lit(CARDS), F.concat(F.lit(rf"(?<![0-9])(?={LONG_RUN})(?:"), F.col("_cards"), F.lit(")(?![0-9])")))
     )
     marked = documents.withColumn("_cards", F.when(suspect, cards)).withColumn("_found", found)
     pairs = F.transform(
@@ -189,10 +190,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     )
     gaps = F.split(text, F.col("_found"), -1)
     marked = marked.withColumn("_pairs", F.when(F.col("_cards").isNotNull(), pairs))
-    joined = F.concat(
-        gaps[0],
-        F.array_join(F.transform("_pairs", lambda p, i: F.concat(p["new"], F.get(gaps, i + 1))), ""),
-    )
+    behind = F.slice(gaps, F.lit(2), F.size("_pairs"))  # outside the function below, which would split the text for each pair
+    joined = F.concat(gaps[0], F.array_join(F.zip_with("_pairs", behind, lambda p, gap: F.concat(p["new"], gap)), ""))
     changed = F.size(F.filter("_pairs", lambda p: p["old"] != p["new"]))
     return marked.withColumns(
         {
