@@ -358,12 +358,16 @@ def expected_asset_urls(spark: SparkSession, root: str) -> DataFrame:
     return urls.expected_asset_urls(_t(spark, root).api_assets)
 
 
-def asset_url_reconcile_plan(spark: SparkSession, root: str) -> DataFrame:
-    """URL additions and removals per annexed asset; writes actions, refusals and saves."""
+def asset_url_reconcile_plan(spark: SparkSession, root: str, refuse_unsaved: bool = False) -> DataFrame:
+    """URL additions and removals per annexed asset; writes actions, refusals and saves.
+
+    With ``refuse_unsaved``, datasets with unsaved changes in their working copy get no actions.
+    """
     t = _t(spark, root)
     return outputs.run_asset_url_reconcile(
         t.api_assets, t.manifest_raw, t.whereis, t.commits,
         scratch_path(spark, "asset_url_reconcile_plan"),
+        urls.unsaved_datasets(t.worktree_status) if refuse_unsaved else None,
     )
 
 

@@ -122,6 +122,12 @@ def expected_asset_urls(api_assets: DataFrame, host: str = DEFAULT_API_HOST) ->
     )
 
 
+def unsaved_datasets(worktree_status: DataFrame) -> DataFrame:
+    """``dataset_id``: datasets whose working copy has changes that are not
+    saved, so that plans should leave them alone.  Ignored files are no change."""
+    return worktree_status.where("code != '!!'").select("dataset_id").distinct()
+
+
 def asset_url_reconcile_plan(
     api_assets: DataFrame,
     raw: DataFrame,

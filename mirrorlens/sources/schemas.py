@@ -117,6 +117,8 @@ ANNEX_METADATA = _fields(
     ("dataset_id", S), ("key", S), ("field", S), ("value", S)
 )
 
+WORKTREE_STATUS = _fields(("dataset_id", S), ("code", S), ("path", S))
+
 TABLES: dict[str, T.StructType] = {
     "commits": COMMITS,
     "tags": TAGS,
@@ -130,4 +132,5 @@ TABLES: dict[str, T.StructType] = {
     "config_lines": CONFIG_LINES,
     "log_lines": LOG_LINES,
     "annex_metadata": ANNEX_METADATA,
+    "worktree_status": WORKTREE_STATUS,
 }

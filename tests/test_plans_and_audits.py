@@ -84,6 +84,18 @@ def test_reconcile_adds_missing_and_removes_obsolete(spark):
     assert urls.asset_url_reconcile_plan(api, raw, w, c, refuse=refuse).count() == 0
 
 
+def test_reconcile_can_refuse_unsaved_datasets(spark, data_dir):
+    from mirrorlens import jobs
+    from mirrorlens.sources.tables import Tables
+
+    root = str(data_dir / "sf0.1")
+    status = Tables(spark, root).worktree_status.collect()
+    unsaved = {r["dataset_id"] for r in status if r["code"] != "!!"}
+    assert {r["dataset_id"] for r in status} - unsaved  # some datasets only list ignored files
+    every = collect_set(jobs.asset_url_reconcile_plan(spark, root))
+    assert collect_set(jobs.asset_url_reconcile_plan(spark, root, refuse_unsaved=True)) == {r for r in every if r[0] not in unsaved}
+
+
 def test_embargo_reregister_selects_open_once_embargoed_datasets(spark):
     ds = datasets(
         spark,
