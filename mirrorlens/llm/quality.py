@@ -129,8 +129,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = TRAININ
                 total += x.T @ x
         yield pa.record_batch({"products": pa.array([total.tobytes()], pa.binary())})
 
-    parts = listed.coalesce(8).mapInArrow(products, "products binary").toLocalIterator()
-    _, axes = np.linalg.eigh(sum(np.frombuffer(p["products"]).reshape(len(terms), -1) for p in parts))
+    parts = small_table(listed.coalesce(8).mapInArrow(products, "products binary"), 8)
+    _, axes = np.linalg.eigh(sum(np.frombuffer(p).reshape(len(terms), -1) for p in parts["products"]))
     loadings = (axes[:, ::-1][:, :dimensions] * rarity[:, None]).astype(np.float32)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +139,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = TRAININ
                 part = batch.slice(start, BLOCK_ROWS)
                 yield pa.record_batch({"quality": part.column("quality"), "vector": pa.array(list(_unit(_listed_rows(part, terms) @ loadings)))})
 
-    placed = listed.mapInArrow(place, "quality int, vector array<float>").toPandas()
+    placed = small_table(listed.mapInArrow(place, "quality int, vector array<float>"), 2 * max_rows + 100)
     return QualityModel(terms, loadings, np.stack(placed["vector"]), placed["quality"].to_numpy(float))
 
 
