@@ -2,9 +2,9 @@
 
 Text is cut where no merge can reach across (before spaces, around line breaks)
 and each cut is merged by an agenda: the best-scored pair of neighbours first.
-Some candidate merges are dropped at random, anew at every occurrence of a word,
-so a word has several segmentations; each text's draws follow from its content
-and a seed. All decode to the same text.
+A keyed hash of the candidate's place and of the cut's own occurrence decides
+whether a merge is skipped, so a word has several segmentations. All decode to
+the same text. Cuts of equal length are merged together, one step at a time.
 """
 
 from __future__ import annotations
@@ -12,28 +12,50 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from mirrorlens.llm.words import text_slices
+from mirrorlens.llm.words import mix, text_slices
 
 # No piece of the usual models joins a letter or digit to another sign but spaces.
 CUTS = re.compile(r" *(?:\w+|[^\w \n]+)|\n| +")
 SPACE = "▁"  # stands for a space in the model's pieces
-CACHED_CUTS = 400_000
+TOGETHER = 32  # longest cuts, in characters, that are merged in arrays
+BLOCK_BYTES = 2 * 1024 * 1024  # of text handled at once
+
+
+@dataclass
+class Model:
+    """A vocabulary. Parts of a text are numbered: a piece by its id, another character by ``size`` + its code point."""
+
+    size: int
+    single: np.ndarray  # ids of the 256 single bytes
+    content: list[bytes]  # of each id
+    characters: np.ndarray  # part number by code point
+    pairs: np.ndarray  # sorted (left part, right part) that join, as left << 21 | right
+    joined: np.ndarray  # the id that each pair joins to
+    scores: np.ndarray  # by id
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each pair of parts joins to, or -1."""
+        wanted = left.astype(np.int64) << 21 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.joined[at], -1)
 
 
 @lru_cache(maxsize=2)
-def _model(path: str) -> tuple[dict[str, int], dict[str, float], list[int], list[bytes]]:
-    """Ids and scores by piece (with plain spaces), ids of single bytes, and each id's bytes."""
+def _model(path: str) -> Model:
     model = SentencePieceProcessor(model_file=path)
-    ids, scores, single, content = {}, {}, [0] * 256, []
-    for i in range(model.get_piece_size()):
+    size = model.get_piece_size()
+    ids, single, content = {}, np.zeros(256, np.int32), []
+    for i in range(size):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
             content.append(bytes([int(piece[3:5], 16)]))
@@ -42,93 +64,135 @@ def _model(path: str) -> tuple[dict[str, int], dict[str, float], list[int], list
             content.append(b"")
         else:
             piece = piece.replace(SPACE, " ")
-            ids[piece], scores[piece] = i, model.get_score(i)
+            ids[piece] = i
             content.append(piece.encode())
-    return ids, scores, single, content
-
-
-def _drops(dropout: float, seed: int, n: int) -> list[int]:
-    """``n`` random 64-bit numbers in which each bit is set with probability ``dropout``."""
-    level = round(dropout * 2**16) - 1
-    if level < 0:
-        return [0] * n
-    # Each "or" or "and" with even bits adds one binary digit of the probability.
-    bits = np.full(n, 2**64 - 1, np.uint64)
-    for i, even in enumerate(np.random.PCG64(seed).random_raw(16 * n).reshape(16, n)):
-        bits = bits | even if level >> i & 1 else bits & even
-    return bits.tolist()
-
-
-class Segmenter(dict):
-    """Maps (cut, dropped merges) to piece ids; works them out on first use."""
-
-    def __init__(self, path: str, dropout: float, seed: int):
-        super().__init__()
-        self.ids, self.scores, self.single, _ = _model(path)
-        self.dropout, self.seed = dropout, seed
-
-    def __missing__(self, key: tuple[str, int]) -> list[int]:
-        if len(self) >= CACHED_CUTS:
-            self.clear()
-        self[key] = found = self.segment(*key)
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a text, with new draws for every cut."""
-        cuts = CUTS.findall(" " + text) if text else []
-        # A cut of n characters has under 3 * n candidate merges, one bit each.
-        sizes = [3 * len(cut) for cut in cuts]
-        drops = iter(_drops(self.dropout, crc32(text.encode(), self.seed), sum(size + 63 >> 6 for size in sizes)) if text else ())
-        out = []
-        for cut, size in zip(cuts, sizes, strict=True):
-            dropped = next(drops)
-            if size > 64:
-                more = b"".join(next(drops).to_bytes(8, "little") for _ in range(size - 1 >> 6))
-                dropped |= int.from_bytes(more, "little") << 64
-            out += self[cut, dropped & (1 << size - 3) - 1]
-        return out
-
-    def segment(self, cut: str, dropped: int) -> list[int]:
-        """Merge neighbours in order of score, the leftmost first on ties.
-
-        The i-th candidate found is dropped if bit i of ``dropped`` is set.
-        """
-        n, score_of, push = len(cut), self.scores.get, heapq.heappush
-        bits = iter(f"{dropped:0{3 * n}b}"[::-1])
-        end = list(range(1, n + 1))  # of the part that starts here; 0 once merged away
-        before = list(range(-1, n))
-        agenda = []  # candidates (minus score, start, middle, stop)
-        for i in range(1, n):
-            score = score_of(cut[i - 1 : i + 1])
-            if score is not None and next(bits) == "0":
-                agenda.append((-score, i - 1, i, i + 1))
-        heapq.heapify(agenda)
-        while agenda:
-            _, start, middle, stop = heapq.heappop(agenda)
-            if end[start] != middle or end[middle] != stop:
-                continue
-            end[start], end[middle], before[stop] = stop, 0, start
-            for a, b, c in ((before[start], start, stop), (start, stop, end[stop] if stop < n else 0)):
-                if a >= 0 and c:
-                    score = score_of(cut[a:c])
-                    if score is not None and next(bits) == "0":
-                        push(agenda, (-score, a, b, c))
-        out, start = [], 0
-        while start < len(cut):
-            part = cut[start : end[start]]
-            known = self.ids.get(part)
-            out += [known] if known is not None else [self.single[b] for b in part.encode()]
-            start = end[start]
-        return out
+    characters = np.arange(size, size + 0x110000, dtype=np.int32)
+    for piece, i in ids.items():
+        if len(piece) == 1:
+            characters[ord(piece)] = i
+    part = lambda text: int(characters[ord(text)]) if len(text) == 1 else ids.get(text)
+    pairs = {}
+    for piece, i in ids.items():
+        for k in range(1, len(piece)):
+            left, right = part(piece[:k]), part(piece[k:])
+            if left is not None and right is not None:
+                pairs[left << 21 | right] = i
+    keys = np.array(sorted(pairs), np.int64)
+    scores = np.array([model.get_score(i) for i in range(size)], np.float32)
+    return Model(size, single, content, characters, keys, np.array([pairs[k] for k in keys.tolist()], np.int32), scores)
+
+
+def _skipped(keys: np.ndarray, start: np.ndarray, middle: np.ndarray, stop: np.ndarray, level: int) -> np.ndarray:
+    """Whether each candidate merge is skipped, with probability ``level`` / 2**16."""
+    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ stop.astype(np.uint64)
+    return mix(keys + mix(place)) >> np.uint64(48) < level
+
+
+def merge_together(model: Model, parts: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
+    """Merged parts of cuts of one length (cuts x characters); -1 where a character was joined to an earlier one.
+
+    Every step performs the best candidate of each cut, the leftmost on ties.
+    """
+    count, n = parts.shape
+    parts = parts.copy()
+    end = np.tile(np.arange(1, n + 2), (count, 1))  # of the part that starts here
+    before = np.tile(np.arange(-1, n), (count, 1))  # start of the part that ends here
+    joined = np.full((count, n), -1, np.int32)  # what the part here and the next one join to
+    scores = np.full((count, n), -np.inf, np.float32)
+
+    def propose(rows: np.ndarray, start: np.ndarray, middle: np.ndarray, stop: np.ndarray) -> None:
+        found = model.join(parts[rows, start], parts[rows, middle])
+        if level:
+            found[_skipped(keys[rows], start, middle, stop, level)] = -1
+        joined[rows, start] = found
+        scores[rows, start] = np.where(found >= 0, model.scores[found], -np.inf)
+
+    rows = np.arange(count)
+    for i in range(n - 1):
+        place = np.full(count, i)
+        propose(rows, place, place + 1, place + 2)
+    while len(rows):
+        start = scores[rows].argmax(axis=1)
+        more = scores[rows, start] > -np.inf
+        rows, start = rows[more], start[more]
+        middle = end[rows, start]
+        stop = end[rows, middle]
+        parts[rows, start], parts[rows, middle] = joined[rows, start], -1
+        end[rows, start], before[rows, stop] = stop, start
+        scores[rows, start] = scores[rows, middle] = -np.inf
+        first, last = start > 0, stop < n
+        propose(rows[first], before[rows[first], start[first]], start[first], stop[first])
+        propose(rows[last], start[last], stop[last], end[rows[last], stop[last]])
+    return parts
+
+
+def merge_long(model: Model, parts: np.ndarray, key: int, level: int) -> np.ndarray:
+    """The same for one cut of any length, with a heap as agenda."""
+    n = len(parts)
+    parts, end, before, agenda = parts.tolist(), list(range(1, n + 2)), list(range(-1, n)), []
+    places = np.arange(n - 1)
+    found = model.join(np.array(parts[:-1]), np.array(parts[1:]))
+    found[_skipped(np.full(n - 1, key, np.uint64), places, places + 1, places + 2, level)] = -1
+    agenda = [(-float(model.scores[found[i]]), i, i + 1, i + 2, int(found[i])) for i in np.flatnonzero(found >= 0).tolist()]
+    heapq.heapify(agenda)
+    while agenda:
+        _, start, middle, stop, whole = heapq.heappop(agenda)
+        if parts[start] < 0 or end[start] != middle or end[middle] != stop:
+            continue
+        parts[start], parts[middle], end[start], before[stop] = whole, -1, stop, start
+        near = [(before[start], start, stop)] if start else []
+        near += [(start, stop, end[stop])] if stop < n else []
+        if near:
+            a, b, c = np.array(near).T
+            found = model.join(np.array([parts[i] for i in a]), np.array([parts[i] for i in b]))
+            found[_skipped(np.full(len(a), key, np.uint64), a, b, c, level)] = -1
+            for place, whole in zip(near, found.tolist(), strict=True):
+                if whole >= 0:
+                    heapq.heappush(agenda, (-float(model.scores[whole]), *place, whole))
+    return np.array(parts, np.int32)
+
+
+def encode_texts(model: Model, texts: list[str], dropout: float, seed: int) -> pa.Array:
+    """Lists of piece ids, one for each text."""
+    level = round(dropout * 2**16)
+    texts = [" " + text if text else "" for text in texts]
+    cuts = [CUTS.findall(text) for text in texts]
+    counts = np.array([len(c) for c in cuts], np.int64)
+    sizes = np.array([len(cut) for of_text in cuts for cut in of_text], np.int64)
+    seeds = np.array([crc32(text.encode(), seed) for text in texts], np.uint64)
+    turn = np.arange(len(sizes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = mix(np.repeat(seeds << np.uint64(32), counts) + turn.astype(np.uint64))
+    parts = model.characters[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+    starts = np.cumsum(sizes) - sizes
+    order = np.argsort(sizes, kind="stable")
+    edges = np.searchsorted(sizes[order], np.arange(2, TOGETHER + 2))
+    for n, a, b in zip(range(2, TOGETHER + 1), edges[:-1], edges[1:], strict=True):
+        if a < b:
+            chosen = order[a:b]
+            places = starts[chosen][:, None] + np.arange(n)
+            parts[places] = merge_together(model, parts[places], keys[chosen], level)
+    for i in order[edges[-1] :].tolist():
+        place = slice(starts[i], starts[i] + sizes[i])
+        parts[place] = merge_long(model, parts[place], keys[i], level)
+
+    # A character without a piece becomes its bytes.
+    width = (parts >= 0).astype(np.int64)
+    odd = np.flatnonzero(parts >= model.size)
+    spelled = [chr(c).encode() for c in (parts[odd] - model.size).tolist()]
+    width[odd] = [len(b) for b in spelled]
+    ids = np.repeat(parts, width)
+    ids[ids >= model.size] = model.single[np.frombuffer(b"".join(spelled), np.uint8)]
+    ends = np.cumsum([len(text) for text in texts])
+    offsets = np.concatenate([[0], np.concatenate([[0], np.cumsum(width)])[ends]]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
 
 
 def _encoder(path: str, dropout: float, seed: int) -> Callable:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(path, dropout, crc32(b"%d" % seed))
-        for part in text_slices(batches, "text"):
-            ids = [segmenter.encode(text or "") for text in part.column("text").to_pylist()]
-            column = pa.array(ids, pa.list_(pa.int32()))
-            yield pa.record_batch([*part.columns, column], [*part.schema.names, "ids"])
+        model, start = _model(path), crc32(b"%d" % seed)
+        for part in text_slices(batches, "text", BLOCK_BYTES):
+            ids = encode_texts(model, pc.fill_null(part.column("text"), "").to_pylist(), dropout, start)
+            yield pa.record_batch([*part.columns, ids], [*part.schema.names, "ids"])
 
     return encode
 
@@ -161,7 +225,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = _model(model)[3]
+        content = _model(model).content
         for batch in batches:
             texts = [b"".join(map(content.__getitem__, ids or ())).decode()[1:] for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from mirrorlens.llm import (
     language_model,
@@ -229,8 +231,30 @@ def test_words_are_cut_anew_at_every_occurrence(spark):
     word = (len(plain) - 2) // 200
     assert ids[0][-100:] != ids[1][-100:] and len(ids[0]) > len(plain)
     assert len({tuple(ids[0][i : i + word]) for i in range(len(ids[0]) - word)}) > 5 * word
-    drops = pieces._drops(0.1, 1, 10_000)
-    assert abs(sum(d.bit_count() for d in drops) / 640_000 - 0.1) < 0.005
+    keys, place = np.arange(100_000, dtype=np.uint64), np.zeros(100_000, np.int64)
+    assert abs(pieces._skipped(keys, place, place + 1, place + 2, 6554).mean() - 0.1) < 0.005
+
+
+def test_pieces_without_dropout_are_the_models_own(monkeypatch):
+    path = str(TOKENIZERS / "piece_bpe_32k.model")
+    rng = random.Random(5)
+    signs = "abcdeinorst   ABC019.,;-()\n\té日☃"
+    texts = ["", "the internationalisation of unbelievable things", "x" * 500, "na" * 70]
+    texts += ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 300))) for _ in range(200)]
+    model = pieces._model(path)
+    plain = SentencePieceProcessor(model_file=path).encode(texts)
+    assert pieces.encode_texts(model, texts, 0.0, 1).to_pylist() == plain
+    dropped = pieces.encode_texts(model, texts, 0.3, 1).to_pylist()
+    monkeypatch.setattr(pieces, "TOGETHER", 1)  # every cut by the heap
+    assert pieces.encode_texts(model, texts, 0.0, 1).to_pylist() == plain
+    assert pieces.encode_texts(model, texts, 0.3, 1).to_pylist() == dropped != plain
+
+
+def test_a_very_long_word_is_cut_in_seconds():
+    model = pieces._model(str(TOKENIZERS / "piece_bpe_32k.model"))
+    start = time.monotonic()
+    assert sum(map(len, pieces.encode_texts(model, ["ration" * 50_000], 0.1, 1).to_pylist())) > 50_000
+    assert time.monotonic() - start < 60
 
 
 def test_wavelet_matrix_answers_without_unpacking():
