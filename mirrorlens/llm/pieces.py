@@ -28,7 +28,8 @@ from mirrorlens.llm.words import mix, text_slices
 CUTS = re.compile(r" *(?:\w+|[^\w \n]+)|\n| +")
 SPACE = "▁"  # stands for a space in the model's pieces
 TOGETHER = 32  # longest cuts, in characters, that are merged in arrays
-BLOCK_BYTES = 2 * 1024 * 1024  # of text handled at once
+BLOCK_BYTES = 2 * 1024 * 1024  # of text encoded at once
+DECODED_ROWS = 500
 
 
 @dataclass
@@ -41,7 +42,7 @@ class Model:
     characters: np.ndarray  # part number by code point
     pairs: np.ndarray  # sorted (left part, right part) that join, as left << 21 | right
     joined: np.ndarray  # the id that each pair joins to
-    scores: np.ndarray  # by id
+    scores: np.ndarray  # by id; the last one stands for no id
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair of parts joins to, or -1."""
@@ -78,7 +79,7 @@ def _model(path: str) -> Model:
             if left is not None and right is not None:
                 pairs[left << 21 | right] = i
     keys = np.array(sorted(pairs), np.int64)
-    scores = np.array([model.get_score(i) for i in range(size)], np.float32)
+    scores = np.array([*(model.get_score(i) for i in range(size)), -np.inf], np.float32)
     return Model(size, single, content, characters, keys, np.array([pairs[k] for k in keys.tolist()], np.int32), scores)
 
 
@@ -105,7 +106,7 @@ def merge_together(model: Model, parts: np.ndarray, keys: np.ndarray, level: int
         if level:
             found[_skipped(keys[rows], start, middle, stop, level)] = -1
         joined[rows, start] = found
-        scores[rows, start] = np.where(found >= 0, model.scores[found], -np.inf)
+        scores[rows, start] = model.scores[found]
 
     rows = np.arange(count)
     for i in range(n - 1):
@@ -217,6 +218,16 @@ def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed:
     return documents.mapInArrow(_encoder(model, dropout, seed), _fields(documents) + ", ids array<int>")
 
 
+def decode_ids(content: pa.Array, ids: pa.Array) -> pa.Array:
+    """The text of each list of ids; ``content`` holds the bytes of every id."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    joined = content.take(ids.flatten())  # its bytes lie one after another, in order
+    places = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :]
+    ends = places[np.concatenate([[0], np.cumsum(sizes)])] if len(joined) else np.zeros(len(sizes) + 1, np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(ends), joined.buffers()[2])
+    return pc.utf8_slice_codeunits(texts, 1).cast(pa.string())  # without the space before the text
+
+
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the text that its ``ids`` stand for in a new column ``decoded``.
 
@@ -225,10 +236,12 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = _model(model).content
-        for batch in batches:
-            texts = [b"".join(map(content.__getitem__, ids or ())).decode()[1:] for ids in batch.column("ids").to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+        content = pa.array(_model(model).content, pa.large_binary())
+        for whole in batches:
+            for i in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(i, DECODED_ROWS)
+                texts = decode_ids(content, batch.column("ids"))
+                yield pa.record_batch([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, _fields(encoded) + ", decoded string")
