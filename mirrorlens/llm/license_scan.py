@@ -15,6 +15,7 @@ PERCENT = 75
 # Minima compared, each a band of its own. A window whose similarity with a
 # template is 0.5 or more shares one with probability 1 - 0.5 ** 16 (0.99998).
 BANDS = 16
+CELL = 64  # words; matches are compared with those that share a cell with them
 
 # Usual license notices, as they stand in texts.
 NOTICES = {
@@ -106,6 +107,42 @@ def _beaten(match: Column, matches: Column) -> Column:
     return F.exists(matches, better)
 
 
+def _matches(template: Column) -> Column:
+    """Where a text holds a template, from its columns ``shingles`` and ``places`` (of seeds)."""
+    n = template["n"]
+    step = F.floor(n / 2) + 1
+    window = lambda start: F.slice("shingles", start.cast("int") + 1, (n + step - 1).cast("int"))
+
+    def colliding(places: Column, band: Column) -> Column:
+        """Starts of the windows whose minimum in this band is the template's."""
+        hits = F.filter(places, lambda p: p["shingle"] == F.get(template["seeds"], band))
+        earliest = lambda at: F.greatest(F.lit(0), F.ceil((at - n - step + 2) / step))
+        turns = F.transform(hits, lambda p: F.sequence(earliest(p["at"]), F.floor(p["at"] / step)))
+        starts = F.transform(F.array_distinct(F.flatten(turns)), lambda turn: turn * step)
+        return F.filter(starts, lambda start: _minimum(window(start), band) == F.get(template["minima"], band))
+
+    def match(start: Column, content: Column, shared: Column) -> Column:
+        place = lambda shingle: start + F.array_position(content, shingle)
+        return F.struct(
+            template["license"].alias("license"),
+            n.alias("n"),
+            F.size(shared).alias("found"),
+            F.floor(100 * F.size(shared) / n).cast("int").alias("percent"),
+            start.alias("start"),
+            place(F.get(shared, F.lit(0))).alias("first"),
+            place(F.element_at(shared, -1)).alias("last"),
+        )
+
+    own = F.filter("places", lambda p: F.array_contains(template["seeds"], p["shingle"]))
+    bands = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    starts = let(own, lambda places: F.array_distinct(F.flatten(F.transform(bands, lambda band: colliding(places, band)))))
+    # Shared shingles stand in the order of the window.
+    compare = lambda start: let(
+        window(start), lambda w: let(F.array_intersect(w, template["wanted"]), lambda shared: match(start, w, shared))
+    )
+    return F.filter(F.transform(starts, compare), lambda m: m["percent"] >= PERCENT)
+
+
 def license_scan(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """License notices found in the texts: (doc_id, license, word, percent).
 
@@ -121,52 +158,48 @@ def license_scan(documents: DataFrame, templates: DataFrame) -> DataFrame:
     template's own smallest shingle of that band inside the window, so windows
     are only formed around those; all other windows cannot collide.
 
+    A text's windows are compared inside its own row and leave as positions
+    only. Places are compared in cells of ``CELL`` words, so a text may hold
+    thousands of notices.
+
     Templates under five words find nothing. Null and empty texts have no
-    notices. Repeated document rows give one result row for each license.
+    notices. Repeated document rows give one result row for each license; rows
+    with one doc_id (or none) but different texts are scanned on their own.
     """
+    bands = range(BANDS)
     known = (
         templates.select("license", F.array_distinct(_shingles(F.coalesce("text", F.lit("")))).alias("wanted"))
         .where("size(wanted) > 0")
-        .withColumn("n", F.size("wanted"))
-        .withColumn("minima", F.array(*(_minimum(F.col("wanted"), F.lit(k)) for k in range(BANDS))))
-    )
-    keys = known.select(
-        "license", "wanted", "n", F.posexplode("minima").alias("band", "minimum")
-    ).withColumn(
-        "shingle",
-        F.filter("wanted", lambda x: F.xxhash64(x, F.col("band")) == F.col("minimum"))[0],
-    )
-    keys = broadcast_if_small(keys)
-
-    texts = documents.select("doc_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles")).where("size(shingles) > 0")
-    seeds = keys.select(F.collect_set("shingle").alias("seeds"))
-    hits = (
-        texts.join(F.broadcast(seeds))
-        .where(F.arrays_overlap("shingles", "seeds"))
-        .select("doc_id", "shingles", F.posexplode("shingles").alias("at", "shingle"))
-        .join(keys, "shingle")
+        .withColumn("minima", F.array(*(_minimum(F.col("wanted"), F.lit(k)) for k in bands)))
     )
-    step = F.floor(F.col("n") / 2) + 1
-    last = F.floor(F.col("at") / step)
-    earliest = F.greatest(F.lit(0), F.ceil((F.col("at") - F.col("n") - step + 2) / step))
-    windows = hits.withColumn("turn", F.explode(F.sequence(earliest, last))).withColumn("start", F.col("turn") * step)
-    windows = windows.withColumn(
-        "window", F.slice("shingles", F.col("start").cast("int") + 1, (F.col("n") + step - 1).cast("int"))
+    holds = lambda k: F.filter("wanted", lambda x: F.xxhash64(x, F.lit(k)) == F.col("minima")[k])[0]
+    known = broadcast_if_small(known.withColumn("seeds", F.array(*(holds(k) for k in bands))))
+    seeds = known.select(F.array_distinct(F.flatten(F.collect_list("seeds"))).alias("all_seeds"))
+    table = known.select(F.collect_list(F.struct("license", F.size("wanted").alias("n"), "wanted", "minima", "seeds")).alias("known"))
+
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", F.xxhash64(text).alias("of_text"), _shingles(text).alias("shingles"))
+    hits = texts.join(F.broadcast(seeds)).where(F.arrays_overlap("shingles", "all_seeds"))
+    hits = hits.withColumn("present", F.array_intersect("shingles", "all_seeds")).drop("all_seeds")
+    places = F.filter(
+        F.transform("shingles", lambda x, at: F.struct(at.alias("at"), x.alias("shingle"))),
+        lambda p: F.array_contains(F.col("present"), p["shingle"]),
     )
-    collide = _minimum(F.col("window"), F.col("band")) == F.col("minimum")
-    place = lambda shingle: F.col("start") + F.array_position("window", shingle)
+    near = F.filter("known", lambda t: F.arrays_overlap(t["seeds"], F.col("present")))
     matches = (
-        windows.where(collide)
-        .withColumn("shared", F.array_intersect("window", "wanted"))  # in the order of the window
-        .withColumn("percent", F.floor(100 * F.size("shared") / F.col("n")).cast("int"))
-        .where(F.col("percent") >= PERCENT)
-        .withColumns({"first": place(F.get("shared", F.lit(0))), "last": place(F.element_at("shared", -1))})
+        hits.withColumn("places", places)
+        .join(F.broadcast(table))
+        .select("doc_id", "of_text", F.explode(F.flatten(F.transform(near, _matches))).alias("m"))
     )
+    cells = matches.withColumn("cell", F.explode(F.sequence(F.floor(F.col("m.first") / CELL), F.floor(F.col("m.last") / CELL))))
     return (
-        matches.groupBy("doc_id")
-        .agg(F.collect_set(F.struct("license", "n", F.size("shared").alias("found"), "percent", "start", "first", "last")).alias("all"))
-        .select("doc_id", F.explode(F.filter("all", lambda m: ~_beaten(m, F.col("all")))).alias("m"))
-        .groupBy("doc_id", "m.license")
+        cells.groupBy("doc_id", "of_text", "cell")
+        .agg(F.collect_set("m").alias("all"))
+        .select("doc_id", "of_text", F.explode(F.transform("all", lambda m: F.struct(m.alias("m"), _beaten(m, F.col("all")).alias("beaten")))).alias("x"))
+        .groupBy("doc_id", "of_text", "x.m")
+        .agg(F.max("x.beaten").alias("beaten"))
+        .where("not beaten")
+        .groupBy("doc_id", "of_text", "m.license")
         .agg(F.max(F.struct("m.found", "m.percent", (-F.col("m.start")).alias("start"))).alias("best"))
         .select("doc_id", "license", (-F.col("best.start")).alias("word"), "best.percent")
     )

@@ -1,10 +1,10 @@
-"""Single texts that hold very much personal data, all made up for the tests."""
+"""Single texts that hold very much personal data or very many notices, all made up for the tests."""
 
 from __future__ import annotations
 
 import time
 
-from mirrorlens.llm import pseudonyms
+from mirrorlens.llm import license_scan, pseudonyms
 
 
 def _luhn(number: str) -> str:
@@ -31,3 +31,15 @@ def test_very_many_card_numbers(spark):
     assert n == len(set(new)) == len(cards) and not set(new) & set(cards)
     assert all(_luhn(c[:-1]) == c for c in new)
     assert seconds < 60
+
+
+def test_very_many_license_notices_in_one_text(spark):
+    notice = license_scan.NOTICES["GPL-or-later"]
+    text = "".join(f"file {i} {notice}. " for i in range(5_000)) + "Released under the MIT License."
+    rows = spark.createDataFrame([(1, text), (None, notice), (None, "Released under the MIT License."), (2, ""), (3, None)], "doc_id long, text string")
+    start = time.monotonic()
+    found = license_scan.license_scan(rows, license_scan.notices(spark)).select("doc_id", "license").collect()
+    assert sorted(map(str, found)) == sorted(
+        f"Row(doc_id={i}, license='{license}')" for i in (1, None) for license in ("GPL-or-later", "MIT")
+    )
+    assert time.monotonic() - start < 100
