@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorlens.operators import approx, audit, changes, config, history, metadata, snapshot, units, urls
+from mirrorlens.operators import approx, audit, changes, config, forecast, history, metadata, snapshot, units, urls
 from mirrorlens.plans import monthly, outputs, report, tables
 from mirrorlens.session import scratch_path
 from mirrorlens.sources import ingest
@@ -218,6 +218,12 @@ def file_version_history(spark: SparkSession, root: str) -> DataFrame:
     return changes.file_version_history(t.manifest_raw, t.commits)
 
 
+def storage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes that a full backup needs by month, a year ahead."""
+    t = _t(spark, root)
+    return forecast.storage_forecast(t.manifest_raw, t.commits)
+
+
 # ----------------------------------------------------------------- metadata
 
 
