@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mirrorlens.functions.columns import utc_hour
 from mirrorlens.operators import logs, snapshot, urls
 from mirrorlens.plans import outputs, report, tables
+from mirrorlens.sources import ingest
 from mirrorlens.sources.schemas import LOG_LINES
 from mirrorlens.sources.tables import Tables
 from mirrorlens.streaming import incremental
@@ -37,6 +38,25 @@ def test_published_partitions_are_replaced_not_rewritten(spark, out):
     assert len(glob.glob(f"{out}/data/*/dataset_id=b")) == 2
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Tables count as too large for Spark to broadcast them by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_manifest_rows_are_read_back_without_a_shuffle(small, out, large_tables):
+    files = ingest.write_manifest(small.manifest_raw, f"{out}/files", f"{out}/quarantine")
+    assert "Exchange hashpartitioning" not in _plan(files)
+    assert files.count() == snapshot.normalize_manifest(small.manifest_raw).count()
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
