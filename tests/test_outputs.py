@@ -57,6 +57,12 @@ def test_manifest_rows_are_read_back_without_a_shuffle(small, out, large_tables)
     assert files.count() == snapshot.normalize_manifest(small.manifest_raw).count()
 
 
+def test_registry_rows_are_read_back_without_a_shuffle(small, out, large_tables):
+    registry = ingest.write_registry(small.whereis, out)
+    assert "Exchange hashpartitioning" not in _plan(registry)
+    assert registry.count() == ingest.registry_rows(small.whereis).count()
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
