@@ -63,6 +63,13 @@ def test_registry_rows_are_read_back_without_a_shuffle(small, out, large_tables)
     assert registry.count() == ingest.registry_rows(small.whereis).count()
 
 
+def test_migrated_registry_is_read_back_without_a_shuffle(small, out, large_tables):
+    for _ in range(2):  # the second time adds nothing
+        web = outputs.run_url_plan_apply(small.whereis, out)
+        assert "Exchange hashpartitioning" not in _plan(web)
+        assert web.count() == urls.url_plan_apply(small.whereis).count()
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
