@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorlens.functions.columns import utc_hour
-from mirrorlens.operators import logs, snapshot, urls
+from mirrorlens.operators import logs, metadata, snapshot, urls
 from mirrorlens.plans import outputs, report, tables
 from mirrorlens.sources import ingest
 from mirrorlens.sources.schemas import LOG_LINES
@@ -70,6 +70,11 @@ def test_migrated_registry_is_read_back_without_a_shuffle(small, out, large_tabl
         assert web.count() == urls.url_plan_apply(small.whereis).count()
 
 
+def test_summary_reads_asset_documents_once(small):
+    # one Python step for documents nested too deeply for Spark, one for biosamples
+    assert _plan(metadata.summary_rows(small.dataset_md, small.asset_md)).count("ArrowEvalPython") == 2
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
