@@ -75,6 +75,14 @@ def test_summary_reads_asset_documents_once(small):
     assert _plan(metadata.summary_rows(small.dataset_md, small.asset_md)).count("ArrowEvalPython") == 2
 
 
+def _change_report(t):
+    return report.change_report(t.commits, t.tags, t.manifest_raw, t.dataset_md, t.asset_md)
+
+
+def test_change_report_reads_asset_documents_once(small):
+    assert _plan(_change_report(small)).count("ArrowEvalPython") == 2
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
