@@ -83,6 +83,10 @@ def test_change_report_reads_asset_documents_once(small):
     assert _plan(_change_report(small)).count("ArrowEvalPython") == 2
 
 
+def test_report_summary_reads_asset_documents_once(small):
+    assert _plan(report.upload_change_report(_change_report(small))).count("ArrowEvalPython") == 2
+
+
 def test_unlogged_run_is_invisible(spark, out):
     schema = "k string"
     tables.publish_table(spark.createDataFrame([("x",)], schema), out)
