@@ -13,6 +13,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -39,9 +40,12 @@ SHARD_DDL = "part int, number int, n_tokens long, doc_ids array<long>, sizes arr
 HEADER = struct.Struct("<4sIQ")  # name, number of planes, number of tokens
 NAME = b"WVM1"
 STEP = 512
-# Distinct words whose ids a process keeps (about 150 MB), and how many are encoded at once.
+# Distinct words whose ids a process keeps (about 150 MB), the share of unknown
+# words from which it starts anew, and how many words are encoded at once.
 CACHED_WORDS = 600_000
+MOSTLY_NEW = 0.75
 GROUP_WORDS = 500
+MARK = "\x01"  # parts words that are encoded together
 
 
 class WaveletMatrix:
@@ -57,11 +61,12 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
         depth = max(int(tokens.max(initial=0)).bit_length(), 1)
         planes = np.zeros((depth, (len(tokens) // STEP + 1) * (STEP // 8)), np.uint8)
+        tokens = tokens.astype(np.min_scalar_type((1 << depth) - 1))
         for level in range(depth):
             bits = (tokens >> (depth - 1 - level)) & 1 == 1
             packed = np.packbits(bits)
             planes[level, : len(packed)] = packed
-            tokens = np.concatenate([tokens[~bits], tokens[bits]])
+            tokens = np.concatenate([tokens[np.flatnonzero(~bits)], tokens[np.flatnonzero(bits)]])
         return cls(planes, len(tokens))
 
     def to_bytes(self) -> bytes:
@@ -126,13 +131,13 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All tokens in order."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.size).view(bool)
-            parted, out = out, np.empty_like(out)
-            out[~bits] = parted[: self.zeros[level]]
-            out[bits] = parted[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
-        return out
+            parted, out, zeros = out, np.empty_like(out), self.zeros[level]
+            out[np.flatnonzero(~bits)] = parted[:zeros]
+            out[np.flatnonzero(bits)] = parted[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - level))
+        return out.astype(np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -144,33 +149,65 @@ def _tokenizer(path: str):
 
 
 class WordIds:
-    """Ids of the words met so far, so that a process encodes a repeated word only once."""
+    """Ids of the words met so far, so that a process encodes a repeated word only once.
+
+    Words that find no more room are encoded for the texts at hand alone. Those
+    known stay, because the frequent words are among the first to be met; only
+    when few words are known any more, as after a change of language, are they
+    forgotten.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = _tokenizer(tokenizer)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.sizes, self.flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def learn(self, words: list[str]) -> None:
-        groups = [words[i : i + GROUP_WORDS] for i in range(0, len(words), GROUP_WORDS)]
-        found = self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        sizes = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(g)) for e, g in zip(found, groups, strict=True)]
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.sizes = np.concatenate([self.sizes, *sizes])
-        self.flat = np.concatenate([self.flat, *(np.array(e.ids, np.uint32) for e in found)])
-
-    def find(self, words: list[str]) -> np.ndarray:
-        """The number of each word, an index of ``sizes``."""
-        new = [w for w in words if w not in self.places]
-        if len(self.places) + len(new) > CACHED_WORDS:
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and the ids of all words in a row.
+
+        Words are encoded as texts of many, with a mark between each two. Where
+        there are more marks than that, a word holds one itself; then the
+        tokenizer has to say which word an id belongs to, which takes longer.
+        """
+        sizes, flat = [], []
+        for i in range(0, len(words), GROUP_WORDS):  # one at a time: a found token takes over a hundred bytes
+            group = words[i : i + GROUP_WORDS]
+            found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(group)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, np.uint32)
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(group) - 1:
+                sizes.append(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+                flat.append(np.delete(ids, marks))
+            else:
+                found = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+                sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
+                flat.append(np.array(found.ids, np.uint32))
+        return np.concatenate(sizes), np.concatenate(flat)
+
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each of these distinct words, an index of the sizes
+        that follow, and the ids of all numbered words in a row."""
+        numbers = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        full = len(self.places) + len(new) > CACHED_WORDS
+        if full and len(new) > MOSTLY_NEW * len(words):
             self.forget()
-            new = words
-        if new:
-            self.learn(new)
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            new, full = np.arange(len(words)), False
+        if not len(new):
+            return numbers, self.sizes, self.flat
+        unknown = [words[i] for i in new]
+        more_sizes, more_ids = self.encode(unknown)
+        numbers[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+        sizes, flat = np.concatenate([self.sizes, more_sizes]), np.concatenate([self.flat, more_ids])
+        if not full:
+            self.places.update(zip(unknown, numbers[new].tolist(), strict=True))
+            self.sizes, self.flat = sizes, flat
+        return numbers, sizes, flat
 
 
 @lru_cache(maxsize=1)
@@ -185,11 +222,12 @@ def token_ids(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
     needs encoding only once.
     """
     words, known = words_of(texts, lower=False), _word_ids(tokenizer)
-    numbers = known.find(words.distinct.to_pylist())[words.codes] if len(words.codes) else np.zeros(0, np.int64)
-    n = known.sizes[numbers]
+    numbers, sizes, flat = known.find(words.distinct.to_pylist())
+    numbers = numbers[words.codes]
+    n = sizes[numbers]
     ends = np.concatenate([[0], np.cumsum(n)])
-    first = (np.cumsum(known.sizes) - known.sizes)[numbers]
-    return known.flat[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])], ends[words.starts]
+    first = (np.cumsum(sizes) - sizes)[numbers]
+    return flat[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])], ends[words.starts]
 
 
 def write_token_archive(documents: DataFrame, tokenizer: str, end_id: int = 1, name: str = "token_archive") -> DataFrame:

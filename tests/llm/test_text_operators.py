@@ -10,6 +10,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -280,6 +281,32 @@ def test_token_archive_equals_plain_encoding(odd, none):
     assert token_archive.read_token_archive(token_archive.write_token_archive(none, path)).count() == 0
 
 
+def test_known_words_are_not_encoded_again_when_no_more_can_be_kept(monkeypatch):
+    monkeypatch.setattr(token_archive, "CACHED_WORDS", 4)
+    known, encoded = token_archive.WordIds(str(TOKENIZERS / "word_bpe_49k.json")), []
+    encode = known.encode
+    monkeypatch.setattr(known, "encode", lambda words: encoded.extend(words) or encode(words))
+    for words in (["one", "two", "three"], ["one", "two", "four", "five"], ["three", "two", "one"]):
+        known.find(words)
+    assert encoded == ["one", "two", "three", "four", "five"]
+    known.find(["six", "seven", "eight", "nine"])  # nothing known is of use any more
+    assert list(known.places) == ["six", "seven", "eight", "nine"]
+
+
+def test_words_encoded_together_equal_plain_encoding(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_archive, "GROUP_WORDS", 3)
+    path = str(TOKENIZERS / "word_bpe_49k.json")
+    # Made up: texts with the mark that parts words, spaces beyond ASCII and accents of their own.
+    texts = ["It's 12,5 one", "a\x01b \x01 c", "two\u00a0words \u3000 \u0301e e\u0301 <|endoftext|>", "", None, "one last \x01"]
+    ids, starts = token_archive.token_ids(pa.array(texts), path)
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+        plain.encode(text or "", add_special_tokens=False).ids for text in texts
+    ]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, odd, none):
     rng = random.Random(2)
     order = {w: rng.sample("one two three four five six seven eight".split(), 2) for w in "one two three four five six seven eight".split()}
