@@ -7,7 +7,9 @@ more class, the last, stands for all words without a number.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -16,6 +18,8 @@ CLASSES = 32
 RARE = SIZE * CLASSES  # the number of words without one of their own
 HIDDEN = 32
 WINDOW = 32
+PIECE = 512  # words of a text that are learned from in one go
+BLOCK = 2048  # states whose choices are weighed at once, so that they stay in the processor's cache
 
 
 def initial(counts: np.ndarray, seed: int = 1) -> dict[str, np.ndarray]:
@@ -37,51 +41,139 @@ def initial(counts: np.ndarray, seed: int = 1) -> dict[str, np.ndarray]:
 
 
 def lanes(starts: np.ndarray, n_lanes: int) -> list[np.ndarray]:
-    """Texts dealt to lanes of like length, the longest lane first; each text stays whole."""
+    """Texts dealt to lanes of like length, the longest lane first; each text stays whole.
+
+    The longest text left goes to the shortest lane, so few lanes go on after
+    the others: a window costs nearly as much for one lane as for many.
+    """
     sizes = np.diff(starts)
-    order = np.argsort(-sizes, kind="stable")
-    turn = np.arange(len(order)) % (2 * n_lanes)
-    lane = np.minimum(turn, 2 * n_lanes - 1 - turn)
-    dealt = [order[lane == i] for i in range(min(n_lanes, len(order)))]
-    return sorted(dealt, key=lambda texts: -sizes[texts].sum())
+    lengths = [(0, i) for i in range(min(n_lanes, len(sizes)))]
+    dealt = [[] for _ in lengths]
+    for text in np.argsort(-sizes, kind="stable").tolist():
+        length, i = lengths[0]
+        dealt[i].append(text)
+        heapq.heapreplace(lengths, (length + int(sizes[text]), i))
+    return [np.array(dealt[i]) for _, i in sorted(lengths, key=lambda lane: (-lane[0], lane[1]))]
 
 
-def windows(words: np.ndarray, starts: np.ndarray, n_lanes: int, end: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(places, given, first) for each window of at most WINDOW steps over all lanes.
+def windows(words: np.ndarray, starts: np.ndarray, n_lanes: int, end: int, piece: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(places, given, first) for each window over all lanes.
 
     ``places`` (steps x lanes) index ``words``, -1 once a lane is over;
     ``given`` is the word before (``end`` at the first of a text) and ``first``
-    marks where a text starts.
+    marks where the state starts anew: at each text and, with ``piece``, after
+    every so many of its words, so that long texts fill several lanes. Windows
+    then have WINDOW steps at most; those of whole texts get longer as lanes end.
     """
-    dealt = lanes(starts, n_lanes)
-    rows = [np.concatenate([np.arange(starts[i], starts[i + 1]) for i in texts]) for texts in dealt]
-    is_first = np.zeros(len(words) + 1, bool)
-    is_first[starts[:-1]] = True
-    for begin in range(0, max(map(len, rows), default=0), WINDOW):
-        live = [r[begin : begin + WINDOW] for r in rows if len(r) > begin]
-        places = np.full((max(map(len, live)), len(live)), -1)
-        for i, r in enumerate(live):
-            places[: len(r), i] = r
-        first = is_first[places]
-        yield places, np.where(first | (places < 1), end, words[places - 1]), first
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
-def run_states(w: dict[str, np.ndarray], given: np.ndarray, first: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
-    """States (steps x lanes x HIDDEN) after each given word, and what the way back needs."""
-    inputs, out, trace = w["input"][given], np.empty((*given.shape, HIDDEN), np.float32), []
+    is_start = np.zeros(len(words) + 1, bool)
+    is_start[starts[:-1]] = True
+    is_first = is_start.copy()
+    if piece:
+        is_first[:-1] |= (np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))) % piece == 0
+        starts = np.append(np.flatnonzero(is_first), len(words))
+    rows = [np.concatenate([np.arange(starts[i], starts[i + 1]) for i in texts]) for texts in lanes(starts, n_lanes)]
+    sizes = np.array([len(r) for r in rows], np.int64)
+    flat, begins = np.concatenate([*rows, [-1]]), np.cumsum(sizes) - sizes
+    begin, longest = 0, max(sizes, default=0)
+    while begin < longest:
+        live = sizes > begin
+        stop = min(longest, begin + (WINDOW if piece else WINDOW * n_lanes // int(live.sum())))
+        step = np.arange(begin, stop)[:, None]
+        places = flat[np.where(step < sizes[live], begins[live] + step, -1)]
+        yield places, np.where(is_start[places] | (places < 1), end, words[places - 1]), is_first[places]
+        begin = stop
+
+
+@dataclass
+class Trace:
+    """What one window leaves for the way back, by step: gates, states before, and the states' part in the new state.
+
+    The memory is kept from window to window, since asking for fresh memory
+    takes as long as the sums themselves.
+    """
+
+    n_lanes: int
+    kept: int = WINDOW  # steps; with 1, each step takes the place of the one before
+
+    def __post_init__(self) -> None:
+        self.states = np.empty(WINDOW * self.n_lanes * HIDDEN, np.float32)
+        self.room = np.empty(5 * self.kept * self.n_lanes * HIDDEN, np.float32)
+
+    def fit(self, steps: int, lanes: int) -> np.ndarray:
+        """Room for the states of a window; the other parts get as many lanes."""
+        kept = min(steps, self.kept)
+        size = kept * lanes * HIDDEN
+        self.gates = self.room[: 3 * size].reshape(kept, 3, lanes, HIDDEN)
+        self.before, self.own = self.room[3 * size : 5 * size].reshape(2, kept, lanes, HIDDEN)
+        return self.states[: steps * lanes * HIDDEN].reshape(steps, lanes, HIDDEN)
+
+
+def _by_gate(state: np.ndarray) -> np.ndarray:
+    """The state's weights as one matrix for each gate, so that every gate's values lie together in memory."""
+    return np.ascontiguousarray(state.reshape(HIDDEN, 3, HIDDEN).swapaxes(0, 1))
+
+
+def run_states(w: dict[str, np.ndarray], given: np.ndarray, first: np.ndarray, h: np.ndarray, trace: Trace) -> np.ndarray:
+    """States (steps x lanes x HIDDEN) after each given word; they and ``trace`` hold until the next window."""
+    inputs, state = w["input"].reshape(-1, HIDDEN), _by_gate(w["state"])
+    rows = 3 * given[:, None] + np.arange(3)[:, None]
+    h, out = h.copy(), trace.fit(*given.shape)
+    back = np.empty((3, *h.shape), np.float32)
     for t in range(len(given)):
-        h = np.where(first[t][:, None], np.float32(0), h)
-        back = h @ w["state"]
-        gates = _sigmoid(inputs[t, :, : 2 * HIDDEN] + back[:, : 2 * HIDDEN])
-        keep, use, own = gates[:, :HIDDEN], gates[:, HIDDEN:], back[:, 2 * HIDDEN :]
-        new = np.tanh(inputs[t, :, 2 * HIDDEN :] + use * own)
-        trace.append((h, keep, use, own, new))
-        h = out[t] = new + keep * (h - new)
-    return out, trace
+        before, own, gates = (x[t % trace.kept] for x in (trace.before, trace.own, trace.gates))
+        before[:] = h
+        before[first[t]] = 0
+        np.matmul(before, state, out=back)
+        own[:] = back[2]
+        np.take(inputs, rows[t], axis=0, out=gates, mode="clip")
+        # The first two gates are sigmoids.
+        both, new = gates[:2], gates[2]
+        both += back[:2]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
+        back[2] *= both[1]
+        new += back[2]
+        np.tanh(new, out=new)
+        h = np.subtract(before, new, out=out[t])
+        h *= both[0]
+        h += new
+    return out
+
+
+def by_class(places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of a window that hold a word, as flat indexes in the order of the words' classes, and those words."""
+    live = np.flatnonzero(places >= 0)
+    targets = words[places.ravel()[live]]
+    order = np.argsort((targets // SIZE).astype(np.uint8), kind="stable")
+    return live[order], targets[order]
+
+
+def _choose(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, chosen: np.ndarray, found: np.ndarray, slopes: tuple | None) -> None:
+    """Add the natural log of each state's chance of its chosen column to ``found``.
+
+    ``slopes`` (of the weights, the bias and the states) are added to as well.
+    """
+    # States lie between -1 and 1, so that small weights cannot make exp overflow.
+    large = (np.abs(weights).sum(0) + np.abs(bias)).max() > 80
+    for begin in range(0, len(states), BLOCK):
+        rows = slice(begin, begin + BLOCK)
+        at = chosen[rows], np.arange(len(chosen[rows]))
+        chance = weights.T @ states[rows].T
+        chance += bias[:, None]
+        if large:
+            chance -= chance.max(0)
+        found[rows] += chance[at]
+        np.exp(chance, out=chance)
+        total = chance.sum(0)
+        found[rows] -= np.log(total)
+        if slopes:
+            chance *= 1 / total
+            chance[at] -= 1
+            slopes[0][:] += (chance @ states[rows]).T
+            slopes[1][:] += chance.sum(1)
+            slopes[2][rows] += chance.T @ weights.T
 
 
 def log_probabilities(
@@ -89,85 +181,106 @@ def log_probabilities(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log of each target's probability (rare words: of their class), and the loss's slope at the states.
 
-    With ``gradient`` (a dict to fill) the slopes of all output weights are added.
+    The targets come in the order of their classes. With ``gradient`` (a dict
+    to fill) the slopes of all output weights are added.
     """
-    each, group = np.arange(len(targets)), targets // SIZE
-    logits = states @ w["class"] + w["class_bias"]
-    logits -= logits.max(1, keepdims=True)
-    chance = np.exp(logits)
-    total = chance.sum(1, keepdims=True)
-    found = logits[each, group] - np.log(total[:, 0])
-    slope = None
+    group, found, slope = targets // SIZE, np.zeros(len(targets), np.float32), None
     if gradient is not None:
-        chance /= total
-        chance[each, group] -= 1
-        gradient["class"], gradient["class_bias"] = states.T @ chance, chance.sum(0)
-        gradient["word"], gradient["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        slope = chance @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        rows = order[ends[c] : ends[c + 1]]
-        if not len(rows):
-            continue
-        logits = states[rows] @ w["word"][c] + w["word_bias"][c]
-        logits -= logits.max(1, keepdims=True)
-        chance, place = np.exp(logits), (np.arange(len(rows)), targets[rows] % SIZE)
-        total = chance.sum(1, keepdims=True)
-        found[rows] += logits[place] - np.log(total[:, 0])
-        if gradient is not None:
-            chance /= total
-            chance[place] -= 1
-            gradient["word"][c], gradient["word_bias"][c] = states[rows].T @ chance, chance.sum(0)
-            slope[rows] += chance @ w["word"][c].T
+        gradient |= {k: np.zeros_like(w[k]) for k in ("class", "class_bias", "word", "word_bias")}
+        slope = np.zeros_like(states)
+    _choose(w["class"], w["class_bias"], states, group, found, gradient and (gradient["class"], gradient["class_bias"], slope))
+    ends = np.searchsorted(group, np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(ends)):
+        rows = slice(ends[c], ends[c + 1])
+        slopes = gradient and (gradient["word"][c], gradient["word_bias"][c], slope[rows])
+        _choose(w["word"][c], w["word_bias"][c], states[rows], targets[rows] % SIZE, found[rows], slopes)
     return found, slope
 
 
-def _way_back(w: dict[str, np.ndarray], given: np.ndarray, first: np.ndarray, trace: list, slope: np.ndarray) -> dict:
-    """Slopes of the recurrent weights, from the slopes at the states of one window."""
-    inputs, state = np.empty((*given.shape, 3 * HIDDEN), np.float32), np.zeros_like(w["state"])
-    later = np.zeros_like(slope[0])
+def _sums(words: np.ndarray, slopes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words, and for each the sum of its rows of ``slopes``, which ``places`` (words x 3) names."""
+    order = np.argsort(words.astype(np.uint16), kind="stable")
+    distinct, begin, n = np.unique(words[order], return_index=True, return_counts=True)
+    most = np.argsort(-n, kind="stable")
+    distinct, begin, n, places = distinct[most], begin[most], n[most], places[order]
+    sums = np.zeros((len(distinct), 3, HIDDEN), np.float32)
+    # Frequent words are summed one by one; of the others, all first rows are added, then all second ones, and so on.
+    often = int((n > 16).sum())
+    for i in range(often):
+        sums[i] = slopes.take(places[begin[i] : begin[i] + n[i]], axis=0).sum(0)
+    for i in range(n[often] if often < len(n) else 0):
+        some = slice(often, int((n > i).sum()))
+        sums[some] += slopes.take(places[begin[some] + i], axis=0)
+    return distinct, sums.reshape(-1, 3 * HIDDEN)
+
+
+def _way_back(w: dict[str, np.ndarray], given: np.ndarray, first: np.ndarray, trace: Trace, slope: np.ndarray) -> dict:
+    """Slopes of the recurrent weights, from the slopes at the states of one window; overwrites ``trace`` and ``slope``."""
+    weights = _by_gate(w["state"]).swapaxes(1, 2)
+    state, later = np.zeros((3, HIDDEN, HIDDEN), np.float32), np.float32(0)
+    back = np.empty_like(trace.gates[0])
     for t in reversed(range(len(given))):
-        h, keep, use, own, new = trace[t]
-        d = slope[t] + later
-        d_new = d * (1 - keep) * (1 - new * new)
-        inputs[t, :, :HIDDEN] = d * (h - new) * keep * (1 - keep)
-        inputs[t, :, HIDDEN : 2 * HIDDEN] = d_new * own * use * (1 - use)
-        inputs[t, :, 2 * HIDDEN :] = d_new
-        back = inputs[t].copy()
-        back[:, 2 * HIDDEN :] *= use
+        (keep, use, new), h, own, d = trace.gates[t], trace.before[t], trace.own[t], slope[t]
+        d += later
+        later = d * keep
+        d -= later
+        # Each gate gives way to its slope.
+        np.subtract(1, keep, out=keep)
+        keep *= later
+        keep *= h - new
+        new *= new
+        np.subtract(1, new, out=new)
+        new *= d
+        np.multiply(new, use, out=back[2])
+        np.subtract(1, use, out=use)
+        use *= own
+        use *= back[2]
+        back[:2] = trace.gates[t, :2]
         state += h.T @ back
-        later = np.where(first[t][:, None], np.float32(0), d * keep + back @ w["state"].T)
-    order = np.argsort(given.ravel(), kind="stable")
-    rows, begin = np.unique(given.ravel()[order], return_index=True)
-    return {"state": state, "input": (rows, np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], begin))}
+        for part in back @ weights:
+            later += part
+        later[first[t]] = 0
+    steps, n_lanes = given.shape
+    places = np.arange(steps)[:, None, None] * 3 * n_lanes + np.arange(n_lanes)[:, None] + np.arange(3) * n_lanes
+    return {
+        "state": state.swapaxes(0, 1).reshape(HIDDEN, 3 * HIDDEN),
+        "input": _sums(given.ravel(), trace.gates.reshape(-1, HIDDEN), places.reshape(-1, 3)),
+    }
 
 
-def train(w: dict[str, np.ndarray], memory: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, end: int, rate: float, n_lanes: int = 256) -> None:
+def train(w: dict[str, np.ndarray], memory: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, end: int, rate: float) -> None:
     """One pass of truncated backpropagation over texts; changes ``w`` and the step memory in place.
 
-    States are carried from window to window, slopes are not.
+    States are carried from window to window within PIECE words, slopes are not.
+    Few words get fewer lanes, so that they still give enough steps to learn.
     """
-    h = np.zeros((n_lanes, HIDDEN), np.float32)
-    for places, given, first in windows(words, starts, n_lanes, end):
-        states, trace = run_states(w, given, first, h[: places.shape[1]])
-        h = states[-1]
-        live, gradient = places >= 0, {}
-        slope = np.zeros_like(states)
-        _, slope[live] = log_probabilities(w, states[live], words[places[live]], gradient)
-        gradient |= _way_back(w, given, first, trace, slope)
+    n_lanes = int(np.clip(len(words) // (128 * WINDOW), 32, 256))
+    h, trace = np.zeros((n_lanes, HIDDEN), np.float32), Trace(n_lanes)
+    for places, given, first in windows(words, starts, n_lanes, end, PIECE):
+        states = run_states(w, given, first, h[: places.shape[1]], trace)
+        h = states[-1].copy()
+        (live, targets), gradient = by_class(places, words), {}
+        _, found = log_probabilities(w, states.reshape(-1, HIDDEN)[live], targets, gradient)
+        # The states are no longer needed; their slopes take their place.
+        states[:] = 0
+        states.reshape(-1, HIDDEN)[live] = found
+        gradient |= _way_back(w, given, first, trace, states)
         for name, g in gradient.items():
             rows, g = g if isinstance(g, tuple) else (slice(None), g)
-            g = g / np.float32(live.sum())
-            memory[name][rows] += g * g
-            w[name][rows] -= rate * g / np.sqrt(memory[name][rows] + 1e-10)
+            g /= np.float32(len(live))
+            past = memory[name][rows]
+            past += g * g
+            memory[name][rows] = past
+            g *= rate
+            g /= np.sqrt(past + 1e-10)
+            w[name][rows] -= g
 
 
 def score(w: dict[str, np.ndarray], words: np.ndarray, starts: np.ndarray, end: int, n_lanes: int = 512) -> np.ndarray:
     """Natural log probability of every word in its whole text so far."""
-    out, h = np.zeros(len(words)), np.zeros((n_lanes, HIDDEN), np.float32)
+    out, h, trace = np.zeros(len(words)), np.zeros((n_lanes, HIDDEN), np.float32), Trace(n_lanes, kept=1)
     for places, given, first in windows(words, starts, n_lanes, end):
-        states, _ = run_states(w, given, first, h[: places.shape[1]])
-        h, live = states[-1], places >= 0
-        out[places[live]] = log_probabilities(w, states[live], words[places[live]])[0]
+        states = run_states(w, given, first, h[: places.shape[1]], trace)
+        h, (live, targets) = states[-1].copy(), by_class(places, words)
+        out[places.ravel()[live]] = log_probabilities(w, states.reshape(-1, HIDDEN)[live], targets)[0]
     return out

@@ -22,6 +22,7 @@ from mirrorlens.llm import (
     near_duplicates,
     pieces,
     pseudonyms,
+    recurrent,
     token_archive,
     toxicity,
 )
@@ -307,6 +308,43 @@ def test_words_encoded_together_equal_plain_encoding(monkeypatch):
     ]
 
 
+def test_a_long_text_does_not_keep_the_network_learning_in_one_lane(monkeypatch):
+    starts = np.cumsum([0, 9000, *[40] * 1000])
+    words = np.random.default_rng(0).integers(0, recurrent.RARE + 1, starts[-1])
+    weights = recurrent.initial(np.bincount(words, minlength=recurrent.RARE + 1))
+    seen, windows = [], recurrent.windows
+
+    def watched(*args):
+        for places, *others in windows(*args):
+            seen.append(places[places >= 0])
+            yield places, *others
+
+    monkeypatch.setattr(recurrent, "windows", watched)
+    recurrent.train(weights, {k: np.full_like(w, 1e-6) for k, w in weights.items()}, words, starts, 0, 0.1)
+    assert np.array_equal(np.sort(np.concatenate(seen)), np.arange(len(words)))
+    assert len(seen) < 9000 / recurrent.WINDOW / 4
+
+
+def test_network_scores_equal_a_plain_walk_over_each_text():
+    rng, size = np.random.default_rng(1), recurrent.HIDDEN
+    starts = np.cumsum([0, 1200, 1, 70, 3])
+    words = rng.integers(0, recurrent.RARE + 1, starts[-1])
+    w = {k: x + rng.normal(0, 0.3, x.shape).astype(np.float32) for k, x in recurrent.initial(np.ones(recurrent.RARE + 1)).items()}
+    share = lambda logits, i: logits[i] - np.logaddexp.reduce(logits)
+    expected = []
+    for a, b in zip(starts[:-1], starts[1:], strict=True):
+        h, given = np.zeros(size), 5
+        for word in words[a:b]:
+            x, back = w["input"][given], h @ w["state"]
+            keep, use = np.split(1 / (1 + np.exp(-(x + back)[: 2 * size])), 2)
+            new = np.tanh(x[2 * size :] + use * back[2 * size :])
+            h, given = keep * h + (1 - keep) * new, word
+            group, place = divmod(word, recurrent.SIZE)
+            found = share(h @ w["class"] + w["class_bias"], group)
+            expected.append(found + (share(h @ w["word"][group] + w["word_bias"][group], place) if word < recurrent.RARE else 0))
+    assert np.allclose(recurrent.score(w, words, starts, 5), expected, atol=1e-3)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, odd, none):
     rng = random.Random(2)
     order = {w: rng.sample("one two three four five six seven eight".split(), 2) for w in "one two three four five six seven eight".split()}
