@@ -63,6 +63,30 @@ def test_registry_rows_are_read_back_without_a_shuffle(small, out, large_tables)
     assert registry.count() == ingest.registry_rows(small.whereis).count()
 
 
+def test_registry_rows_are_shuffled_once(small, large_tables):
+    assert _plan(ingest.registry_rows(small.whereis)).count("Exchange ") == 1
+
+
+def test_registry_rows_with_repeats_and_missing_values(spark):
+    rows = [
+        ("d", "k", "r", "web", "u1"),
+        ("d", "k", "r", "web", "u1"),
+        ("d", "k", "r", "mirror", "u1"),
+        ("d", "k", "r", None, "u2"),
+        ("d", "k", "r", None, "u2"),
+        ("d", "k", "r", "web", None),
+        ("d", "k", "r", "web", None),
+        ("d", "k", "here", "here", None),
+        ("d", None, "r", "web", "u1"),
+        (None, "k", "r", "web", "u1"),
+        ("d", "k", None, "web", "u1"),
+    ]
+    whereis = spark.createDataFrame(rows, "dataset_id string, key string, remote_uuid string, remote_name string, url string")
+    got = [tuple(r) for r in ingest.registry_rows(whereis).collect()]
+    # repeats go, a URL under two remote names counts once, rows without a key or remote count none
+    assert sorted(got, key=str) == sorted([(*r, 2 if r[:3] == ("d", "k", "r") else 0) for r in set(rows)], key=str)
+
+
 def test_migrated_registry_is_read_back_without_a_shuffle(small, out, large_tables):
     for _ in range(2):  # the second time adds nothing
         web = outputs.run_url_plan_apply(small.whereis, out)
