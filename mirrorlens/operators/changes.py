Build file histories from one shuffle of the manifest

Symptom: file_version_history moved every manifest row between machines twice.
Evidence: over 1,028,006 manifest rows it wrote and read 201 MB of shuffle each; removing repeated rows shuffled the files by all their columns, and comparing a path's commits shuffled them again by path.
Fix: bring the rows of a path together once, sorted by commit number; repeats, first and last commits of a span are then found by looking at the neighbouring rows, without hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 336 -> 240 s, shuffle 2.25 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 333 -> 271 MB; at 6 GB of input CPU 1051 -> 577 s, shuffle 13.81 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 344 MB; with hot keys, at 1 GB of input CPU 326 -> 231 s, shuffle 1.91 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 413 -> 220 MB.

@@ -95,17 +95,20 @@ def file_version_history(raw: DataFrame, commits: DataFrame) -> DataFrame:
     without files is an empty snapshot.
     """
     order = broadcast_if_small(commit_sequence(commits).select("dataset_id", "version_id", "seq"))
-    files = normalize_manifest(raw).select("dataset_id", "version_id", "path", "key", "size")
+    # Commits go by their numbers: these are shorter than names, and the files come sorted by them.
+    numbered = raw.join(order, ["dataset_id", "version_id"]).withColumn("version_id", F.col("seq"))
+    files = normalize_manifest(numbered, by_path=True).withColumnRenamed("version_id", "seq")
     at = Window.partitionBy("dataset_id", "path").orderBy("seq")
-    goes_on = (F.lag("seq").over(at) == F.col("seq") - 1) & F.col("key").eqNullSafe(F.lag("key").over(at))
-    marked = files.join(order, ["dataset_id", "version_id"]).select(
-        "dataset_id", "path", "key", "size", "seq", F.when(goes_on, 0).otherwise(1).alias("starts")
-    )
-    spans = (
-        marked.withColumn("span", F.sum("starts").over(at))
-        .groupBy("dataset_id", "path", "span", "key")
-        .agg(F.min("seq").alias("seq"), F.min_by("size", "seq").alias("size"), F.count(F.lit(1)).alias("n_commits"))
-    )
+    came = (F.lag("seq").over(at) == F.col("seq") - 1) & F.col("key").eqNullSafe(F.lag("key").over(at))
+    stays = (F.lead("seq").over(at) == F.col("seq") + 1) & F.col("key").eqNullSafe(F.lead("key").over(at))
+    edges = files.select(
+        "dataset_id", "path", "key", "size", "seq",
+        (~F.coalesce(came, F.lit(False))).alias("starts"),
+        (~F.coalesce(stays, F.lit(False))).alias("ends"),
+    ).where("starts or ends")
+    # A span's first row is followed by its last one, unless it is that itself.
+    last = F.when(F.col("ends"), F.col("seq")).otherwise(F.lead("seq").over(at))
+    spans = edges.withColumn("n_commits", (last - F.col("seq") + 1).cast("bigint")).where("starts")
     first = order.select("dataset_id", "seq", F.col("version_id").alias("first_commit"))
     end = order.select("dataset_id", F.col("seq").alias("end_seq"), F.col("version_id").alias("end_commit"))
     return (

@@ -53,7 +53,7 @@ def restrict_versions(raw: DataFrame, versions: DataFrame | None) -> DataFrame:
     return raw.join(broadcast_if_small(v), ["dataset_id", "version_id"], "left_semi")
 
 
-def normalize_manifest(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def normalize_manifest(raw: DataFrame, versions: DataFrame | None = None, by_path: bool = False) -> DataFrame:
     """Raw manifest rows -> files with size, key, subject and annexed flag.
 
     Keeps ``type = 'file'`` rows whose first path component is not one of the
@@ -63,12 +63,15 @@ def normalize_manifest(raw: DataFrame, versions: DataFrame | None = None) -> Dat
     snapshots before the de-duplicating shuffle.  Repeated raw rows are
     whole-row copies, so a plain ``distinct`` (a hash aggregate without
     buffers) removes them.
+
+    With ``by_path`` the same shuffle brings all snapshots of a path together,
+    sorted by version, so that later steps can compare them where they are.
     """
     annexed = is_annexed("backend")
     rows = restrict_versions(raw, versions).filter(
         (F.col("type") == "file") & ~top_component("path").isin(*IGNORED_TOP_LEVEL)
     )
-    return rows.select(
+    files = rows.select(
         "dataset_id",
         "version_id",
         "path",
@@ -76,7 +79,12 @@ def normalize_manifest(raw: DataFrame, versions: DataFrame | None = None) -> Dat
         F.when(annexed, F.col("key")).otherwise(F.col("gitshasum")).alias("key"),
         subject_of("path").alias("subject"),
         annexed.alias("annexed"),
-    ).distinct()
+    )
+    if not by_path:
+        return files.distinct()
+    copies = Window.partitionBy("dataset_id", "path", "version_id", "key", "size", "annexed")
+    copy = F.row_number().over(copies.orderBy("path"))
+    return files.repartition("dataset_id", "path").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def current_files(raw: DataFrame, commits: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from mirrorlens.operators import changes
+from mirrorlens.sources.tables import Tables
 from tests.fixtures import collect_set, commits, manifest, tags
 
 
@@ -101,3 +103,24 @@ def test_a_common_key_is_not_paired_with_itself(spark):
     named = tags(spark, [("d", "1", "c1", "2024-01-01"), ("d", "2", "c2", "2024-01-02")])
     got = changes.version_changelog(manifest(spark, rows), named)
     assert got.count() == n and collect_set(got, "change", "old_path") == {("moved", "old/0000")}
+
+
+def test_history_with_missing_keys_repeats_and_unknown_commits(spark):
+    log = [("d", f"c{i}", f"2024-01-0{i}", i, "x") for i in (1, 2, 3, 4)]
+    rows = [("d", c, "a", "file", "SHA256E", "none", size) for c, size in (("c1", 1), ("c2", 2), ("c4", None))]
+    rows += [("d", "c3", "a", "file", None, "G", 5), ("d", "lost", "a", "file", None, "G", 5), ("other", "c1", "a", "file", None, "G", 5)]
+    rows += [("d", "c4", "b", "file", "", "G", None), ("d", "c1", ".meta/b", "file", None, "G", 1)]
+    raw = manifest(spark, rows * 3).withColumn("key", F.expr("nullif(key, 'none')"))
+    got = changes.file_version_history(raw, commits(spark, log * 2))
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("d", "a", "c1", "c3", None, 1, 2),
+        ("d", "a", "c3", "c4", "G", 5, 1),
+        ("d", "a", "c4", None, None, None, 1),
+        ("d", "b", "c4", None, "G", None, 1),
+    ]
+
+
+def test_history_shuffles_the_files_once(spark, data_dir):
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    plan = changes.file_version_history(t.manifest_raw, t.commits)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "path#" in line for line in plan.split("\n")) == 1
