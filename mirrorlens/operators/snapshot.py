Combine both snapshots of a file before counting keys

Symptom: consecutive_snapshot_deltas shuffled far more than it read.
Evidence: over 1,028,006 manifest rows it wrote and read 251 MB of shuffle each; every file counts in two pairs of commits, and its rows lay on different machines, so 1,444,894 partial counts were shuffled by content key.
Fix: remove repeated rows where all snapshots of a path are together; an unchanged file then gives one partial count per pair instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 283 s, shuffle 2.88 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 387 -> 437 MB; at 6 GB of input CPU 1063 -> 821 s, shuffle 18.34 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 290 -> 259 s, shuffle 2.07 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 387 -> 337 MB.

@@ -121,10 +121,12 @@ def _pair_ends(pairs: DataFrame) -> DataFrame:
 def paired_files(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """Normalized files of both snapshots of every pair, tagged with a side.
 
-    ``pairs`` has ``dataset_id, pair_id, from_version, to_version``.
+    ``pairs`` has ``dataset_id, pair_id, from_version, to_version``.  Both
+    snapshots of a path come together, so that an unchanged file is counted as
+    one row before the counts per key are shuffled.
     """
     ends = _pair_ends(pairs)
-    files = normalize_manifest(raw, ends)
+    files = normalize_manifest(raw, ends, by_path=True)
     return files.join(broadcast_if_small(ends), ["dataset_id", "version_id"])
 
 

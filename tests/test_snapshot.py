@@ -155,6 +155,33 @@ def test_size_report_can_count_shared_keys_once(spark):
     assert per_path["a"] == 2024 and per_key["a"] == 1024 and per_key["TOTAL"] == 1024
 
 
+def test_snapshots_of_a_path_meet_before_keys_are_counted(spark):
+    c = commits(spark, [("d1", "v1", "2024-01-01", 0, "x"), ("d1", "v2", "2024-01-02", 1, "x")])
+    plan = snapshot.consecutive_snapshot_deltas(manifest(spark, V1 + V2), c)._jdf.queryExecution().executedPlan().toString()
+    by_path = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line and "path#" in line]
+    assert len(by_path) == 1 and "version_id#" not in by_path[0] and "key#" not in by_path[0]
+
+
+def test_consecutive_deltas_with_repeats_missing_keys_and_empty_snapshots(spark):
+    log = [("d", f"c{i}", f"2024-01-0{i}", i, "x") for i in (1, 2, 3, 4)]
+    rows = [
+        ("d", "c1", "a", "file", "SHA256E", "K", 10),
+        ("d", "c1", "b", "file", "SHA256E", "none", 7),
+        ("d", "c2", "a", "file", "SHA256E", "L", None),
+        ("d", "c2", "b", "file", "SHA256E", "K", 12),
+        ("d", "c2", "c", "file", None, "G", 3),
+        ("d", "c4", "c", "file", None, "G", 3),
+        ("d", "lost", "c", "file", None, "H", 3),
+    ]
+    raw = manifest(spark, rows * 3).withColumn("key", F.expr("nullif(key, 'none')"))
+    got = snapshot.consecutive_snapshot_deltas(raw, commits(spark, log * 2))
+    assert sorted(map(tuple, got.collect())) == [
+        ("d", "c1", "c2", 2, 3, 0, 0),
+        ("d", "c2", "c3", 0, 0, 3, 15),
+        ("d", "c3", "c4", 1, 3, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_consecutive_deltas_telescope(spark, data_dir, tables):
     from mirrorlens.operators import history
